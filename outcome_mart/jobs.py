@@ -14,8 +14,11 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from outcome_mart.plans import cleaning, staged_star, star_reports
+from outcome_mart.plans import cleaning, row_star, staged_star, star_reports
+from outcome_mart.session import warehouse_dir
 from outcome_mart.sources.export import export_cells, read_table
+from outcome_mart.sources.files import write_csv
+from outcome_mart.sources.warehouse import Warehouse
 
 # Reporting date for age bands in the packaged report jobs.
 REPORT_AS_OF = _dt.date(2024, 7, 1)
@@ -101,3 +104,89 @@ def export_null_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
 def strict_clean(spark: SparkSession, source_dir: str) -> DataFrame:
     """Complete export lines with parsed times and split month and year."""
     return cleaning.strict_clean(_cells(spark, source_dir))
+
+
+# --- warehouse loads -----------------------------------------------------------
+
+
+def _warehouse(spark: SparkSession, area: str) -> Warehouse:
+    return Warehouse(spark, f"{warehouse_dir(spark)}/{area}")
+
+
+def clean_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned export written as CSV in row-number order; returns the cleaned rows."""
+    cleaned = cleaning.clean_export(_cells(spark, source_dir))
+    write_csv(cleaned, f"{warehouse_dir(spark)}/exports/clean_export", order_by=["row_number"])
+    return cleaned
+
+
+def staged_star_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged star written to the warehouse (staging, dimensions, fact last); returns the fact."""
+    wh = _warehouse(spark, "staged_star")
+    staged_star.load(_staging(spark, source_dir), wh)
+    return wh.read("outcomesfact")
+
+
+def row_star_load(spark: SparkSession, source_dir: str, mode: str = "replace") -> DataFrame:
+    """Row star written to the warehouse (lines, dimensions, fact last); returns the fact."""
+    wh = _warehouse(spark, "row_star")
+    row_star.load(cleaning.strict_clean(_cells(spark, source_dir)), wh, mode)
+    return wh.read("factanimal")
+
+
+# --- row star ------------------------------------------------------------------
+
+
+def _lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cleaning.strict_clean(_cells(spark, source_dir))
+
+
+def row_dim_animal(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row-star animal dimension: each animal's first complete line."""
+    return row_star.dim_animal(_lines(spark, source_dir))
+
+
+def row_dim_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row-star time dimension: one row per complete line."""
+    return row_star.dim_time(_lines(spark, source_dir))
+
+
+def row_dim_outcome(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row-star outcome dimension: one row per complete line."""
+    return row_star.dim_outcome(_lines(spark, source_dir))
+
+
+def flat_animals_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct animals per type in the row star's animal dimension."""
+    return row_star.animals_by_type(row_dim_animal(spark, source_dir))
+
+
+def flat_multi_outcome_animals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Animals with more than one distinct outcome type in the row star."""
+    return row_star.multi_outcome_animals(_lines(spark, source_dir))
+
+
+def flat_top_months(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five busiest month names of the row star, years pooled."""
+    return row_star.top_months(_lines(spark, source_dir))
+
+
+def flat_outcomes_by_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row-star outcomes per distinct outcome time, in time order."""
+    return row_star.outcomes_by_time(_lines(spark, source_dir))
+
+
+def flat_adoption_share(
+    spark: SparkSession, source_dir: str, as_of: _dt.date = REPORT_AS_OF, label: str = "Adoption"
+) -> DataFrame:
+    """Row-star adoptions per age band with each band's percentage."""
+    lines = _lines(spark, source_dir)
+    return row_star.adoption_share(lines, row_star.dim_animal(lines), as_of, label)
+
+
+def flat_cat_adoption_share(
+    spark: SparkSession, source_dir: str, as_of: _dt.date = REPORT_AS_OF, label: str = "Adoption"
+) -> DataFrame:
+    """Row-star cat adoptions per age band with each band's percentage of cat adoptions."""
+    lines = _lines(spark, source_dir)
+    return row_star.adoption_share(lines, row_star.dim_animal(lines), as_of, label, animal_type="Cat")

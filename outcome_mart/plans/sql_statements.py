@@ -159,3 +159,81 @@ SELECT animal_type, band, n_adoptions,
        n_adoptions / sum(n_adoptions) OVER (PARTITION BY animal_type) AS share
 FROM (SELECT animal_type, {_band('dob')} AS band, count(*) AS n_adoptions
       FROM star WHERE outcome_type = 'Adoption' GROUP BY 1, 2)"""
+
+STAGED_STAR_LOAD_SQL = f"""WITH {STAGED_STAR_CTE}
+SELECT row_number() OVER (ORDER BY temp_key, animal_dim_key) AS outcomesfact_key,
+       outcome_dim_key, animal_dim_key, time_dim_key
+FROM fact"""
+
+CLEAN_EXPORT_SQL = f"""WITH {CELLS_CTE}
+SELECT row_number() OVER (ORDER BY src_line) - 1 AS row_number,
+       animal_id, coalesce(name, 'Name_less') AS name, datetime, date_of_birth, outcome_type,
+       coalesce(outcome_subtype, 'Not_Available') AS outcome_subtype, animal_type,
+       sex_upon_outcome, age_upon_outcome, breed, color,
+       string_split(monthyear, ' ')[1] AS month,
+       string_split(monthyear, ' ')[2] AS year
+FROM cells"""
+
+ROW_LINES_CTE = (
+    CELLS_CTE
+    + f""",
+lines AS (
+  SELECT src_line, animal_id, name,
+         strptime(datetime, '%m/%d/%Y %I:%M:%S %p') AS datetime,
+         date_of_birth, outcome_type, outcome_subtype, animal_type, age_upon_outcome, breed, color,
+         string_split(monthyear, ' ')[1] AS month,
+         string_split(monthyear, ' ')[2] AS year
+  FROM cells
+  WHERE {' AND '.join(c + ' IS NOT NULL' for c in _EXPORT_COLS)}
+),
+dim_animal AS (
+  SELECT animal_id, r.name AS name, CAST(strptime(r.date_of_birth, '%m/%d/%Y') AS DATE) AS date_of_birth,
+         r.animal_type AS animal_type, r.breed AS breed, r.color AS color
+  FROM (SELECT animal_id, arg_min({{'name': name, 'date_of_birth': date_of_birth, 'animal_type': animal_type,
+                                     'breed': breed, 'color': color}}, src_line) AS r
+        FROM lines GROUP BY animal_id)
+),
+fact AS (
+  SELECT src_line + 1 AS breed_id, animal_id, src_line + 1 AS date_id, src_line + 1 AS outcome_id,
+         month, CAST(year AS INTEGER) AS year, outcome_type
+  FROM lines
+),
+dim_time AS (SELECT src_line + 1 AS date_id, datetime, month, CAST(year AS INTEGER) AS year FROM lines)"""
+)
+
+ROW_DIM_ANIMAL_SQL = f"WITH {ROW_LINES_CTE} SELECT * FROM dim_animal"
+
+ROW_DIM_TIME_SQL = f"WITH {ROW_LINES_CTE} SELECT * FROM dim_time"
+
+ROW_DIM_OUTCOME_SQL = f"WITH {ROW_LINES_CTE} SELECT src_line + 1 AS outcome_id, outcome_type, outcome_subtype FROM lines"
+
+ROW_STAR_LOAD_SQL = f"WITH {ROW_LINES_CTE} SELECT * FROM fact"
+
+FLAT_ANIMALS_BY_TYPE_SQL = f"""WITH {ROW_LINES_CTE}
+SELECT animal_type, count(DISTINCT animal_id) AS total_animals FROM dim_animal GROUP BY animal_type"""
+
+FLAT_MULTI_OUTCOME_ANIMALS_SQL = f"""WITH {ROW_LINES_CTE}
+SELECT count(*) AS animals_with_multiple_outcomes FROM (
+  SELECT animal_id FROM fact GROUP BY animal_id HAVING count(DISTINCT outcome_type) > 1)"""
+
+FLAT_TOP_MONTHS_SQL = f"""WITH {ROW_LINES_CTE}
+SELECT month, count(*) AS total_outcomes FROM fact GROUP BY month
+ORDER BY total_outcomes DESC, month LIMIT 5"""
+
+FLAT_OUTCOMES_BY_TIME_SQL = f"""WITH {ROW_LINES_CTE}
+SELECT t.datetime AS ts, count(*) AS cumulative_total
+FROM fact f JOIN dim_time t ON f.date_id = t.date_id GROUP BY t.datetime ORDER BY ts"""
+
+
+def _flat_share(extra: str) -> str:
+    return f"""WITH {ROW_LINES_CTE}
+SELECT age, total, 100.0 * total / sum(total) OVER () AS percentage FROM (
+  SELECT {_band('a.date_of_birth')} AS age, count(*) AS total
+  FROM fact f JOIN dim_animal a ON f.animal_id = a.animal_id
+  WHERE f.outcome_type = 'Adoption' {extra}
+  GROUP BY 1)"""
+
+
+FLAT_ADOPTION_SHARE_SQL = _flat_share("")
+
+FLAT_CAT_ADOPTION_SHARE_SQL = _flat_share("AND a.animal_type = 'Cat'")

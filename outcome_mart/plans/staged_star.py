@@ -114,3 +114,29 @@ def fact_weights(staging: DataFrame) -> DataFrame:
         *ANIMAL_KEY
     ).agg(F.count(F.lit(1)).alias("facts"))
     return staging.where(complete).join(per_key, ANIMAL_KEY, "inner")
+
+
+# Warehouse table names of the staged star, in load order: staging first,
+# dimensions next, the fact last.
+STAGED_TABLES = ["temp_table", "animaldimension", "timingdimension", "outcomedimension", "outcomesfact"]
+
+
+def load(staging: DataFrame, warehouse) -> dict[str, int]:
+    """Write the staged star: staging rows, the three dimensions, then the fact.
+
+    Every table is replaced.  The staging rows are written first and read
+    back, so the dimensions and the fact are built from the stored table
+    instead of re-running the cleaning plan for each of them.
+    """
+    counts = {"temp_table": warehouse.replace(staging, "temp_table")}
+    stored = warehouse.read("temp_table")
+    bounds = column_bounds(stored, "temp_key")
+    animal = dim_animal(stored)
+    time = dim_time(stored)
+    outcome = dim_outcome(stored)
+    counts["animaldimension"] = warehouse.replace(animal, "animaldimension")
+    counts["timingdimension"] = warehouse.replace(time, "timingdimension")
+    counts["outcomedimension"] = warehouse.replace(outcome, "outcomedimension")
+    facts = fact(stored, warehouse.read("animaldimension"), warehouse.read("timingdimension"), warehouse.read("outcomedimension"), bounds)
+    counts["outcomesfact"] = warehouse.replace(facts, "outcomesfact")
+    return counts
