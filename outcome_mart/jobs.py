@@ -13,9 +13,12 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from outcome_mart.plans import cleaning, row_star, staged_star, star_reports
+from outcome_mart.functions.dates import local_date
+from outcome_mart.plans import cleaning, daily_star, row_star, staged_star, star_reports
 from outcome_mart.session import warehouse_dir
+from outcome_mart.sources import feed
 from outcome_mart.sources.export import export_cells, read_table
 from outcome_mart.sources.files import write_csv
 from outcome_mart.sources.warehouse import Warehouse
@@ -190,3 +193,150 @@ def flat_cat_adoption_share(
     """Row-star cat adoptions per age band with each band's percentage of cat adoptions."""
     lines = _lines(spark, source_dir)
     return row_star.adoption_share(lines, row_star.dim_animal(lines), as_of, label, animal_type="Cat")
+
+
+# --- feed and daily star -------------------------------------------------------
+
+
+def _feed(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, source_dir, "feed_pages"), read_table(spark, source_dir, "feed_records")
+
+
+def _run_date(pages: DataFrame, run_date: _dt.date | str | None) -> _dt.date:
+    if run_date is None:
+        return feed.latest_run_date(pages)
+    return _dt.date.fromisoformat(run_date) if isinstance(run_date, str) else run_date
+
+
+def _feed_root(spark: SparkSession) -> str:
+    return f"{warehouse_dir(spark)}/daily_star"
+
+
+def _clean_run(spark: SparkSession, source_dir: str, run_date) -> tuple[DataFrame, int]:
+    pages, records = _feed(spark, source_dir)
+    rows, n = feed.extract_run(pages, records, _run_date(pages, run_date))
+    return cleaning.feed_clean(rows), n
+
+
+def feed_record_projection(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every feed record's JSON body projected onto the eleven fields."""
+    return feed.project_records(read_table(spark, source_dir, "feed_records"))
+
+
+def feed_page_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Requests, failures and delivery of every page of every extract run."""
+    pages, records = _feed(spark, source_dir)
+    return feed.page_status(pages, records)
+
+
+def run_date_check(spark: SparkSession, source_dir: str, zone: str = "US/Mountain") -> DataFrame:
+    """Whether each run's date is the local date (in ``zone``) of its first page request."""
+    pages = read_table(spark, source_dir, "feed_pages")
+    session_zone = spark.conf.get("spark.sql.session.timeZone")
+    first = pages.groupBy("run_date").agg(F.min("requested_at").alias("first_request"))
+    local = first.withColumn("local_date", local_date("first_request", zone, session_zone))
+    return local.withColumn("matches", F.coalesce(F.col("local_date") == F.col("run_date"), F.lit(False)))
+
+
+def feed_extract_snapshot(spark: SparkSession, source_dir: str, run_date: _dt.date | str | None = None) -> DataFrame:
+    """Extract one run of the feed and store it as that date's snapshot; returns its rows."""
+    pages, records = _feed(spark, source_dir)
+    day = _run_date(pages, run_date)
+    rows = feed.extract(pages, records, day)
+    daily_star.write_snapshot(rows, _feed_root(spark))
+    return daily_star.read_snapshot(spark, _feed_root(spark), day)
+
+
+def snapshot_read(spark: SparkSession, source_dir: str, run_date: _dt.date | str | None = None) -> DataFrame:
+    """One run date's snapshot as stored: the run is extracted and stored, then read back.
+
+    Reading back goes through ``daily_star.read_snapshot``, which fails when
+    the date has no stored snapshot and never reads other dates.
+    """
+    pages, records = _feed(spark, source_dir)
+    day = _run_date(pages, run_date)
+    daily_star.write_snapshot(feed.extract(pages, records, day), _feed_root(spark))
+    return daily_star.read_snapshot(spark, _feed_root(spark), day)
+
+
+def feed_clean(spark: SparkSession, source_dir: str, run_date: _dt.date | str | None = None) -> DataFrame:
+    """Typed, cleaned records of one extract run."""
+    return _clean_run(spark, source_dir, run_date)[0]
+
+
+def _daily(spark: SparkSession, source_dir: str, run_date) -> daily_star.DailyStar:
+    clean, n = _clean_run(spark, source_dir, run_date)
+    return daily_star.build(clean, n)
+
+
+def daily_dim_animal(spark: SparkSession, source_dir: str, run_date: _dt.date | str | None = None) -> DataFrame:
+    """Daily-star animal dimension of one run."""
+    return _daily(spark, source_dir, run_date).animal
+
+
+def daily_dim_date(spark: SparkSession, source_dir: str, run_date: _dt.date | str | None = None) -> DataFrame:
+    """Daily-star date dimension of one run."""
+    return _daily(spark, source_dir, run_date).date
+
+
+def daily_dim_outcome(spark: SparkSession, source_dir: str, run_date: _dt.date | str | None = None) -> DataFrame:
+    """Daily-star outcome dimension of one run, the null outcome included."""
+    return _daily(spark, source_dir, run_date).outcome
+
+
+def daily_fact(spark: SparkSession, source_dir: str, run_date: _dt.date | str | None = None) -> DataFrame:
+    """Daily-star fact of one run: each record with its three dimension keys."""
+    return _daily(spark, source_dir, run_date).fact
+
+
+def star_integrity_check(spark: SparkSession, source_dir: str, run_date: _dt.date | str | None = None) -> DataFrame:
+    """Key, required-column and reference violations of one run's daily star."""
+    return daily_star.integrity(_daily(spark, source_dir, run_date))
+
+
+def daily_star_transform(spark: SparkSession, source_dir: str, run_date: _dt.date | str | None = None) -> DataFrame:
+    """Build one run's daily star from its stored snapshot and publish it; returns the fact.
+
+    The snapshot is extracted first, as the refresh's earlier step does.
+    """
+    pages = read_table(spark, source_dir, "feed_pages")
+    day = _run_date(pages, run_date)
+    feed_extract_snapshot(spark, source_dir, day)
+    return _transform_stored(spark, day)
+
+
+def _transform_stored(spark: SparkSession, day: _dt.date) -> DataFrame:
+    root = _feed_root(spark)
+    clean = cleaning.feed_clean(daily_star.read_snapshot(spark, root, day))
+    star = daily_star.build(clean)
+    daily_star.publish(star, root)
+    return daily_star.read_published(spark, root).fact
+
+
+def _load_published(spark: SparkSession) -> DataFrame:
+    root = _feed_root(spark)
+    star = daily_star.read_published(spark, root)
+    return daily_star.load_tables(spark, star, Warehouse(spark, f"{root}/warehouse"))
+
+
+def daily_star_table_load(spark: SparkSession, source_dir: str, run_date: _dt.date | str | None = None) -> DataFrame:
+    """Load one run's published daily star into typed warehouse tables; rows loaded per table.
+
+    The run is extracted and published first, as the refresh's earlier steps do.
+    """
+    daily_star_transform(spark, source_dir, run_date)
+    return _load_published(spark)
+
+
+def daily_star_refresh(spark: SparkSession, source_dir: str, run_date: _dt.date | str | None = None) -> DataFrame:
+    """Full refresh of one run date: snapshot, publish, load; returns the loaded fact rows.
+
+    Every step replaces what it writes, so a rerun - also after a stop at
+    any step - leaves the same snapshot, files and tables.
+    """
+    pages = read_table(spark, source_dir, "feed_pages")
+    day = _run_date(pages, run_date)
+    feed_extract_snapshot(spark, source_dir, day)
+    _transform_stored(spark, day)
+    _load_published(spark)
+    return Warehouse(spark, f"{_feed_root(spark)}/warehouse").read("outcomesfact")

@@ -237,3 +237,159 @@ SELECT age, total, 100.0 * total / sum(total) OVER () AS percentage FROM (
 FLAT_ADOPTION_SHARE_SQL = _flat_share("")
 
 FLAT_CAT_ADOPTION_SHARE_SQL = _flat_share("AND a.animal_type = 'Cat'")
+
+# --- feed and daily star (run date: the latest run in the page log) ----------
+
+_FEED_FIELDS = [
+    "animal_id",
+    "name",
+    "datetime",
+    "monthyear",
+    "date_of_birth",
+    "outcome_type",
+    "animal_type",
+    "sex_upon_outcome",
+    "age_upon_outcome",
+    "breed",
+    "color",
+]
+_JSON_FIELDS = ", ".join(f"json_extract_string(body, '$.{f}') AS {f}" for f in _FEED_FIELDS)
+
+FEED_RECORD_PROJECTION_SQL = f"SELECT run_date, page_offset, page_pos, {_JSON_FIELDS} FROM feed_records"
+
+FEED_SNAPSHOT_CTE = f"""snap AS (
+  SELECT run_date, row_number() OVER (ORDER BY page_offset, page_pos) - 1 AS feed_ord, {_JSON_FIELDS}
+  FROM feed_records WHERE run_date = (SELECT max(run_date) FROM feed_pages)
+)"""
+
+FEED_CLEAN_CTE = (
+    FEED_SNAPSHOT_CTE
+    + ",\ntok AS (SELECT run_date, feed_ord, "
+    + ", ".join(_cell(c) for c in _FEED_FIELDS)
+    + """ FROM snap),
+clean AS (
+  SELECT run_date, feed_ord, animal_id, coalesce(name, 'Name_less') AS name,
+         CAST(datetime AS TIMESTAMP) AS datetime,
+         CAST(CAST(date_of_birth AS TIMESTAMP) AS DATE) AS dob,
+         outcome_type, animal_type, breed, color,
+         CAST(month(CAST(monthyear AS TIMESTAMP)) AS SMALLINT) AS month_recorded,
+         CAST(year(CAST(monthyear AS TIMESTAMP)) AS SMALLINT) AS year_recorded,
+         string_split(sex_upon_outcome, ' ')[1] AS reprod,
+         string_split(sex_upon_outcome, ' ')[2] AS gender
+  FROM tok
+),
+dim_animal AS (
+  SELECT row_number() OVER (ORDER BY first_ord) AS animal_key,
+         animal_id, name, dob, reprod, gender, animal_type, breed, color, datetime
+  FROM (SELECT animal_id, name, dob, reprod, animal_type, breed, color, gender, datetime, min(feed_ord) AS first_ord
+        FROM clean GROUP BY ALL)
+),
+dim_date AS (
+  SELECT row_number() OVER (ORDER BY first_ord) AS date_key, year_recorded, month_recorded
+  FROM (SELECT month_recorded, year_recorded, min(feed_ord) AS first_ord FROM clean GROUP BY ALL)
+),
+dim_outcome AS (
+  SELECT row_number() OVER (ORDER BY first_ord) AS outcome_type_key, outcome_type
+  FROM (SELECT outcome_type, min(feed_ord) AS first_ord FROM clean GROUP BY ALL)
+),
+fact AS (
+  SELECT row_number() OVER (ORDER BY r.feed_ord, a.animal_key) AS outcome_id,
+         a.animal_key, d.date_key, o.outcome_type_key
+  FROM clean r
+  JOIN dim_animal a ON r.animal_id IS NOT DISTINCT FROM a.animal_id
+       AND r.animal_type IS NOT DISTINCT FROM a.animal_type AND r.datetime IS NOT DISTINCT FROM a.datetime
+  JOIN dim_date d ON r.month_recorded IS NOT DISTINCT FROM d.month_recorded
+       AND r.year_recorded IS NOT DISTINCT FROM d.year_recorded
+  JOIN dim_outcome o ON r.outcome_type IS NOT DISTINCT FROM o.outcome_type
+)"""
+)
+
+FEED_EXTRACT_SNAPSHOT_SQL = (
+    f"WITH {FEED_SNAPSHOT_CTE}, tok AS (SELECT run_date, feed_ord, "
+    + ", ".join(_cell(c) for c in _FEED_FIELDS)
+    + " FROM snap) SELECT * FROM tok"
+)
+
+SNAPSHOT_READ_SQL = FEED_EXTRACT_SNAPSHOT_SQL
+
+FEED_CLEAN_SQL = f"WITH {FEED_CLEAN_CTE} SELECT * FROM clean"
+
+DAILY_DIM_ANIMAL_SQL = f"WITH {FEED_CLEAN_CTE} SELECT * FROM dim_animal"
+
+DAILY_DIM_DATE_SQL = f"WITH {FEED_CLEAN_CTE} SELECT * FROM dim_date"
+
+DAILY_DIM_OUTCOME_SQL = f"WITH {FEED_CLEAN_CTE} SELECT * FROM dim_outcome"
+
+DAILY_FACT_SQL = f"WITH {FEED_CLEAN_CTE} SELECT * FROM fact"
+
+DAILY_STAR_TRANSFORM_SQL = DAILY_FACT_SQL
+
+DAILY_STAR_REFRESH_SQL = DAILY_FACT_SQL
+
+DAILY_STAR_TABLE_LOAD_SQL = f"""WITH {FEED_CLEAN_CTE}
+SELECT 'animaldimension' AS table_name, count(*) AS rows_loaded FROM dim_animal
+UNION ALL SELECT 'datedimension', count(*) FROM dim_date
+UNION ALL SELECT 'outcomedimension', count(*) FROM dim_outcome
+UNION ALL SELECT 'outcomesfact', count(*) FROM fact"""
+
+
+def _not_null(table: str, col: str) -> str:
+    return (
+        f"SELECT '{table}' AS table_name, 'not_null' AS check_name, '{col}' AS column_name, "
+        f"CAST(NULL AS VARCHAR) AS bad_value, count(*) AS n_rows FROM {{src}} WHERE {col} IS NULL HAVING count(*) > 0"
+    )
+
+
+def _unique(table: str, key: str) -> str:
+    return (
+        f"SELECT '{table}' AS table_name, 'unique' AS check_name, '{key}' AS column_name, "
+        f"CAST({key} AS VARCHAR) AS bad_value, count(*) AS n_rows FROM {{src}} "
+        f"GROUP BY {key} HAVING count(*) > 1"
+    )
+
+
+def _orphans(fk: str, dim: str) -> str:
+    return (
+        f"SELECT 'outcomesfact', 'foreign_key', '{fk}', CAST({fk} AS VARCHAR), count(*) FROM fact "
+        f"WHERE {fk} IS NOT NULL AND {fk} NOT IN (SELECT {fk} FROM {dim}) GROUP BY {fk}"
+    )
+
+
+_INTEGRITY_PARTS = [
+    _unique("animaldimension", "animal_key").format(src="dim_animal"),
+    _not_null("animaldimension", "animal_key").format(src="dim_animal"),
+    _not_null("animaldimension", "animal_type").format(src="dim_animal"),
+    _unique("datedimension", "date_key").format(src="dim_date"),
+    _not_null("datedimension", "date_key").format(src="dim_date"),
+    _not_null("datedimension", "year_recorded").format(src="dim_date"),
+    _not_null("datedimension", "month_recorded").format(src="dim_date"),
+    _unique("outcomedimension", "outcome_type_key").format(src="dim_outcome"),
+    _not_null("outcomedimension", "outcome_type_key").format(src="dim_outcome"),
+    _not_null("outcomedimension", "outcome_type").format(src="dim_outcome"),
+    _unique("outcomesfact", "outcome_id").format(src="fact"),
+    _not_null("outcomesfact", "outcome_id").format(src="fact"),
+    _orphans("animal_key", "dim_animal"),
+    _orphans("date_key", "dim_date"),
+    _orphans("outcome_type_key", "dim_outcome"),
+]
+
+STAR_INTEGRITY_CHECK_SQL = f"WITH {FEED_CLEAN_CTE} " + "\nUNION ALL ".join(_INTEGRITY_PARTS)
+
+FEED_PAGE_AUDIT_SQL = """
+WITH p AS (
+  SELECT run_date, page_offset, count(*) AS requests, count(*) FILTER (WHERE http_status <> 200) AS failed,
+         bool_or(http_status = 200) AS any_ok,
+         arg_max(record_count, fetch_id) FILTER (WHERE http_status = 200) AS expected,
+         min(requested_at) AS first_request, max(requested_at) AS last_request
+  FROM feed_pages GROUP BY ALL
+), r AS (SELECT run_date, page_offset, count(*) AS records FROM feed_records GROUP BY ALL)
+SELECT p.run_date, p.page_offset, p.requests, p.failed, coalesce(r.records, 0) AS records,
+       coalesce(p.any_ok AND coalesce(r.records, 0) = p.expected, false) AS delivered,
+       p.first_request, p.last_request
+FROM p LEFT JOIN r USING (run_date, page_offset)"""
+
+RUN_DATE_CHECK_SQL = """
+SELECT run_date, first_request, local_date, local_date = run_date AS matches FROM (
+  SELECT run_date, min(requested_at) AS first_request,
+         CAST(timezone('US/Mountain', min(requested_at)) AS DATE) AS local_date
+  FROM feed_pages GROUP BY run_date)"""

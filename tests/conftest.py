@@ -47,6 +47,14 @@ def spark(scratch):
     session.stop()
 
 
+@pytest.fixture(autouse=True)
+def warehouse_per_scale(request, spark, scratch):
+    """Give each data folder its own warehouse, so stored tables never mix."""
+    scale = request.node.callspec.params.get("scale", "misc") if hasattr(request.node, "callspec") else "misc"
+    spark.conf.set(WAREHOUSE_CONF, os.path.join(scratch, "warehouse", scale))
+    yield
+
+
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
