@@ -15,9 +15,10 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from outcome_mart import schemas
 from outcome_mart.functions.dates import local_date
-from outcome_mart.plans import cleaning, daily_star, row_star, staged_star, star_reports
-from outcome_mart.session import warehouse_dir
+from outcome_mart.plans import cleaning, daily_star, profiles, reconcile, row_star, staged_star, staging, star_reports
+from outcome_mart.session import checkpoint_dir, warehouse_dir
 from outcome_mart.sources import feed
 from outcome_mart.sources.export import export_cells, read_table
 from outcome_mart.sources.files import write_csv
@@ -340,3 +341,137 @@ def daily_star_refresh(spark: SparkSession, source_dir: str, run_date: _dt.date
     _transform_stored(spark, day)
     _load_published(spark)
     return Warehouse(spark, f"{_feed_root(spark)}/warehouse").read("outcomesfact")
+
+
+# --- profiles ------------------------------------------------------------------
+
+
+def monthly_outcome_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Outcomes per month and outcome type with each type's share of the month."""
+    return profiles.monthly_outcome_mix(_staging(spark, source_dir))
+
+
+def outcome_mix_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Outcomes per animal type and outcome type with shares within the animal type."""
+    return profiles.outcome_mix_by_type(_staging(spark, source_dir))
+
+
+def animal_outcome_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per animal: outcome count, distinct types, first and last time, latest outcome."""
+    return profiles.animal_outcome_history(_staging(spark, source_dir))
+
+
+def outcome_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts of one outcome type following another for the same animal."""
+    return profiles.outcome_transitions(_staging(spark, source_dir))
+
+
+def daily_outcomes_by_type_running(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Outcomes per day and type with each type's running total."""
+    return profiles.daily_outcomes_by_type_running(_staging(spark, source_dir))
+
+
+def approx_animals_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct animals per animal type."""
+    return profiles.approx_animals_by_type(_cells(spark, source_dir))
+
+
+def approx_monthly_distinct_animals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct animals per calendar month."""
+    return profiles.approx_monthly_distinct_animals(_staging(spark, source_dir))
+
+
+def approx_age_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of age at outcome per animal type."""
+    return profiles.approx_age_quantiles(_staging(spark, source_dir))
+
+
+def export_lateness_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export lines per lateness in days behind the latest earlier line."""
+    return profiles.export_lateness_profile(_cells(spark, source_dir))
+
+
+def duplicate_event_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of export lines repeating each other in every cell."""
+    return profiles.duplicate_event_report(_cells(spark, source_dir))
+
+
+def first_seen_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dense keys of distinct (animal type, breed) pairs by first appearance."""
+    return profiles.first_seen_keys(_cells(spark, source_dir))
+
+
+def outcome_code_map(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every export line's outcome label with its numeric code."""
+    return reconcile.outcome_code_map(_cells(spark, source_dir), read_table(spark, source_dir, "outcome_codes"))
+
+
+# --- comparisons ---------------------------------------------------------------
+
+
+def _two_latest_runs(records: DataFrame) -> tuple[_dt.date, _dt.date]:
+    runs = [r[0] for r in records.select("run_date").distinct().orderBy(F.col("run_date").desc()).limit(2).collect()]
+    if len(runs) < 2:
+        raise ValueError("comparing runs needs at least two extract runs")
+    return runs[1], runs[0]
+
+
+def snapshot_diff(spark: SparkSession, source_dir: str, first_run=None, second_run=None) -> DataFrame:
+    """Events added, removed or changed between two feed runs (default: the two latest)."""
+    records = read_table(spark, source_dir, "feed_records")
+    if first_run is None or second_run is None:
+        first_run, second_run = _two_latest_runs(records)
+    return reconcile.snapshot_diff(feed.project_records(records), first_run, second_run)
+
+
+def feed_export_reconcile(spark: SparkSession, source_dir: str, run_date: _dt.date | str | None = None) -> DataFrame:
+    """For each event of one feed run, how many export lines record it."""
+    return reconcile.feed_export_reconcile(feed_clean(spark, source_dir, run_date), _staging(spark, source_dir))
+
+
+# --- the accumulated staging table ---------------------------------------------
+
+# Load time stamped on staging rows by the packaged staging jobs.
+LOAD_TIME = _dt.datetime(2024, 7, 1)
+
+
+def _staging_table(spark: SparkSession, source_dir: str) -> tuple[Warehouse, DataFrame]:
+    """The warehouse staging table, started from the staging rows of earlier loads."""
+    wh = _warehouse(spark, "staging")
+    wh.replace(read_table(spark, source_dir, "staged_history"), "temp_table")
+    return wh, wh.read("temp_table")
+
+
+def staged_append_load(spark: SparkSession, source_dir: str, load_time: _dt.datetime = LOAD_TIME) -> DataFrame:
+    """Append the cleaned export to the staging table with continuing keys; returns the table."""
+    wh, history = _staging_table(spark, source_dir)
+    wh.append(staging.appended_rows(history, _staging(spark, source_dir), load_time), "temp_table")
+    return wh.read("temp_table")
+
+
+def staged_upsert(spark: SparkSession, source_dir: str, load_time: _dt.datetime = LOAD_TIME) -> DataFrame:
+    """Merge the cleaned export into the staging table by event key; returns the table.
+
+    The merged rows are checkpointed to the shared checkpoint folder before
+    they replace the table, so the write does not read the files it replaces.
+    """
+    wh, history = _staging_table(spark, source_dir)
+    result = staging.merged(history, _staging(spark, source_dir), load_time)
+    checkpoint_dir(spark)
+    wh.replace(result.checkpoint(eager=True), "temp_table")
+    return wh.read("temp_table")
+
+
+def history_star_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The staged star built over the accumulated staging table; writes dimensions, then the fact."""
+    history = read_table(spark, source_dir, "staged_history").select(*schemas.STAGING_COLUMNS)
+    wh = _warehouse(spark, "history_star")
+    animal = staged_star.dim_animal(history)
+    time = staged_star.dim_time(history)
+    outcome = staged_star.dim_outcome(history)
+    wh.replace(animal, "animaldimension")
+    wh.replace(time, "timingdimension")
+    wh.replace(outcome, "outcomedimension")
+    facts = staged_star.fact(history, wh.read("animaldimension"), wh.read("timingdimension"), wh.read("outcomedimension"))
+    wh.replace(facts, "outcomesfact")
+    return wh.read("outcomesfact")

@@ -58,9 +58,7 @@ staged AS (
 )"""
 )
 
-STAGED_STAR_CTE = (
-    STAGED_CTE
-    + """,
+_STAR_TAIL = """
 dim_time AS (
   SELECT row_number() OVER (ORDER BY first_key) AS time_dim_key, monthh, yearr
   FROM (SELECT monthh, yearr, min(temp_key) AS first_key FROM staged GROUP BY ALL)
@@ -83,7 +81,11 @@ star AS (
   JOIN dim_outcome o ON f.outcome_dim_key = o.outcome_dim_key
   JOIN dim_time t ON f.time_dim_key = t.time_dim_key
 )"""
-)
+
+STAGED_STAR_CTE = STAGED_CTE + ",\n" + _STAR_TAIL
+
+# The staged star over the accumulated staging table of earlier loads.
+HISTORY_STAR_CTE = "staged AS (SELECT * FROM staged_history),\n" + _STAR_TAIL
 
 
 def _band(dob: str, as_of: str = "DATE '2024-07-01'") -> str:
@@ -393,3 +395,152 @@ SELECT run_date, first_request, local_date, local_date = run_date AS matches FRO
   SELECT run_date, min(requested_at) AS first_request,
          CAST(timezone('US/Mountain', min(requested_at)) AS DATE) AS local_date
   FROM feed_pages GROUP BY run_date)"""
+
+# --- profiles ------------------------------------------------------------------
+
+MONTHLY_OUTCOME_MIX_SQL = f"""WITH {STAGED_CTE}
+SELECT year, month, outcome_type, n_outcomes,
+       n_outcomes / sum(n_outcomes) OVER (PARTITION BY year, month) AS share
+FROM (SELECT CAST(year(timestmp) AS INTEGER) AS year, CAST(month(timestmp) AS INTEGER) AS month,
+             outcome_type, count(*) AS n_outcomes FROM staged GROUP BY ALL)"""
+
+OUTCOME_MIX_BY_TYPE_SQL = f"""WITH {STAGED_CTE}
+SELECT animal_type, outcome_type, n_outcomes,
+       n_outcomes / sum(n_outcomes) OVER (PARTITION BY animal_type) AS share
+FROM (SELECT animal_type, outcome_type, count(*) AS n_outcomes FROM staged GROUP BY ALL)"""
+
+ANIMAL_OUTCOME_HISTORY_SQL = f"""WITH {STAGED_CTE},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY animal_id ORDER BY timestmp DESC, temp_key DESC) AS rn
+  FROM staged WHERE animal_id IS NOT NULL
+)
+SELECT animal_id, count(*) AS n_outcomes, count(DISTINCT outcome_type) AS n_types,
+       min(timestmp) AS first_outcome_at, max(timestmp) AS last_outcome_at,
+       max(CASE WHEN rn = 1 THEN outcome_type END) AS last_outcome_type
+FROM ranked GROUP BY animal_id"""
+
+OUTCOME_TRANSITIONS_SQL = f"""WITH {STAGED_CTE},
+seq AS (
+  SELECT outcome_type AS to_type,
+         lag(outcome_type) OVER (PARTITION BY animal_id ORDER BY timestmp, temp_key) AS from_type,
+         row_number() OVER (PARTITION BY animal_id ORDER BY timestmp, temp_key) AS rn
+  FROM staged WHERE animal_id IS NOT NULL
+)
+SELECT from_type, to_type, count(*) AS n_transitions FROM seq WHERE rn > 1 GROUP BY ALL"""
+
+DAILY_OUTCOMES_BY_TYPE_RUNNING_SQL = f"""WITH {STAGED_CTE}
+SELECT outcome_type, event_date, outcomes,
+       CAST(sum(outcomes) OVER (PARTITION BY outcome_type ORDER BY event_date) AS BIGINT) AS running_total
+FROM (SELECT outcome_type, CAST(timestmp AS DATE) AS event_date, count(*) AS outcomes
+      FROM staged WHERE outcome_type IS NOT NULL GROUP BY ALL)"""
+
+# Exact counts the approximate profiles are measured against (in tests).
+EXACT_ANIMALS_BY_TYPE_SQL = f"""WITH {CELLS_CTE}
+SELECT animal_type, count(DISTINCT animal_id) AS approx_animals FROM cells GROUP BY animal_type"""
+
+EXACT_MONTHLY_DISTINCT_ANIMALS_SQL = f"""WITH {STAGED_CTE}
+SELECT CAST(year(timestmp) AS INTEGER) AS year, CAST(month(timestmp) AS INTEGER) AS month,
+       count(DISTINCT animal_id) AS approx_animals
+FROM staged GROUP BY ALL"""
+
+AGE_DAYS_SQL = f"""WITH {STAGED_CTE}
+SELECT animal_type, CAST(CAST(timestmp AS DATE) - dob AS INTEGER) AS age_days
+FROM staged WHERE dob IS NOT NULL AND timestmp IS NOT NULL"""
+
+EXPORT_LATENESS_PROFILE_SQL = f"""WITH {CELLS_CTE},
+t AS (SELECT src_line, strptime(datetime, '%m/%d/%Y %I:%M:%S %p') AS ts FROM cells),
+p AS (SELECT ts, max(ts) OVER (ORDER BY src_line ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev FROM t)
+SELECT CAST(CASE WHEN prev > ts THEN floor((epoch(prev) - epoch(ts)) / 86400) ELSE 0 END AS BIGINT) AS lateness_days,
+       count(*) AS n_lines
+FROM p GROUP BY 1"""
+
+DUPLICATE_EVENT_REPORT_SQL = f"""WITH {CELLS_CTE}
+SELECT min(src_line) AS first_src_line, max(src_line) AS last_src_line, animal_id, datetime, count(*) AS n_lines
+FROM cells GROUP BY {', '.join(_EXPORT_COLS)} HAVING count(*) > 1"""
+
+FIRST_SEEN_KEYS_SQL = f"""WITH {CELLS_CTE}
+SELECT row_number() OVER (ORDER BY first_line) AS breed_key, animal_type, breed
+FROM (SELECT animal_type, breed, min(src_line) AS first_line FROM cells GROUP BY ALL)"""
+
+OUTCOME_CODE_MAP_SQL = f"""WITH {CELLS_CTE}
+SELECT c.src_line, c.outcome_type, CAST(m.code AS INTEGER) AS outcome_code
+FROM cells c LEFT JOIN (SELECT label, min(code) AS code FROM outcome_codes GROUP BY label) m
+  ON c.outcome_type = m.label"""
+
+# --- comparisons -----------------------------------------------------------------
+
+_KEY3 = ["animal_id", "animal_type", "datetime"]
+_SAME_KEY = " AND ".join(f"k.{c} IS NOT DISTINCT FROM d.{c}" for c in _KEY3)
+
+SNAPSHOT_DIFF_SQL = f"""WITH
+runs AS (SELECT max(run_date) AS r2, (SELECT max(run_date) FROM feed_records
+         WHERE run_date < (SELECT max(run_date) FROM feed_records)) AS r1 FROM feed_records),
+p AS (SELECT run_date, {_JSON_FIELDS} FROM feed_records),
+a AS (SELECT DISTINCT {', '.join(_FEED_FIELDS)} FROM p WHERE run_date = (SELECT r1 FROM runs)),
+b AS (SELECT DISTINCT {', '.join(_FEED_FIELDS)} FROM p WHERE run_date = (SELECT r2 FROM runs)),
+d AS (SELECT DISTINCT {', '.join(_KEY3)} FROM ((SELECT * FROM a EXCEPT SELECT * FROM b)
+                                  UNION ALL (SELECT * FROM b EXCEPT SELECT * FROM a))),
+k AS (SELECT {', '.join(_KEY3)},
+             count(*) FILTER (WHERE run_date = (SELECT r1 FROM runs)) AS n_first,
+             count(*) FILTER (WHERE run_date = (SELECT r2 FROM runs)) AS n_second
+      FROM p WHERE run_date IN (SELECT r1 FROM runs UNION ALL SELECT r2 FROM runs) GROUP BY ALL)
+SELECT {', '.join('k.' + c for c in _KEY3)}, n_first, n_second,
+       CASE WHEN n_first = 0 THEN 'added' WHEN n_second = 0 THEN 'removed' ELSE 'changed' END AS status
+FROM k
+WHERE n_first = 0 OR n_second = 0 OR EXISTS (SELECT 1 FROM d WHERE {_SAME_KEY})"""
+
+FEED_EXPORT_RECONCILE_SQL = f"""WITH {FEED_CLEAN_CTE}, {STAGED_CTE},
+f AS (SELECT animal_id, animal_type, datetime AS event_time, count(*) AS n_feed FROM clean
+      WHERE animal_id IS NOT NULL AND animal_type IS NOT NULL AND datetime IS NOT NULL GROUP BY ALL),
+e AS (SELECT animal_id, animal_type, timestmp AS event_time, count(*) AS n_export FROM staged
+      WHERE animal_id IS NOT NULL AND animal_type IS NOT NULL AND timestmp IS NOT NULL GROUP BY ALL)
+SELECT f.animal_id, f.animal_type, f.event_time, f.n_feed, coalesce(e.n_export, 0) AS n_export
+FROM f LEFT JOIN e ON f.animal_id = e.animal_id AND f.animal_type = e.animal_type AND f.event_time = e.event_time"""
+
+# --- the accumulated staging table ---------------------------------------------------
+
+_STAGING_VALUES = [
+    "animal_id",
+    "animal_type",
+    "animal_name",
+    "dob",
+    "breed",
+    "color",
+    "reprod",
+    "gender",
+    "timestmp",
+    "monthh",
+    "yearr",
+    "outcome_type",
+    "outcome_subtype",
+]
+
+STAGED_APPEND_LOAD_SQL = f"""WITH {STAGED_CTE}
+SELECT * FROM staged_history
+UNION ALL
+SELECT temp_key + (SELECT coalesce(max(temp_key), 0) FROM staged_history), {', '.join(_STAGING_VALUES)},
+       TIMESTAMP '2024-07-01 00:00:00'
+FROM staged"""
+
+_HIT = "l.temp_key IS NOT NULL"
+_EVENT_EQ = "h.animal_id = l.animal_id AND h.animal_type = l.animal_type AND h.timestmp = l.timestmp"
+
+STAGED_UPSERT_SQL = f"""WITH {STAGED_CTE},
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY animal_id, animal_type, timestmp ORDER BY temp_key DESC) AS rn
+    FROM staged WHERE animal_id IS NOT NULL AND animal_type IS NOT NULL AND timestmp IS NOT NULL)
+  WHERE rn = 1
+)
+SELECT h.temp_key, {', '.join(f'CASE WHEN {_HIT} THEN l.{c} ELSE h.{c} END AS {c}' for c in _STAGING_VALUES)},
+       CASE WHEN {_HIT} THEN TIMESTAMP '2024-07-01 00:00:00' ELSE h.loaded_at END AS loaded_at
+FROM staged_history h LEFT JOIN latest l ON {_EVENT_EQ}
+UNION ALL
+SELECT (SELECT coalesce(max(temp_key), 0) FROM staged_history) + row_number() OVER (ORDER BY l.temp_key),
+       {', '.join('l.' + c for c in _STAGING_VALUES)}, TIMESTAMP '2024-07-01 00:00:00'
+FROM latest l WHERE NOT EXISTS (SELECT 1 FROM staged_history h WHERE {_EVENT_EQ})"""
+
+HISTORY_STAR_BUILD_SQL = f"""WITH {HISTORY_STAR_CTE}
+SELECT row_number() OVER (ORDER BY temp_key, animal_dim_key) AS outcomesfact_key,
+       outcome_dim_key, animal_dim_key, time_dim_key
+FROM fact"""
