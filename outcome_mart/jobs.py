@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from outcome_mart import schemas
 from outcome_mart.functions.dates import local_date
 from outcome_mart.plans import cleaning, daily_star, profiles, reconcile, row_star, staged_star, staging, star_reports
-from outcome_mart.session import checkpoint_dir, warehouse_dir
+from outcome_mart.session import checkpoint_dir, materialize, warehouse_dir
 from outcome_mart.sources import feed
 from outcome_mart.sources.export import export_cells, read_table
 from outcome_mart.sources.files import write_csv
@@ -36,42 +36,52 @@ def _staging(spark: SparkSession, source_dir: str) -> DataFrame:
     return cleaning.staged_clean(_cells(spark, source_dir))
 
 
+def _lines_unkeyed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staging rows without ``temp_key`` (``src_line`` orders them the same way)."""
+    return cleaning.staged_rows(_cells(spark, source_dir))
+
+
+def _staging_counted(spark: SparkSession, source_dir: str) -> tuple[DataFrame, tuple[int, int, int]]:
+    rows, n = cleaning.staged_clean_counted(_cells(spark, source_dir))
+    return rows, (1, max(1, n), n)
+
+
 # --- staged star reports ---------------------------------------------------
 
 
 def star_animals_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct animals with an outcome, per animal type, in the staged star."""
-    return star_reports.animals_by_type(_staging(spark, source_dir))
+    return star_reports.animals_by_type(_lines_unkeyed(spark, source_dir))
 
 
 def star_repeat_animals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Animals with more than one outcome fact in the staged star."""
-    return star_reports.repeat_animals(_staging(spark, source_dir))
+    return star_reports.repeat_animals(_lines_unkeyed(spark, source_dir))
 
 
 def star_top_months(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five busiest month names of the staged star, years pooled."""
-    return star_reports.top_months(_staging(spark, source_dir))
+    return star_reports.top_months(_lines_unkeyed(spark, source_dir))
 
 
 def star_adopted_cats_by_age(spark: SparkSession, source_dir: str, as_of: _dt.date = REPORT_AS_OF) -> DataFrame:
     """Cat adoptions per age band at ``as_of`` in the staged star."""
-    return star_reports.adopted_cats_by_age(_staging(spark, source_dir), as_of)
+    return star_reports.adopted_cats_by_age(_lines_unkeyed(spark, source_dir), as_of)
 
 
 def star_adopted_cats_total(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cat adoptions in the staged star, in total."""
-    return star_reports.adopted_cats_total(_staging(spark, source_dir))
+    return star_reports.adopted_cats_total(_lines_unkeyed(spark, source_dir))
 
 
 def star_cumulative_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Outcomes per day of the staged star with their running total."""
-    return star_reports.cumulative_outcomes(_staging(spark, source_dir))
+    return star_reports.cumulative_outcomes(_lines_unkeyed(spark, source_dir))
 
 
 def adoption_age_bands_all(spark: SparkSession, source_dir: str, as_of: _dt.date = REPORT_AS_OF) -> DataFrame:
     """Adoptions per animal type and age band, with shares within each type."""
-    return star_reports.adoption_age_bands_all(_staging(spark, source_dir), as_of)
+    return star_reports.adoption_age_bands_all(_lines_unkeyed(spark, source_dir), as_of)
 
 
 # --- staged star tables ----------------------------------------------------
@@ -89,12 +99,12 @@ def staged_dim_animal(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def staged_dim_time(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged-star time dimension: distinct month-year pairs by first appearance."""
-    return staged_star.dim_time(_staging(spark, source_dir))
+    return staged_star.dim_time(*_staging_counted(spark, source_dir))
 
 
 def staged_dim_outcome(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged-star outcome dimension: distinct type-subtype pairs by first appearance."""
-    return staged_star.dim_outcome(_staging(spark, source_dir))
+    return staged_star.dim_outcome(*_staging_counted(spark, source_dir))
 
 
 # --- cleaning ----------------------------------------------------------------
@@ -266,23 +276,30 @@ def feed_clean(spark: SparkSession, source_dir: str, run_date: _dt.date | str |
 
 
 def _daily(spark: SparkSession, source_dir: str, run_date) -> daily_star.DailyStar:
+    """One run's daily star; the cleaned records and each table are stored once as they are built,
+    since the fact reads all three dimensions and the checks read every table."""
+    clean, n = _clean_run(spark, source_dir, run_date)
+    return daily_star.build(materialize(clean), n, keep=materialize)
+
+
+def _daily_dimension(spark: SparkSession, source_dir: str, run_date, build) -> DataFrame:
     clean, n = _clean_run(spark, source_dir, run_date)
-    return daily_star.build(clean, n)
+    return build(clean, n)
 
 
 def daily_dim_animal(spark: SparkSession, source_dir: str, run_date: _dt.date | str | None = None) -> DataFrame:
     """Daily-star animal dimension of one run."""
-    return _daily(spark, source_dir, run_date).animal
+    return _daily_dimension(spark, source_dir, run_date, daily_star.dim_animal)
 
 
 def daily_dim_date(spark: SparkSession, source_dir: str, run_date: _dt.date | str | None = None) -> DataFrame:
     """Daily-star date dimension of one run."""
-    return _daily(spark, source_dir, run_date).date
+    return _daily_dimension(spark, source_dir, run_date, daily_star.dim_date)
 
 
 def daily_dim_outcome(spark: SparkSession, source_dir: str, run_date: _dt.date | str | None = None) -> DataFrame:
     """Daily-star outcome dimension of one run, the null outcome included."""
-    return _daily(spark, source_dir, run_date).outcome
+    return _daily_dimension(spark, source_dir, run_date, daily_star.dim_outcome)
 
 
 def daily_fact(spark: SparkSession, source_dir: str, run_date: _dt.date | str | None = None) -> DataFrame:
@@ -308,8 +325,8 @@ def daily_star_transform(spark: SparkSession, source_dir: str, run_date: _dt.dat
 
 def _transform_stored(spark: SparkSession, day: _dt.date) -> DataFrame:
     root = _feed_root(spark)
-    clean = cleaning.feed_clean(daily_star.read_snapshot(spark, root, day))
-    star = daily_star.build(clean)
+    clean = materialize(cleaning.feed_clean(daily_star.read_snapshot(spark, root, day)))
+    star = daily_star.build(clean, keep=materialize)
     daily_star.publish(star, root)
     return daily_star.read_published(spark, root).fact
 
@@ -348,27 +365,27 @@ def daily_star_refresh(spark: SparkSession, source_dir: str, run_date: _dt.date
 
 def monthly_outcome_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Outcomes per month and outcome type with each type's share of the month."""
-    return profiles.monthly_outcome_mix(_staging(spark, source_dir))
+    return profiles.monthly_outcome_mix(_lines_unkeyed(spark, source_dir))
 
 
 def outcome_mix_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
     """Outcomes per animal type and outcome type with shares within the animal type."""
-    return profiles.outcome_mix_by_type(_staging(spark, source_dir))
+    return profiles.outcome_mix_by_type(_lines_unkeyed(spark, source_dir))
 
 
 def animal_outcome_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per animal: outcome count, distinct types, first and last time, latest outcome."""
-    return profiles.animal_outcome_history(_staging(spark, source_dir))
+    return profiles.animal_outcome_history(_lines_unkeyed(spark, source_dir), "src_line")
 
 
 def outcome_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Counts of one outcome type following another for the same animal."""
-    return profiles.outcome_transitions(_staging(spark, source_dir))
+    return profiles.outcome_transitions(_lines_unkeyed(spark, source_dir), "src_line")
 
 
 def daily_outcomes_by_type_running(spark: SparkSession, source_dir: str) -> DataFrame:
     """Outcomes per day and type with each type's running total."""
-    return profiles.daily_outcomes_by_type_running(_staging(spark, source_dir))
+    return profiles.daily_outcomes_by_type_running(_lines_unkeyed(spark, source_dir))
 
 
 def approx_animals_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -378,12 +395,12 @@ def approx_animals_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_monthly_distinct_animals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct animals per calendar month."""
-    return profiles.approx_monthly_distinct_animals(_staging(spark, source_dir))
+    return profiles.approx_monthly_distinct_animals(_lines_unkeyed(spark, source_dir))
 
 
 def approx_age_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of age at outcome per animal type."""
-    return profiles.approx_age_quantiles(_staging(spark, source_dir))
+    return profiles.approx_age_quantiles(_lines_unkeyed(spark, source_dir))
 
 
 def export_lateness_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -426,7 +443,7 @@ def snapshot_diff(spark: SparkSession, source_dir: str, first_run=None, second_r
 
 def feed_export_reconcile(spark: SparkSession, source_dir: str, run_date: _dt.date | str | None = None) -> DataFrame:
     """For each event of one feed run, how many export lines record it."""
-    return reconcile.feed_export_reconcile(feed_clean(spark, source_dir, run_date), _staging(spark, source_dir))
+    return reconcile.feed_export_reconcile(feed_clean(spark, source_dir, run_date), _lines_unkeyed(spark, source_dir))
 
 
 # --- the accumulated staging table ---------------------------------------------

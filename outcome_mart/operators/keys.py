@@ -10,10 +10,15 @@ whole table into one task, and ``monotonically_increasing_id`` leaves gaps.
 1. each row gets a bucket, an equal-width slice of the leading order column
    (positions, offsets and ranks are spread evenly, so buckets are even);
 2. a ``row_number()`` window partitioned by bucket ranks rows inside it;
-3. rows per bucket are counted (partial aggregation, one row per bucket) and
-   a running sum over that small table gives each bucket's offset;
-4. the offsets are broadcast - their size is the bucket count, fixed up
-   front - and added to the local rank.
+3. rows per bucket are counted first, in one small job (partial
+   aggregation; one row per bucket reaches the driver), and a running sum
+   over those counts gives each bucket's offset;
+4. the offsets go back as a broadcast table - its size is the bucket
+   count, capped up front - and are added to the local rank.
+
+Counting in a job of its own keeps the input out of the final plan a
+second time: keys built on keys (dimensions of a keyed extract, facts of
+keyed dimensions) would otherwise double the plan at every level.
 
 The result depends only on the data, not on how the input is split, so a
 recomputed partition after an executor loss gets the same keys.
@@ -28,8 +33,9 @@ from pyspark.sql import functions as F
 
 # Target rows per bucket; one bucket is ranked inside one task.
 ROWS_PER_BUCKET = 2_000_000
-# Upper bound of buckets, and so of the rows of the broadcast offset table.
-MAX_BUCKETS = 1 << 20
+# Upper bound of buckets, and so of the per-bucket counts brought to the
+# driver and of the rows of the broadcast offset table.
+MAX_BUCKETS = 1 << 17
 
 _B = "__key_bucket"
 _N = "__key_bucket_rows"
@@ -79,9 +85,7 @@ def dense_rank_key(
         return df.withColumn(key_col, F.lit(None).cast("long")).where(F.lit(False))
     _, width = bucket_plan(int(lo), int(hi), int(n), rows_per_bucket)
     with_b = df.withColumn(_B, bucket_of(lead, int(lo), width))
-    counts = with_b.groupBy(_B).agg(F.count(F.lit(1)).alias(_N))
-    before = Window.orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(_B, F.coalesce(F.sum(_N).over(before), F.lit(0)).alias(_OFF))
+    offsets = bucket_offsets(with_b, _B)
     local = F.row_number().over(Window.partitionBy(_B).orderBy(*[F.col(c).asc_nulls_first() for c in order_cols]))
     ranked = with_b.withColumn(_RN, local)
     return (
@@ -91,6 +95,17 @@ def dense_rank_key(
     )
 
 
+def bucket_offsets(with_b: DataFrame, bucket_col: str) -> DataFrame:
+    """Rows in all earlier buckets, per bucket, as a small broadcast-ready table."""
+    counts = sorted((r[0], r[1]) for r in with_b.groupBy(bucket_col).agg(F.count(F.lit(1))).collect())
+    rows, total = [], 0
+    for bucket, n in counts:
+        rows.append((int(bucket), total))
+        total += int(n)
+    spark = with_b.sparkSession
+    return spark.createDataFrame(rows, f"`{bucket_col}` long, `{_OFF}` long")
+
+
 def row_position_key(df: DataFrame, position_col: str, key_col: str, offset: int = 1) -> DataFrame:
     """Key = source position + ``offset``; rows filtered out earlier leave gaps."""
     return df.withColumn(key_col, (F.col(position_col) + F.lit(offset)).cast("long"))
@@ -101,17 +116,20 @@ def first_seen_key(
     cols: list[str],
     order_col: str,
     key_col: str,
+    bounds: tuple[int, int, int] | None = None,
     rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Distinct tuples of ``cols`` numbered 1..n by the smallest ``order_col`` each has.
 
     Nulls group together (null equals null) and text compares exactly.
     ``order_col`` must be unique per row, so first appearances never tie.
+    ``bounds`` = (lowest, highest, rows) of ``order_col`` in ``df`` when known;
+    the first appearances lie inside them, so they size the key buckets.
     Returns ``key_col``, the tuple columns, and ``first_<order_col>``.
     """
     first = f"first_{order_col}"
     distinct = df.groupBy(*cols).agg(F.min(order_col).alias(first))
-    keyed = dense_rank_key(distinct, [first], key_col, rows_per_bucket=rows_per_bucket)
+    keyed = dense_rank_key(distinct, [first], key_col, bounds=bounds, rows_per_bucket=rows_per_bucket)
     return keyed.select(key_col, *cols, first)
 
 

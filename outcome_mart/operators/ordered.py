@@ -3,8 +3,9 @@
 ``previous_max`` gives each row the largest value among all rows before it
 in a position order (for example: the latest event time seen before a line
 arrived).  Like ``keys.dense_rank_key`` it works in equal-width buckets of
-the position: a window per bucket for the rows inside it, and a running
-maximum over the small per-bucket table for everything before the bucket.
+the position: a window per bucket for the rows inside it, and the running
+maximum of the per-bucket maxima (one small job, one row per bucket) for
+everything before the bucket.
 """
 
 from __future__ import annotations
@@ -28,9 +29,15 @@ def previous_max(df: DataFrame, order_col: str, value_col: str, out_col: str, ro
     _, width = bucket_plan(int(lo), int(hi), n, rows_per_bucket)
     with_b = df.withColumn(_B, bucket_of(order_col, int(lo), width))
     inside = Window.partitionBy(_B).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    per_bucket = with_b.groupBy(_B).agg(F.max(value_col).alias("__bmax"))
-    before = Window.orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_bucket.select(_B, F.max("__bmax").over(before).alias("__carry"))
+    # One small job: the largest value per bucket (one row per bucket), carried forward.
+    maxima = sorted((r[0], r[1]) for r in with_b.groupBy(_B).agg(F.max(value_col)).collect())
+    rows, carry = [], None
+    for bucket, top in maxima:
+        rows.append((int(bucket), carry))
+        if top is not None and (carry is None or top > carry):
+            carry = top
+    value_type = df.schema[value_col].dataType.simpleString()
+    carried = df.sparkSession.createDataFrame(rows, f"`{_B}` long, `__carry` {value_type}")
     return (
         with_b.withColumn("__inside", F.max(value_col).over(inside))
         .join(F.broadcast(carried), _B)

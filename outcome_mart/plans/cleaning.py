@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from outcome_mart import schemas
 from outcome_mart.functions.dates import parse_iso_date, parse_iso_timestamp, parse_mdy_date, parse_mdy_timestamp
 from outcome_mart.functions.text import NULL_TOKENS, fill_missing, missing_to_null, nullif_any, split_word
-from outcome_mart.operators.keys import dense_rank_key
+from outcome_mart.operators.keys import column_bounds, dense_rank_key
 
 NAME_DEFAULT = "Name_less"
 SUBTYPE_DEFAULT = "Not_Available"
@@ -97,9 +97,18 @@ def staged_rows(cells: DataFrame) -> DataFrame:
 
 def staged_clean(cells: DataFrame, keep_src_line: bool = False) -> DataFrame:
     """Every export line as a typed staging row; ``temp_key`` = 1-based rank of ``src_line``."""
-    keyed = dense_rank_key(staged_rows(cells), ["src_line"], "temp_key")
+    return staged_clean_counted(cells, keep_src_line)[0]
+
+
+def staged_clean_counted(cells: DataFrame, keep_src_line: bool = False) -> tuple[DataFrame, int]:
+    """``staged_clean`` and its number of rows, so ``temp_key`` spans 1..n."""
+    lo, hi, n = column_bounds(cells, "src_line")
+    if lo is None:
+        keyed = dense_rank_key(staged_rows(cells), ["src_line"], "temp_key", bounds=(0, 0, 0))
+    else:
+        keyed = dense_rank_key(staged_rows(cells), ["src_line"], "temp_key", bounds=(lo, hi, n))
     cols = schemas.STAGING_COLUMNS + (["src_line"] if keep_src_line else [])
-    return keyed.select(*cols)
+    return keyed.select(*cols), n
 
 
 def feed_clean(snapshot: DataFrame) -> DataFrame:

@@ -55,18 +55,25 @@ class DailyStar:
         }
 
 
-def dim_animal(clean: DataFrame) -> DataFrame:
-    keyed = first_seen_key(clean, ANIMAL_TUPLE, "feed_ord", "animal_key")
+def _ord_bounds(feed_rows: int | None) -> tuple[int, int, int] | None:
+    return None if feed_rows is None else (0, max(0, feed_rows - 1), feed_rows)
+
+
+def dim_animal(clean: DataFrame, feed_rows: int | None = None) -> DataFrame:
+    """Distinct animal descriptions with event time, numbered by first ``feed_ord``."""
+    keyed = first_seen_key(clean, ANIMAL_TUPLE, "feed_ord", "animal_key", bounds=_ord_bounds(feed_rows))
     return keyed.select("animal_key", "animal_id", "name", "dob", "reprod", "gender", "animal_type", "breed", "color", "datetime")
 
 
-def dim_date(clean: DataFrame) -> DataFrame:
-    keyed = first_seen_key(clean, DATE_PAIR, "feed_ord", "date_key")
+def dim_date(clean: DataFrame, feed_rows: int | None = None) -> DataFrame:
+    """Distinct (month, year) numbers, numbered by first ``feed_ord``; a null pair is one member."""
+    keyed = first_seen_key(clean, DATE_PAIR, "feed_ord", "date_key", bounds=_ord_bounds(feed_rows))
     return keyed.select("date_key", "year_recorded", "month_recorded")
 
 
-def dim_outcome(clean: DataFrame) -> DataFrame:
-    keyed = first_seen_key(clean, ["outcome_type"], "feed_ord", "outcome_type_key")
+def dim_outcome(clean: DataFrame, feed_rows: int | None = None) -> DataFrame:
+    """Distinct outcome types, null included, numbered by first ``feed_ord``."""
+    keyed = first_seen_key(clean, ["outcome_type"], "feed_ord", "outcome_type_key", bounds=_ord_bounds(feed_rows))
     return keyed.select("outcome_type_key", "outcome_type")
 
 
@@ -82,25 +89,26 @@ def fact(clean: DataFrame, animal: DataFrame, date: DataFrame, outcome: DataFram
     joined = lookup(joined, date, DATE_PAIR, null_safe=True)
     joined = lookup(joined, outcome, ["outcome_type"], null_safe=True)
     pairs = joined.select("feed_ord", "animal_key", "date_key", "outcome_type_key")
-    bounds = None
-    if feed_rows is not None:
-        bounds = (0, max(0, feed_rows - 1), feed_rows)
-    keyed = dense_rank_key(pairs, ["feed_ord", "animal_key"], "outcome_id", bounds=bounds)
+    keyed = dense_rank_key(pairs, ["feed_ord", "animal_key"], "outcome_id", bounds=_ord_bounds(feed_rows))
     return keyed.select("outcome_id", "animal_key", "date_key", "outcome_type_key")
 
 
-def build(clean: DataFrame, feed_rows: int | None = None) -> DailyStar:
-    """The four tables of one run's star as lazy plans over its cleaned records.
+def build(clean: DataFrame, feed_rows: int | None = None, keep=None) -> DailyStar:
+    """The four tables of one run's star over its cleaned records.
 
-    ``feed_rows`` (the run's record count) sizes the fact's key buckets; when
-    it is not known it is counted from ``clean``.
+    ``feed_rows`` (the run's record count) sizes the key buckets; when it is
+    not known it is counted from ``clean``.  ``keep``, when given, stores a
+    table once (for example ``session.materialize``) before the next step
+    reads it: the fact joins all three dimensions, and checks and writes read
+    all four tables again.
     """
     if feed_rows is None:
         feed_rows = column_bounds(clean, "feed_ord")[2]
-    animal = dim_animal(clean)
-    date = dim_date(clean)
-    outcome = dim_outcome(clean)
-    return DailyStar(animal, date, outcome, fact(clean, animal, date, outcome, feed_rows))
+    keep = keep or (lambda df: df)
+    animal = keep(dim_animal(clean, feed_rows))
+    date = keep(dim_date(clean, feed_rows))
+    outcome = keep(dim_outcome(clean, feed_rows))
+    return DailyStar(animal, date, outcome, keep(fact(clean, animal, date, outcome, feed_rows)))
 
 
 # --- integrity -------------------------------------------------------------

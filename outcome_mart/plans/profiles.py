@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from outcome_mart import schemas
 from outcome_mart.functions.dates import parse_mdy_timestamp
 from outcome_mart.operators.aggregates import running_total, share_within
-from outcome_mart.operators.keys import first_seen_key
+from outcome_mart.operators.keys import column_bounds, first_seen_key
 from outcome_mart.operators.ordered import previous_max
 
 # log2 of the register count of the distinct-count sketches: 2^16 registers
@@ -38,11 +38,12 @@ def outcome_mix_by_type(staging: DataFrame) -> DataFrame:
     return share_within(counts, "n_outcomes", ["animal_type"], "share")
 
 
-def animal_outcome_history(staging: DataFrame) -> DataFrame:
+def animal_outcome_history(staging: DataFrame, order_col: str = "temp_key") -> DataFrame:
     """Per animal: outcomes, distinct outcome types, first and last time, latest outcome type.
 
     The latest outcome is that of the line with the largest time, ties going
-    to the larger ``temp_key``.  All of it is one partial aggregation.
+    to the larger ``order_col`` (``temp_key``, or ``src_line``, which orders
+    lines the same way).  All of it is one partial aggregation.
     """
     return (
         staging.where(F.col("animal_id").isNotNull())
@@ -52,13 +53,13 @@ def animal_outcome_history(staging: DataFrame) -> DataFrame:
             F.count_distinct("outcome_type").alias("n_types"),
             F.min("timestmp").alias("first_outcome_at"),
             F.max("timestmp").alias("last_outcome_at"),
-            F.max_by("outcome_type", F.struct("timestmp", "temp_key")).alias("last_outcome_type"),
+            F.max_by("outcome_type", F.struct("timestmp", order_col)).alias("last_outcome_type"),
         )
     )
 
 
-def outcome_transitions(staging: DataFrame) -> DataFrame:
-    """Counts of consecutive outcome-type pairs of each animal's lines (time, then ``temp_key`` order).
+def outcome_transitions(staging: DataFrame, order_col: str = "temp_key") -> DataFrame:
+    """Counts of consecutive outcome-type pairs of each animal's lines (time, then ``order_col`` order).
 
     An animal's lines are split by calendar day.  Pairs inside a day come
     from a window over that (animal, day) group; the pair that crosses from
@@ -68,10 +69,10 @@ def outcome_transitions(staging: DataFrame) -> DataFrame:
     instead of sitting in one task.  Null is an outcome type of its own.
     """
     rows = staging.where(F.col("animal_id").isNotNull()).select(
-        "animal_id", F.to_date("timestmp").alias("day"), "timestmp", "temp_key", "outcome_type"
+        "animal_id", F.to_date("timestmp").alias("day"), "timestmp", F.col(order_col).alias("__ord"), "outcome_type"
     )
-    order = F.struct("timestmp", "temp_key")
-    in_day = Window.partitionBy("animal_id", "day").orderBy("timestmp", "temp_key")
+    order = F.struct("timestmp", "__ord")
+    in_day = Window.partitionBy("animal_id", "day").orderBy("timestmp", "__ord")
     within = (
         rows.withColumn("rn", F.row_number().over(in_day))
         .withColumn("from_type", F.lag("outcome_type").over(in_day))
@@ -151,4 +152,6 @@ def duplicate_event_report(cells: DataFrame) -> DataFrame:
 
 def first_seen_keys(cells: DataFrame) -> DataFrame:
     """Dense keys of distinct (animal type, breed) pairs in order of first appearance."""
-    return first_seen_key(cells, ["animal_type", "breed"], "src_line", "breed_key").select("breed_key", "animal_type", "breed")
+    bounds = column_bounds(cells, "src_line")
+    keyed = first_seen_key(cells, ["animal_type", "breed"], "src_line", "breed_key", bounds=bounds if bounds[0] is not None else None)
+    return keyed.select("breed_key", "animal_type", "breed")

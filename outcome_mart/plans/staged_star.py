@@ -50,15 +50,15 @@ def dim_animal(staging: DataFrame) -> DataFrame:
     return staging.select(F.col("temp_key").alias("animal_dim_key"), *ANIMAL_COLUMNS)
 
 
-def dim_time(staging: DataFrame) -> DataFrame:
+def dim_time(staging: DataFrame, key_bounds: tuple[int, int, int] | None = None) -> DataFrame:
     """Distinct ``(monthh, yearr)`` pairs numbered by their smallest ``temp_key``."""
-    keyed = first_seen_key(staging, TIME_PAIR, "temp_key", "time_dim_key")
+    keyed = first_seen_key(staging, TIME_PAIR, "temp_key", "time_dim_key", bounds=key_bounds)
     return keyed.select("time_dim_key", *TIME_PAIR)
 
 
-def dim_outcome(staging: DataFrame) -> DataFrame:
+def dim_outcome(staging: DataFrame, key_bounds: tuple[int, int, int] | None = None) -> DataFrame:
     """Distinct ``(outcome_type, outcome_subtype)`` pairs numbered by their smallest ``temp_key``."""
-    keyed = first_seen_key(staging, OUTCOME_PAIR, "temp_key", "outcome_dim_key")
+    keyed = first_seen_key(staging, OUTCOME_PAIR, "temp_key", "outcome_dim_key", bounds=key_bounds)
     return keyed.select("outcome_dim_key", *OUTCOME_PAIR)
 
 
@@ -89,12 +89,17 @@ def fact(
     return keyed.select("outcomesfact_key", "outcome_dim_key", "animal_dim_key", "time_dim_key")
 
 
-def build(staging: DataFrame) -> StagedStar:
-    """All four tables of the staged star as lazy plans over ``staging``."""
+def build(staging: DataFrame, key_bounds: tuple[int, int, int] | None = None) -> StagedStar:
+    """All four tables of the staged star as lazy plans over ``staging``.
+
+    ``key_bounds`` = (lowest, highest, rows) of ``temp_key``, counted when not given.
+    """
+    if key_bounds is None:
+        key_bounds = column_bounds(staging, "temp_key")
     animal = dim_animal(staging)
-    time = dim_time(staging)
-    outcome = dim_outcome(staging)
-    return StagedStar(staging, animal, time, outcome, fact(staging, animal, time, outcome))
+    time = dim_time(staging, key_bounds)
+    outcome = dim_outcome(staging, key_bounds)
+    return StagedStar(staging, animal, time, outcome, fact(staging, animal, time, outcome, key_bounds))
 
 
 def fact_weights(staging: DataFrame) -> DataFrame:
@@ -132,8 +137,8 @@ def load(staging: DataFrame, warehouse) -> dict[str, int]:
     stored = warehouse.read("temp_table")
     bounds = column_bounds(stored, "temp_key")
     animal = dim_animal(stored)
-    time = dim_time(stored)
-    outcome = dim_outcome(stored)
+    time = dim_time(stored, bounds)
+    outcome = dim_outcome(stored, bounds)
     counts["animaldimension"] = warehouse.replace(animal, "animaldimension")
     counts["timingdimension"] = warehouse.replace(time, "timingdimension")
     counts["outcomedimension"] = warehouse.replace(outcome, "outcomedimension")

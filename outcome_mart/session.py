@@ -85,3 +85,16 @@ def ensure_local_dirs(spark: SparkSession, root: str) -> None:
         spark.sparkContext.setCheckpointDir(os.path.join(root, "checkpoints"))
     if not spark.conf.get(WAREHOUSE_CONF, None):
         spark.conf.set(WAREHOUSE_CONF, os.path.join(root, "warehouse"))
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and continue from the stored rows.
+
+    Used where one intermediate result feeds several outputs (a cleaned
+    extract feeding four star tables): later plans read the stored rows
+    instead of re-running the plan, and a lost executor recomputes nothing
+    upstream.  The checkpoint is reliable (shared storage), never
+    executor-local.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
