@@ -11,6 +11,7 @@ have defaults, so every job runs as ``job(spark, source_dir)``.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from outcome_mart.sources import feed
 from outcome_mart.sources.export import export_cells, read_table
 from outcome_mart.sources.files import write_csv
 from outcome_mart.sources.warehouse import Warehouse
+from outcome_mart.streaming import loads
 
 # Reporting date for age bands in the packaged report jobs.
 REPORT_AS_OF = _dt.date(2024, 7, 1)
@@ -492,3 +494,49 @@ def history_star_build(spark: SparkSession, source_dir: str) -> DataFrame:
     facts = staged_star.fact(history, wh.read("animaldimension"), wh.read("timingdimension"), wh.read("outcomedimension"))
     wh.replace(facts, "outcomesfact")
     return wh.read("outcomesfact")
+
+
+# --- streams -------------------------------------------------------------------
+
+
+def _stream_dirs(spark: SparkSession, name: str, source: str) -> tuple[str, str]:
+    """Table folder and checkpoint folder of one stream over one source.
+
+    Each source path gets folders of its own, so a rerun over the same
+    source resumes its stream (and finds nothing new) instead of mixing
+    sources in one checkpoint.
+    """
+    tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
+    return f"{warehouse_dir(spark)}/streams/{name}/{tag}", f"{checkpoint_dir(spark).rstrip('/')}/streams/{name}/{tag}"
+
+
+def _table_path(source_dir: str, name: str) -> str:
+    return f"{source_dir.rstrip('/')}/{name}.parquet"
+
+
+def export_stream_staging(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the export into the staging table batch by batch; returns the staging table."""
+    source = _table_path(source_dir, "outcome_export")
+    table, ckpt = _stream_dirs(spark, "export_staging", source)
+    stream = loads.read_stream(spark, source, schemas.EXPORT, max_files_per_trigger=1)
+    loads.run(stream, loads.staging_batch_writer(table), ckpt)
+    return loads.staged_table(spark, table)
+
+
+def stream_daily_outcome_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the export into outcomes per event day with a running total; returns the table."""
+    source = _table_path(source_dir, "outcome_export")
+    table, ckpt = _stream_dirs(spark, "daily_counts", source)
+    stream = loads.read_stream(spark, source, schemas.EXPORT)
+    loads.run(loads.daily_counts_stream(stream), loads.daily_counts_writer(table), ckpt, output_mode="complete")
+    return spark.read.parquet(table)
+
+
+def feed_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream feed records into a current table with the latest record per event; returns it."""
+    source = _table_path(source_dir, "feed_records")
+    table, ckpt = _stream_dirs(spark, "feed_current", source)
+    record_schema = "run_date date, page_offset bigint, page_pos int, body string"
+    stream = loads.read_stream(spark, source, record_schema, max_files_per_trigger=1)
+    loads.run(stream, loads.current_table_writer(table, table + "_quarantine"), ckpt)
+    return loads.current_table(spark, table)

@@ -544,3 +544,21 @@ HISTORY_STAR_BUILD_SQL = f"""WITH {HISTORY_STAR_CTE}
 SELECT row_number() OVER (ORDER BY temp_key, animal_dim_key) AS outcomesfact_key,
        outcome_dim_key, animal_dim_key, time_dim_key
 FROM fact"""
+
+# --- streams ---------------------------------------------------------------------
+
+EXPORT_STREAM_STAGING_SQL = STAGED_CLEAN_SQL
+
+STREAM_DAILY_OUTCOME_COUNTS_SQL = f"""WITH {CELLS_CTE}
+SELECT event_date, outcomes, CAST(sum(outcomes) OVER (ORDER BY event_date) AS BIGINT) AS cumulative_total
+FROM (SELECT CAST(strptime(datetime, '%m/%d/%Y %I:%M:%S %p') AS DATE) AS event_date, count(outcome_type) AS outcomes
+      FROM cells GROUP BY 1 HAVING count(outcome_type) > 0)"""
+
+FEED_STREAM_INGEST_SQL = f"""
+SELECT animal_id, animal_type, datetime, name, monthyear, date_of_birth, outcome_type, sex_upon_outcome,
+       age_upon_outcome, breed, color, run_date, page_offset, page_pos
+FROM (SELECT *, row_number() OVER (PARTITION BY animal_id, animal_type, datetime
+                                   ORDER BY run_date DESC, page_offset DESC, page_pos DESC) AS rn
+      FROM (SELECT run_date, page_offset, page_pos, {_JSON_FIELDS} FROM feed_records)
+      WHERE animal_id IS NOT NULL AND datetime IS NOT NULL)
+WHERE rn = 1"""
