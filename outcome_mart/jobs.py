@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from outcome_mart import schemas
 from outcome_mart.functions.dates import local_date
-from outcome_mart.plans import cleaning, daily_star, profiles, reconcile, row_star, staged_star, staging, star_reports
+from outcome_mart.plans import cleaning, daily_star, profiles, propensity, reconcile, row_star, staged_star, staging, star_reports
 from outcome_mart.session import checkpoint_dir, materialize, warehouse_dir
 from outcome_mart.sources import feed
 from outcome_mart.sources.export import export_cells, read_table
@@ -540,3 +540,11 @@ def feed_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     stream = loads.read_stream(spark, source, record_schema, max_files_per_trigger=1)
     loads.run(stream, loads.current_table_writer(table, table + "_quarantine"), ckpt)
     return loads.current_table(spark, table)
+
+
+# --- model -----------------------------------------------------------------------
+
+
+def adoption_propensity_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Probability of adoption for held-out export lines, from a model of the other lines."""
+    return propensity.score_held_out(cleaning.staged_rows(_cells(spark, source_dir)))
