@@ -547,4 +547,5 @@ def feed_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def adoption_propensity_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Probability of adoption for held-out export lines, from a model of the other lines."""
-    return propensity.score_held_out(cleaning.staged_rows(_cells(spark, source_dir)))
+    model_path = f"{warehouse_dir(spark)}/models/adoption_propensity"
+    return propensity.score_held_out(cleaning.staged_rows(_cells(spark, source_dir)), model_path)

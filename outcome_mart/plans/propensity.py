@@ -9,7 +9,7 @@ are never features.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -81,11 +81,14 @@ def _rare_to_other(train: DataFrame, rows: DataFrame, col: str) -> DataFrame:
     return joined.withColumn(col, F.when(F.col("__keep"), F.col(col)).otherwise(F.lit("other"))).drop("__keep")
 
 
-def score_held_out(staging_with_lines: DataFrame, holdout_every: int = 5) -> DataFrame:
+def score_held_out(staging_with_lines: DataFrame, model_path: str, holdout_every: int = 5) -> DataFrame:
     """Train on lines whose ``src_line`` is not a multiple of ``holdout_every``; score the rest.
 
     Input: staging rows with ``src_line``; only lines with an outcome type
-    take part.  Output: ``src_line, p_adoption`` for every held-out line.
+    take part.  The fitted pipeline is saved to ``model_path`` (replacing
+    an earlier one) and the held-out lines are scored with the saved model,
+    which carries no training summary.  Output: ``src_line, p_adoption`` for
+    every held-out line.
     """
     labelled = features(staging_with_lines.where(F.col("outcome_type").isNotNull())).withColumn(
         "label", (F.col("outcome_type") == F.lit(ADOPTION)).cast("double")
@@ -97,6 +100,6 @@ def score_held_out(staging_with_lines: DataFrame, holdout_every: int = 5) -> Dat
         train_levels = train
         train = _rare_to_other(train_levels, train, c)
         test = _rare_to_other(train_levels, test, c)
-    model = pipeline().fit(train)
-    scored = model.transform(test)
+    pipeline().fit(train).write().overwrite().save(model_path)
+    scored = PipelineModel.load(model_path).transform(test)
     return scored.select(F.col("src_line").cast("long"), vector_to_array("probability")[1].alias("p_adoption"))
