@@ -21,19 +21,32 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def checked(parsed: Column, raw: Column, what: str) -> Column:
+    """``parsed``, failing the job when non-null text gave null.
+
+    ANSI mode already fails on such values; this keeps the rule when a
+    session runs without it.
+    """
+    message = F.concat(F.lit(f"cannot parse {what}: '"), raw, F.lit("'"))
+    return F.when(raw.isNotNull() & parsed.isNull(), F.raise_error(message)).otherwise(parsed)
+
+
 def parse_mdy_timestamp(c: str | Column) -> Column:
-    """Month/day/year 12-hour text to a timestamp without zone."""
-    return F.to_timestamp_ntz(_col(c), F.lit(MDY_TIMESTAMP))
+    """Month/day/year 12-hour text to a timestamp without zone; bad text fails the job."""
+    raw = _col(c)
+    return checked(F.to_timestamp_ntz(raw, F.lit(MDY_TIMESTAMP)), raw, "month/day/year time")
 
 
 def parse_mdy_date(c: str | Column) -> Column:
-    """Month/day/year text to a date."""
-    return F.to_date(_col(c), MDY_DATE)
+    """Month/day/year text to a date; bad text fails the job."""
+    raw = _col(c)
+    return checked(F.to_date(raw, MDY_DATE), raw, "month/day/year date")
 
 
 def parse_iso_timestamp(c: str | Column) -> Column:
-    """ISO 8601 date-time without zone (``yyyy-MM-ddTHH:mm:ss.SSS``) to a timestamp."""
-    return _col(c).cast("timestamp_ntz")
+    """ISO 8601 date-time without zone (``yyyy-MM-ddTHH:mm:ss.SSS``) to a timestamp; bad text fails."""
+    raw = _col(c)
+    return checked(raw.cast("timestamp_ntz"), raw, "ISO date-time")
 
 
 def parse_iso_date(c: str | Column) -> Column:

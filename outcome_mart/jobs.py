@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from outcome_mart import schemas
 from outcome_mart.functions.dates import local_date
+from outcome_mart.operators.keys import column_bounds
 from outcome_mart.plans import cleaning, daily_star, profiles, propensity, reconcile, row_star, staged_star, staging, star_reports
 from outcome_mart.session import checkpoint_dir, materialize, warehouse_dir
 from outcome_mart.sources import feed
@@ -475,7 +476,8 @@ def staged_upsert(spark: SparkSession, source_dir: str, load_time: _dt.datetime
     they replace the table, so the write does not read the files it replaces.
     """
     wh, history = _staging_table(spark, source_dir)
-    result = staging.merged(history, _staging(spark, source_dir), load_time)
+    cleaned, bounds = _staging_counted(spark, source_dir)
+    result = staging.merged(history, cleaned, load_time, bounds)
     checkpoint_dir(spark)
     wh.replace(result.checkpoint(eager=True), "temp_table")
     return wh.read("temp_table")
@@ -485,13 +487,14 @@ def history_star_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """The staged star built over the accumulated staging table; writes dimensions, then the fact."""
     history = read_table(spark, source_dir, "staged_history").select(*schemas.STAGING_COLUMNS)
     wh = _warehouse(spark, "history_star")
+    bounds = column_bounds(history, "temp_key")
     animal = staged_star.dim_animal(history)
-    time = staged_star.dim_time(history)
-    outcome = staged_star.dim_outcome(history)
+    time = staged_star.dim_time(history, bounds)
+    outcome = staged_star.dim_outcome(history, bounds)
     wh.replace(animal, "animaldimension")
     wh.replace(time, "timingdimension")
     wh.replace(outcome, "outcomedimension")
-    facts = staged_star.fact(history, wh.read("animaldimension"), wh.read("timingdimension"), wh.read("outcomedimension"))
+    facts = staged_star.fact(history, wh.read("animaldimension"), wh.read("timingdimension"), wh.read("outcomedimension"), bounds)
     wh.replace(facts, "outcomesfact")
     return wh.read("outcomesfact")
 

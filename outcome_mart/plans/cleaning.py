@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outcome_mart import schemas
-from outcome_mart.functions.dates import parse_iso_date, parse_iso_timestamp, parse_mdy_date, parse_mdy_timestamp
+from outcome_mart.functions.dates import checked, parse_iso_date, parse_iso_timestamp, parse_mdy_date, parse_mdy_timestamp
 from outcome_mart.functions.text import NULL_TOKENS, fill_missing, missing_to_null, nullif_any, split_word
 from outcome_mart.operators.keys import column_bounds, dense_rank_key
 
@@ -89,7 +89,7 @@ def staged_rows(cells: DataFrame) -> DataFrame:
         split_word("sex_upon_outcome", 1, "sex_upon_outcome").alias("gender"),
         parse_mdy_timestamp("datetime").alias("timestmp"),
         split_word("monthyear", 0, "monthyear").alias("monthh"),
-        split_word("monthyear", 1, "monthyear").cast("int").alias("yearr"),
+        checked(split_word("monthyear", 1, "monthyear").cast("int"), split_word("monthyear", 1, "monthyear"), "year").alias("yearr"),
         "outcome_type",
         fill_missing("outcome_subtype", SUBTYPE_DEFAULT).alias("outcome_subtype"),
     )

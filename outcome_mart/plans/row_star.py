@@ -14,7 +14,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outcome_mart.functions.dates import age_band, parse_mdy_date
+from outcome_mart.functions.dates import age_band, checked, parse_mdy_date
 from outcome_mart.operators.aggregates import percent_of_total, top_k
 
 ROW_TABLES = ["outcomes", "dimension_animal", "dimension_time", "dimension_outcometype", "factanimal"]
@@ -43,9 +43,14 @@ def dim_animal(lines: DataFrame) -> DataFrame:
     )
 
 
+def int_year() -> F.Column:
+    """The year text as an integer; text that is not an integer fails the job."""
+    return checked(F.col("year").cast("int"), F.col("year"), "year")
+
+
 def dim_time(lines: DataFrame) -> DataFrame:
     """One time row per line: ``date_id``, the parsed time, month text and integer year."""
-    return lines.select(line_key().alias("date_id"), "datetime", "month", F.col("year").cast("int").alias("year"))
+    return lines.select(line_key().alias("date_id"), "datetime", "month", int_year().alias("year"))
 
 
 def dim_outcome(lines: DataFrame) -> DataFrame:
@@ -62,7 +67,7 @@ def fact(lines: DataFrame) -> DataFrame:
         k.alias("date_id"),
         k.alias("outcome_id"),
         "month",
-        F.col("year").cast("int").alias("year"),
+        int_year().alias("year"),
         "outcome_type",
     )
 

@@ -33,7 +33,12 @@ def appended_rows(history: DataFrame, cleaned: DataFrame, load_time: _dt.datetim
     )
 
 
-def merged(history: DataFrame, cleaned: DataFrame, load_time: _dt.datetime) -> DataFrame:
+def merged(
+    history: DataFrame,
+    cleaned: DataFrame,
+    load_time: _dt.datetime,
+    key_bounds: tuple[int, int, int] | None = None,
+) -> DataFrame:
     """The staging table after merging ``cleaned`` into ``history`` by event key.
 
     Event key: (animal_id, animal_type, timestmp), exact text; rows with a
@@ -41,7 +46,8 @@ def merged(history: DataFrame, cleaned: DataFrame, load_time: _dt.datetime) -> D
     largest ``temp_key`` wins.  History rows with that key take its values
     (keeping their own ``temp_key``) and ``loaded_at`` = ``load_time``; keys
     not in history are inserted once, keyed after the largest existing key
-    in the order of the winning row's ``temp_key``.
+    in the order of the winning row's ``temp_key``.  ``key_bounds`` are
+    (lowest, highest, rows) of ``cleaned.temp_key`` when known.
     """
     key_set = F.col("animal_id").isNotNull() & F.col("animal_type").isNotNull() & F.col("timestmp").isNotNull()
     latest = (
@@ -63,6 +69,8 @@ def merged(history: DataFrame, cleaned: DataFrame, load_time: _dt.datetime) -> D
     )
     after = max_existing_key(history, "temp_key")
     fresh = latest.join(history.select(*ANIMAL_KEY).where(key_set), ANIMAL_KEY, "left_anti")
-    inserted = dense_rank_key(fresh.withColumnRenamed("temp_key", "__src_key"), ["__src_key"], "temp_key", start=after + 1)
+    inserted = dense_rank_key(
+        fresh.withColumnRenamed("temp_key", "__src_key"), ["__src_key"], "temp_key", start=after + 1, bounds=key_bounds
+    )
     inserted = inserted.select("temp_key", *VALUE_COLUMNS, F.lit(load_time).cast("timestamp_ntz").alias("loaded_at"))
     return updated.unionByName(inserted)

@@ -46,20 +46,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Jobs that cut lineage (reliable ``checkpoint()``) or keep streaming
-    progress write below it.  It must be set by the deployment; on a cluster
-    it points at shared storage, never at a machine-local folder.
+    progress write below it.  ``spark.checkpoint.dir`` names it; when the
+    session leaves it unset, a folder inside the warehouse location
+    (``warehouse_dir``) is used, which a deployment also places on shared
+    storage.  Never a machine-local temporary folder.
     """
     path = spark.sparkContext.getCheckpointDir()
     if path:
         return path
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if not conf:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "before running jobs that checkpoint or stream"
-        )
+    conf = spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse_dir(spark)}/_checkpoints"
     spark.sparkContext.setCheckpointDir(conf)
-    return conf
+    return spark.sparkContext.getCheckpointDir() or conf
 
 
 def warehouse_dir(spark: SparkSession) -> str:

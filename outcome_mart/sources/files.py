@@ -43,7 +43,8 @@ def write_csv(
         df = df.orderBy(*order_by)
     writer = df.write.mode(mode).options(**CSV_OPTIONS)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        # Replace only the partition values being written, whatever the session default.
+        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     writer.csv(path)
 
 
