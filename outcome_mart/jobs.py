@@ -253,12 +253,17 @@ def run_date_check(spark: SparkSession, source_dir: str, zone: str = "US/Mountai
 
 
 def feed_extract_snapshot(spark: SparkSession, source_dir: str, run_date: _dt.date | str | None = None) -> DataFrame:
-    """Extract one run of the feed and store it as that date's snapshot; returns its rows."""
+    """Extract one run of the feed and store it as that date's snapshot; returns the extracted rows.
+
+    The rows are the projected records as extracted; reading the stored
+    snapshot back (``snapshot_read``) applies the null-token rule of the
+    original reader on top.
+    """
     pages, records = _feed(spark, source_dir)
     day = _run_date(pages, run_date)
-    rows = feed.extract(pages, records, day)
+    rows = materialize(feed.extract(pages, records, day))
     daily_star.write_snapshot(rows, _feed_root(spark))
-    return daily_star.read_snapshot(spark, _feed_root(spark), day)
+    return rows
 
 
 def snapshot_read(spark: SparkSession, source_dir: str, run_date: _dt.date | str | None = None) -> DataFrame:
@@ -386,6 +391,16 @@ def outcome_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
     return profiles.outcome_transitions(_lines_unkeyed(spark, source_dir), "src_line")
 
 
+def outcome_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days between consecutive outcomes of the same animal, per outcome-type pair."""
+    return profiles.outcome_intervals(_lines_unkeyed(spark, source_dir), "src_line")
+
+
+def breed_adoption_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Adoption share per animal type and main breed, ranked within the type."""
+    return profiles.breed_adoption_rates(_lines_unkeyed(spark, source_dir))
+
+
 def daily_outcomes_by_type_running(spark: SparkSession, source_dir: str) -> DataFrame:
     """Outcomes per day and type with each type's running total."""
     return profiles.daily_outcomes_by_type_running(_lines_unkeyed(spark, source_dir))

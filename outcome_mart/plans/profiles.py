@@ -58,15 +58,16 @@ def animal_outcome_history(staging: DataFrame, order_col: str = "temp_key") -> D
     )
 
 
-def outcome_transitions(staging: DataFrame, order_col: str = "temp_key") -> DataFrame:
-    """Counts of consecutive outcome-type pairs of each animal's lines (time, then ``order_col`` order).
-
-    An animal's lines are split by calendar day.  Pairs inside a day come
-    from a window over that (animal, day) group; the pair that crosses from
-    one active day to the next joins the last line of the earlier day to the
-    first of the later, taken from a table with one row per (animal, day).
-    So an id that holds a large share of all lines is spread over its days
-    instead of sitting in one task.  Null is an outcome type of its own.
+def consecutive_pairs(staging: DataFrame, order_col: str = "temp_key") -> DataFrame:
+    """Pairs of consecutive lines of each animal (time, then ``order_col`` order).
+
+    Columns: ``from_type, to_type, from_time, to_time``.  An animal's lines
+    are split by calendar day.  Pairs inside a day come from a window over
+    that (animal, day) group; the pair that crosses from one active day to
+    the next joins the last line of the earlier day to the first of the
+    later, taken from a table with one row per (animal, day).  So an id that
+    holds a large share of all lines is spread over its days instead of
+    sitting in one task.  Lines without an animal id take no part.
     """
     rows = staging.where(F.col("animal_id").isNotNull()).select(
         "animal_id", F.to_date("timestmp").alias("day"), "timestmp", F.col(order_col).alias("__ord"), "outcome_type"
@@ -76,20 +77,67 @@ def outcome_transitions(staging: DataFrame, order_col: str = "temp_key") -> Data
     within = (
         rows.withColumn("rn", F.row_number().over(in_day))
         .withColumn("from_type", F.lag("outcome_type").over(in_day))
+        .withColumn("from_time", F.lag("timestmp").over(in_day))
         .where(F.col("rn") > 1)
-        .select("from_type", F.col("outcome_type").alias("to_type"))
+        .select("from_type", F.col("outcome_type").alias("to_type"), "from_time", F.col("timestmp").alias("to_time"))
     )
     days = rows.groupBy("animal_id", "day").agg(
-        F.min_by("outcome_type", order).alias("first_type"), F.max_by("outcome_type", order).alias("last_type")
+        F.min_by(F.struct("outcome_type", "timestmp"), order).alias("first"),
+        F.max_by(F.struct("outcome_type", "timestmp"), order).alias("last"),
     )
     by_day = Window.partitionBy("animal_id").orderBy("day")
     across = (
         days.withColumn("rn", F.row_number().over(by_day))
-        .withColumn("from_type", F.lag("last_type").over(by_day))
+        .withColumn("prev", F.lag("last").over(by_day))
         .where(F.col("rn") > 1)
-        .select("from_type", F.col("first_type").alias("to_type"))
+        .select(
+            F.col("prev.outcome_type").alias("from_type"),
+            F.col("first.outcome_type").alias("to_type"),
+            F.col("prev.timestmp").alias("from_time"),
+            F.col("first.timestmp").alias("to_time"),
+        )
+    )
+    return within.unionByName(across)
+
+
+def outcome_transitions(staging: DataFrame, order_col: str = "temp_key") -> DataFrame:
+    """How often one outcome type follows another for the same animal; null is a type of its own."""
+    pairs = consecutive_pairs(staging, order_col)
+    return pairs.groupBy("from_type", "to_type").agg(F.count(F.lit(1)).alias("n_transitions"))
+
+
+def outcome_intervals(staging: DataFrame, order_col: str = "temp_key") -> DataFrame:
+    """Days between consecutive outcomes of one animal, per (from type, to type): count, mean, longest."""
+    gap = F.expr("timestampdiff(SECOND, from_time, to_time)") / F.lit(86400.0)
+    pairs = consecutive_pairs(staging, order_col).withColumn("gap_days", gap)
+    return pairs.groupBy("from_type", "to_type").agg(
+        F.count(F.lit(1)).alias("n_pairs"),
+        F.avg("gap_days").alias("avg_gap_days"),
+        F.max("gap_days").alias("max_gap_days"),
+    )
+
+
+def breed_adoption_rates(staging: DataFrame, min_lines: int = 20) -> DataFrame:
+    """Adoption share per animal type and main breed (text before the first ``/``).
+
+    Only lines with an outcome type count; groups with fewer than
+    ``min_lines`` lines are left out as too small to rate.  ``rank_in_type``
+    orders breeds of one animal type by rate, then lines, then name; the
+    window runs over one row per breed.
+    """
+    rows = staging.where(F.col("outcome_type").isNotNull()).select(
+        "animal_type", F.split(F.col("breed"), "/").getItem(0).alias("main_breed"), "outcome_type"
+    )
+    counts = rows.groupBy("animal_type", "main_breed").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.count_if(F.col("outcome_type") == F.lit("Adoption")).alias("n_adoptions")
+    )
+    rated = counts.where(F.col("n_lines") >= min_lines).withColumn(
+        "adoption_rate", F.col("n_adoptions").cast("double") / F.col("n_lines").cast("double")
+    )
+    w = Window.partitionBy("animal_type").orderBy(F.col("adoption_rate").desc(), F.col("n_lines").desc(), F.col("main_breed").asc_nulls_last())
+    return rated.withColumn("rank_in_type", F.row_number().over(w).cast("long")).select(
+        "animal_type", "main_breed", F.col("n_lines").cast("long"), F.col("n_adoptions").cast("long"), "adoption_rate", "rank_in_type"
     )
-    return within.unionByName(across).groupBy("from_type", "to_type").agg(F.count(F.lit(1)).alias("n_transitions"))
 
 
 def daily_outcomes_by_type_running(staging: DataFrame) -> DataFrame:

@@ -306,14 +306,14 @@ fact AS (
 )"""
 )
 
-FEED_EXTRACT_SNAPSHOT_SQL = (
+FEED_EXTRACT_SNAPSHOT_SQL = f"WITH {FEED_SNAPSHOT_CTE} SELECT * FROM snap"
+
+SNAPSHOT_READ_SQL = (
     f"WITH {FEED_SNAPSHOT_CTE}, tok AS (SELECT run_date, feed_ord, "
     + ", ".join(_cell(c) for c in _FEED_FIELDS)
     + " FROM snap) SELECT * FROM tok"
 )
 
-SNAPSHOT_READ_SQL = FEED_EXTRACT_SNAPSHOT_SQL
-
 FEED_CLEAN_SQL = f"WITH {FEED_CLEAN_CTE} SELECT * FROM clean"
 
 DAILY_DIM_ANIMAL_SQL = f"WITH {FEED_CLEAN_CTE} SELECT * FROM dim_animal"
@@ -562,3 +562,28 @@ FROM (SELECT *, row_number() OVER (PARTITION BY animal_id, animal_type, datetime
       FROM (SELECT run_date, page_offset, page_pos, {_JSON_FIELDS} FROM feed_records)
       WHERE animal_id IS NOT NULL AND datetime IS NOT NULL)
 WHERE rn = 1"""
+
+# --- further profiles --------------------------------------------------------------
+
+OUTCOME_INTERVALS_SQL = f"""WITH {STAGED_CTE},
+seq AS (
+  SELECT outcome_type AS to_type, timestmp AS to_time,
+         lag(outcome_type) OVER (PARTITION BY animal_id ORDER BY timestmp, temp_key) AS from_type,
+         lag(timestmp) OVER (PARTITION BY animal_id ORDER BY timestmp, temp_key) AS from_time,
+         row_number() OVER (PARTITION BY animal_id ORDER BY timestmp, temp_key) AS rn
+  FROM staged WHERE animal_id IS NOT NULL
+)
+SELECT from_type, to_type, count(*) AS n_pairs,
+       avg((epoch(to_time) - epoch(from_time)) / 86400.0) AS avg_gap_days,
+       max((epoch(to_time) - epoch(from_time)) / 86400.0) AS max_gap_days
+FROM seq WHERE rn > 1 GROUP BY ALL"""
+
+BREED_ADOPTION_RATES_SQL = f"""WITH {STAGED_CTE},
+c AS (
+  SELECT animal_type, string_split(breed, '/')[1] AS main_breed, count(*) AS n_lines,
+         count(*) FILTER (WHERE outcome_type = 'Adoption') AS n_adoptions
+  FROM staged WHERE outcome_type IS NOT NULL GROUP BY ALL HAVING count(*) >= 20
+)
+SELECT animal_type, main_breed, n_lines, n_adoptions, n_adoptions / n_lines AS adoption_rate,
+       row_number() OVER (PARTITION BY animal_type ORDER BY n_adoptions / n_lines DESC, n_lines DESC, main_breed) AS rank_in_type
+FROM c"""

@@ -25,6 +25,8 @@ CASES = [
     ("staged_append_load", jobs.staged_append_load, sql.STAGED_APPEND_LOAD_SQL),
     ("staged_upsert", jobs.staged_upsert, sql.STAGED_UPSERT_SQL),
     ("history_star_build", jobs.history_star_build, sql.HISTORY_STAR_BUILD_SQL),
+    ("outcome_intervals", jobs.outcome_intervals, sql.OUTCOME_INTERVALS_SQL),
+    ("breed_adoption_rates", jobs.breed_adoption_rates, sql.BREED_ADOPTION_RATES_SQL),
 ]
 
 
