@@ -49,6 +49,25 @@ def parse_iso_timestamp(c: str | Column) -> Column:
     return checked(raw.cast("timestamp_ntz"), raw, "ISO date-time")
 
 
+# Layouts tried, in order, for date-times given without a stated format.
+AUTO_TIMESTAMP_FORMATS = (
+    "yyyy-MM-dd'T'HH:mm:ss.SSS",
+    "yyyy-MM-dd'T'HH:mm:ss",
+    "yyyy-MM-dd HH:mm:ss",
+    "yyyy-MM-dd",
+    "M/d/yyyy h:mm:ss a",
+    "M/d/yyyy H:mm:ss",
+    "M/d/yyyy",
+)
+
+
+def parse_timestamp_auto(c: str | Column, formats: tuple[str, ...] = AUTO_TIMESTAMP_FORMATS) -> Column:
+    """A date-time with no stated format: the first of ``formats`` that fits; none fitting fails the job."""
+    raw = _col(c)
+    tries = [F.try_to_timestamp(raw, F.lit(f)).cast("timestamp_ntz") for f in formats]
+    return checked(F.coalesce(*tries), raw, "date-time")
+
+
 def parse_iso_date(c: str | Column) -> Column:
     """The calendar date of an ISO 8601 date-time."""
     return F.to_date(parse_iso_timestamp(c))

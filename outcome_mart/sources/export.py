@@ -7,11 +7,12 @@ null tokens already turned into null.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from outcome_mart import schemas
 from outcome_mart.functions.text import NULL_TOKENS, missing_to_null
+from outcome_mart.operators.columns import normalized_name
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -41,8 +42,11 @@ def scan_csv(
 
     Cells are read as text (no inference) with doubled quotes as escapes, as
     a spreadsheet export writes them, then null tokens become null.  Columns
-    bind by header name.  ``src_line`` is the line's rank in file order: file
-    path, then the byte offset of its split, then its position in the split.
+    bind by header name, normalised (``Date of Birth`` -> ``date_of_birth``).
+    ``src_line`` is the line's rank in file order: file path, then the byte
+    offset of its split, then its position in the split.  The per-split
+    line counts (one row per file split) are broadcast as offsets; the scan
+    is deterministic, so both uses of it see the same splits and positions.
     ``multi_line`` allows quoted line breaks but stops files being split.
     """
     headers = headers or schemas.EXPORT_CSV_HEADERS
@@ -55,15 +59,18 @@ def scan_csv(
         .schema(schemas.struct(*[(h, schemas.S) for h in headers]))
         .csv(path)
     )
+    names = [normalized_name(h) for h in headers]
+    missing = [c for c in schemas.EXPORT_TEXT_COLUMNS if c not in names]
+    if missing:
+        raise ValueError(f"export headers {headers} lack columns {missing}")
+    by_name = dict(zip(names, headers))
     renamed = raw.select(
         F.col("_metadata.file_path").alias("__file"),
         F.col("_metadata.file_block_start").alias("__block"),
         F.monotonically_increasing_id().alias("__pos"),
-        *[F.col(f"`{h}`").alias(c) for h, c in zip(headers, schemas.EXPORT_TEXT_COLUMNS)],
+        *[F.col(f"`{by_name[c]}`").alias(c) for c in schemas.EXPORT_TEXT_COLUMNS],
     )
-    from pyspark.sql import Window
-
-    # Rank lines in file order; one window partition per file split keeps it parallel.
+    # Running line count over the per-split table (one row per file split).
     w_files = Window.orderBy("__file", "__block")
     per_split = renamed.groupBy("__file", "__block").agg(F.count(F.lit(1)).alias("__n"), F.min("__pos").alias("__p0"))
     offsets = per_split.select(
