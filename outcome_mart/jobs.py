@@ -334,9 +334,7 @@ def daily_star_transform(spark: SparkSession, source_dir: str, run_date: _dt.dat
 def _transform_stored(spark: SparkSession, day: _dt.date) -> DataFrame:
     root = _feed_root(spark)
     clean = materialize(cleaning.feed_clean(daily_star.read_snapshot(spark, root, day)))
-    star = daily_star.build(clean, keep=materialize)
-    daily_star.publish(star, root)
-    return daily_star.read_published(spark, root).fact
+    return daily_star.build_and_publish(spark, clean, root).fact
 
 
 def _load_published(spark: SparkSession) -> DataFrame:

@@ -183,6 +183,25 @@ def publish(star: DailyStar, root: str) -> None:
         write_csv(df, f"{base}/{file_name}", mode="overwrite")
 
 
+def build_and_publish(spark: SparkSession, clean: DataFrame, root: str, feed_rows: int | None = None) -> DailyStar:
+    """Build one run's star and publish it, dimensions first, fact last.
+
+    Each dimension is published and read back before the fact is built, so
+    the published files are the one stored copy the fact's lookups read.
+    Returns the published tables as read back with their declared types.
+    """
+    if feed_rows is None:
+        feed_rows = column_bounds(clean, "feed_ord")[2]
+    base = publish_path(root)
+    stored = []
+    for build_dim, (file_name, _table, schema) in zip((dim_animal, dim_date, dim_outcome), schemas.DAILY_TABLES[:3]):
+        write_csv(build_dim(clean, feed_rows), f"{base}/{file_name}", mode="overwrite")
+        stored.append(read_csv(spark, f"{base}/{file_name}", schema))
+    fact_name, _table, fact_schema = schemas.DAILY_TABLES[3]
+    write_csv(fact(clean, *stored, feed_rows), f"{base}/{fact_name}", mode="overwrite")
+    return DailyStar(*stored, read_csv(spark, f"{base}/{fact_name}", fact_schema))
+
+
 def read_published(spark: SparkSession, root: str) -> DailyStar:
     """The published files read back with the declared warehouse types."""
     base = publish_path(root)

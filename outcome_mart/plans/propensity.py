@@ -10,7 +10,7 @@ are never features.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -58,16 +58,19 @@ def features(staging: DataFrame) -> DataFrame:
     )
 
 
-def pipeline() -> Pipeline:
+def pipeline(max_iter: int = 25) -> Pipeline:
+    """Index all categorical columns in one pass, one-hot encode, assemble, fit a logistic regression."""
     inputs = {"animal_type": "animal_type_f", "reprod": "reprod_f", "gender": "gender_f"}
-    indexers = [
-        StringIndexer(inputCol=inputs.get(c, c), outputCol=f"{c}_ix", handleInvalid="keep", stringOrderType="frequencyDesc")
-        for c in CATEGORICAL
-    ]
+    indexer = StringIndexer(
+        inputCols=[inputs.get(c, c) for c in CATEGORICAL],
+        outputCols=[f"{c}_ix" for c in CATEGORICAL],
+        handleInvalid="keep",
+        stringOrderType="frequencyDesc",
+    )
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_oh" for c in CATEGORICAL], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in CATEGORICAL] + NUMERIC, outputCol="features")
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=60, regParam=0.001, elasticNetParam=0.0)
-    return Pipeline(stages=indexers + [encoder, assembler, model])
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, tol=1e-5, regParam=0.001, elasticNetParam=0.0)
+    return Pipeline(stages=[indexer, encoder, assembler, model])
 
 
 def _rare_to_other(train: DataFrame, rows: DataFrame, col: str) -> DataFrame:
@@ -81,14 +84,15 @@ def _rare_to_other(train: DataFrame, rows: DataFrame, col: str) -> DataFrame:
     return joined.withColumn(col, F.when(F.col("__keep"), F.col(col)).otherwise(F.lit("other"))).drop("__keep")
 
 
-def score_held_out(staging_with_lines: DataFrame, model_path: str, holdout_every: int = 5) -> DataFrame:
+def score_held_out(staging_with_lines: DataFrame, model_path: str, holdout_every: int = 5, max_iter: int = 25) -> DataFrame:
     """Train on lines whose ``src_line`` is not a multiple of ``holdout_every``; score the rest.
 
     Input: staging rows with ``src_line``; only lines with an outcome type
-    take part.  The fitted pipeline is saved to ``model_path`` (replacing
-    an earlier one) and the held-out lines are scored with the saved model,
-    which carries no training summary.  Output: ``src_line, p_adoption`` for
-    every held-out line.
+    take part.  The fitted classifier is saved to ``model_path`` (replacing
+    an earlier one) and the held-out lines are scored with the saved copy,
+    which carries no training summary (a summary holds the session, which
+    cannot always be shipped to executors).  Output: ``src_line, p_adoption``
+    for every held-out line.
     """
     labelled = features(staging_with_lines.where(F.col("outcome_type").isNotNull())).withColumn(
         "label", (F.col("outcome_type") == F.lit(ADOPTION)).cast("double")
@@ -100,6 +104,8 @@ def score_held_out(staging_with_lines: DataFrame, model_path: str, holdout_every
         train_levels = train
         train = _rare_to_other(train_levels, train, c)
         test = _rare_to_other(train_levels, test, c)
-    pipeline().fit(train).write().overwrite().save(model_path)
-    scored = PipelineModel.load(model_path).transform(test)
+    fitted = pipeline(max_iter).fit(train)
+    fitted.stages[-1].write().overwrite().save(model_path)
+    model = PipelineModel(stages=fitted.stages[:-1] + [LogisticRegressionModel.load(model_path)])
+    scored = model.transform(test)
     return scored.select(F.col("src_line").cast("long"), vector_to_array("probability")[1].alias("p_adoption"))

@@ -20,6 +20,11 @@ from outcome_mart.plans.staged_star import ANIMAL_KEY
 VALUE_COLUMNS = [c for c in schemas.STAGING_COLUMNS if c != "temp_key"]
 
 
+def _wall_clock(t: _dt.datetime) -> F.Column:
+    """A timestamp without zone for ``t``'s wall-clock time, whatever the session time zone."""
+    return F.lit(t.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def appended_rows(history: DataFrame, cleaned: DataFrame, load_time: _dt.datetime) -> DataFrame:
     """New staging rows for ``cleaned`` (staged_clean output) with keys after ``history``'s largest.
 
@@ -29,7 +34,7 @@ def appended_rows(history: DataFrame, cleaned: DataFrame, load_time: _dt.datetim
     return cleaned.select(
         (F.col("temp_key") + F.lit(after)).cast("long").alias("temp_key"),
         *VALUE_COLUMNS,
-        F.lit(load_time).cast("timestamp_ntz").alias("loaded_at"),
+        _wall_clock(load_time).alias("loaded_at"),
     )
 
 
@@ -65,12 +70,12 @@ def merged(
             (F.when(hit, F.col(f"__src_{c}")).otherwise(F.col(c)) if c not in ANIMAL_KEY else F.col(c)).alias(c)
             for c in VALUE_COLUMNS
         ],
-        F.when(hit, F.lit(load_time).cast("timestamp_ntz")).otherwise(F.col("loaded_at")).alias("loaded_at"),
+        F.when(hit, _wall_clock(load_time)).otherwise(F.col("loaded_at")).alias("loaded_at"),
     )
     after = max_existing_key(history, "temp_key")
     fresh = latest.join(history.select(*ANIMAL_KEY).where(key_set), ANIMAL_KEY, "left_anti")
     inserted = dense_rank_key(
         fresh.withColumnRenamed("temp_key", "__src_key"), ["__src_key"], "temp_key", start=after + 1, bounds=key_bounds
     )
-    inserted = inserted.select("temp_key", *VALUE_COLUMNS, F.lit(load_time).cast("timestamp_ntz").alias("loaded_at"))
+    inserted = inserted.select("temp_key", *VALUE_COLUMNS, _wall_clock(load_time).alias("loaded_at"))
     return updated.unionByName(inserted)
