@@ -83,9 +83,10 @@ def dense_rank_key(
         lo, hi, n = bounds
     if lo is None or n == 0:
         return df.withColumn(key_col, F.lit(None).cast("long")).where(F.lit(False))
-    _, width = bucket_plan(int(lo), int(hi), int(n), rows_per_bucket)
+    buckets, width = bucket_plan(int(lo), int(hi), int(n), rows_per_bucket)
     with_b = df.withColumn(_B, bucket_of(lead, int(lo), width))
-    offsets = bucket_offsets(with_b, _B)
+    # With one bucket every offset is 0, so no counting job is needed.
+    offsets = bucket_offsets(with_b, _B) if buckets > 1 else _zero_offsets(df.sparkSession)
     local = F.row_number().over(Window.partitionBy(_B).orderBy(*[F.col(c).asc_nulls_first() for c in order_cols]))
     ranked = with_b.withColumn(_RN, local)
     return (
@@ -106,6 +107,10 @@ def bucket_offsets(with_b: DataFrame, bucket_col: str) -> DataFrame:
     return spark.createDataFrame(rows, f"`{bucket_col}` long, `{_OFF}` long")
 
 
+def _zero_offsets(spark) -> DataFrame:
+    return spark.createDataFrame([(0, 0)], f"`{_B}` long, `{_OFF}` long")
+
+
 def row_position_key(df: DataFrame, position_col: str, key_col: str, offset: int = 1) -> DataFrame:
     """Key = source position + ``offset``; rows filtered out earlier leave gaps."""
     return df.withColumn(key_col, (F.col(position_col) + F.lit(offset)).cast("long"))

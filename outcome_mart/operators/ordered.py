@@ -26,11 +26,15 @@ def previous_max(df: DataFrame, order_col: str, value_col: str, out_col: str, ro
     lo, hi, n = column_bounds(df, order_col)
     if lo is None:
         return df.withColumn(out_col, F.lit(None).cast(df.schema[value_col].dataType))
-    _, width = bucket_plan(int(lo), int(hi), n, rows_per_bucket)
+    buckets, width = bucket_plan(int(lo), int(hi), n, rows_per_bucket)
     with_b = df.withColumn(_B, bucket_of(order_col, int(lo), width))
     inside = Window.partitionBy(_B).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    # One small job: the largest value per bucket (one row per bucket), carried forward.
-    maxima = sorted((r[0], r[1]) for r in with_b.groupBy(_B).agg(F.max(value_col)).collect())
+    # One small job: the largest value per bucket (one row per bucket), carried
+    # forward; with a single bucket nothing comes before it.
+    if buckets > 1:
+        maxima = sorted((r[0], r[1]) for r in with_b.groupBy(_B).agg(F.max(value_col)).collect())
+    else:
+        maxima = [(0, None)]
     rows, carry = [], None
     for bucket, top in maxima:
         rows.append((int(bucket), carry))
