@@ -31,8 +31,9 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Target rows per bucket; one bucket is ranked inside one task.
-ROWS_PER_BUCKET = 2_000_000
+# Target rows per bucket; one bucket is ranked inside one task, so this
+# keeps a task's sort near half a gigabyte for rows of about a kilobyte.
+ROWS_PER_BUCKET = 500_000
 # Upper bound of buckets, and so of the per-bucket counts brought to the
 # driver and of the rows of the broadcast offset table.
 MAX_BUCKETS = 1 << 17

@@ -12,13 +12,15 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from outcome_mart import schemas
-from outcome_mart.operators.keys import dense_rank_key
 
 OK = 200
+# Page tables up to this many pages are broadcast when numbering records;
+# larger ones are joined by shuffle.
+BROADCAST_PAGES = 100_000
 
 
 def project_records(records: DataFrame) -> DataFrame:
@@ -104,6 +106,7 @@ def extract_run(pages: DataFrame, records: DataFrame, run_date: _dt.date | str)
         F.max("page_offset").alias("hi"),
         F.sum("records").alias("n"),
         F.count_if(~F.col("delivered")).alias("bad"),
+        F.count(F.lit(1)).alias("pages"),
     ).first()
     if summary["lo"] is None:
         raise ValueError(f"feed run {run_date}: no pages were requested")
@@ -111,8 +114,16 @@ def extract_run(pages: DataFrame, records: DataFrame, run_date: _dt.date | str)
         bad = status.where(~F.col("delivered")).orderBy("page_offset").limit(10).collect()
         listed = ", ".join(f"offset {b.page_offset}: {b.requests} requests, {b.records} records" for b in bad)
         raise ValueError(f"feed run {run_date}: {summary['bad']} pages not delivered complete ({listed})")
-    keyed = dense_rank_key(
-        run_records, ["page_offset", "page_pos"], "feed_ord", start=0, bounds=(int(summary["lo"]), int(summary["hi"]), int(summary["n"] or 0))
+    # feed_ord = records on earlier pages + rank inside the page.  The rank is
+    # a window per page (at most a page of rows per group); the earlier-page
+    # counts are a running sum over one row per page.
+    before = Window.orderBy("page_offset").rowsBetween(Window.unboundedPreceding, -1)
+    bases = status.select("page_offset", F.coalesce(F.sum("records").over(before), F.lit(0)).alias("__base"))
+    if summary["pages"] <= BROADCAST_PAGES:
+        bases = F.broadcast(bases)
+    in_page = Window.partitionBy("page_offset").orderBy("page_pos")
+    keyed = run_records.withColumn("__rank", F.row_number().over(in_page)).join(bases, "page_offset").withColumn(
+        "feed_ord", (F.col("__base") + F.col("__rank") - F.lit(1)).cast("long")
     )
     projected = project_records(keyed.select("run_date", "feed_ord", "body"))
     rows = projected.select("run_date", F.col("feed_ord").cast("long"), *schemas.FEED_FIELDS)
