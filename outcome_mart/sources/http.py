@@ -6,8 +6,9 @@ nothing passes through the driver.  The fetch itself is ``urllib``, which
 also reads ``file://`` addresses; a failed request is retried a few times
 and then fails the task (and, after Spark's task retries, the job).
 
-Register before use (and ship this package to the executors, for example
-with ``SparkContext.addPyFile`` or an installed wheel)::
+Register before use.  Registration pickles this module by value, so the
+Python workers need no copy of the package to run the readers; their code
+refers only to the standard library and to plain values copied here::
 
     register_sources(spark)
     spark.read.format("outcome_csv_urls").option("urls", "\\n".join(urls)).load()
@@ -19,14 +20,19 @@ from __future__ import annotations
 import csv
 import io
 import json
+import sys
 import time
 import urllib.request
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from outcome_mart import schemas
 
+# Plain copies, so the pickled readers carry the values, not the module.
+CSV_HEADERS = list(schemas.EXPORT_CSV_HEADERS)
+TEXT_COLUMNS = list(schemas.EXPORT_TEXT_COLUMNS)
 RETRIES = 3
 BACKOFF_SECONDS = 2.0
 
@@ -70,7 +76,7 @@ class CsvUrlReader(DataSourceReader):
         header = next(rows, None)
         if header is None:
             return
-        positions = [header.index(h) if h in header else None for h in schemas.EXPORT_CSV_HEADERS]
+        positions = [header.index(h) if h in header else None for h in CSV_HEADERS]
         for line_no, row in enumerate(rows):
             cells = [row[p] if p is not None and p < len(row) else None for p in positions]
             yield (partition.value, partition.index, line_no, *cells)
@@ -84,7 +90,7 @@ class CsvUrlSource(DataSource):
         return "outcome_csv_urls"
 
     def schema(self):
-        cols = ", ".join(f"{c} string" for c in schemas.EXPORT_TEXT_COLUMNS)
+        cols = ", ".join(f"{c} string" for c in TEXT_COLUMNS)
         return f"source_url string, url_index int, line_no bigint, {cols}"
 
     def reader(self, schema):
@@ -142,6 +148,7 @@ class PagedJsonSource(DataSource):
 
 
 def register_sources(spark: SparkSession) -> None:
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(CsvUrlSource)
     spark.dataSource.register(PagedJsonSource)
 
