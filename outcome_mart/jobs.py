@@ -485,15 +485,15 @@ def staged_append_load(spark: SparkSession, source_dir: str, load_time: _dt.date
 def staged_upsert(spark: SparkSession, source_dir: str, load_time: _dt.datetime = LOAD_TIME) -> DataFrame:
     """Merge the cleaned export into the staging table by event key; returns the table.
 
-    The merged rows are checkpointed to the shared checkpoint folder before
-    they replace the table, so the write does not read the files it replaces.
+    The staging table is kept partitioned by a hash bucket of the event key,
+    so a merge rewrites only the buckets its source keys fall in.  It starts
+    from the staging rows of earlier loads.
     """
-    wh, history = _staging_table(spark, source_dir)
+    path = f"{warehouse_dir(spark)}/staging/merged_table"
+    staging.write_bucketed(read_table(spark, source_dir, "staged_history"), path)
     cleaned, bounds = _staging_counted(spark, source_dir)
-    result = staging.merged(history, cleaned, load_time, bounds)
-    checkpoint_dir(spark)
-    wh.replace(result.checkpoint(eager=True), "temp_table")
-    return wh.read("temp_table")
+    staging.merge_into(spark, path, cleaned, load_time, bounds)
+    return staging.read_bucketed(spark, path).select(*schemas.STAGING_LOADED.fieldNames())
 
 
 def history_star_build(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -43,6 +43,7 @@ def merged(
     cleaned: DataFrame,
     load_time: _dt.datetime,
     key_bounds: tuple[int, int, int] | None = None,
+    after: int | None = None,
 ) -> DataFrame:
     """The staging table after merging ``cleaned`` into ``history`` by event key.
 
@@ -52,7 +53,8 @@ def merged(
     (keeping their own ``temp_key``) and ``loaded_at`` = ``load_time``; keys
     not in history are inserted once, keyed after the largest existing key
     in the order of the winning row's ``temp_key``.  ``key_bounds`` are
-    (lowest, highest, rows) of ``cleaned.temp_key`` when known.
+    (lowest, highest, rows) of ``cleaned.temp_key`` when known; ``after`` is
+    the largest key of the whole table when ``history`` is only part of it.
     """
     key_set = F.col("animal_id").isNotNull() & F.col("animal_type").isNotNull() & F.col("timestmp").isNotNull()
     latest = (
@@ -72,10 +74,60 @@ def merged(
         ],
         F.when(hit, _wall_clock(load_time)).otherwise(F.col("loaded_at")).alias("loaded_at"),
     )
-    after = max_existing_key(history, "temp_key")
+    if after is None:
+        after = max_existing_key(history, "temp_key")
     fresh = latest.join(history.select(*ANIMAL_KEY).where(key_set), ANIMAL_KEY, "left_anti")
     inserted = dense_rank_key(
         fresh.withColumnRenamed("temp_key", "__src_key"), ["__src_key"], "temp_key", start=after + 1, bounds=key_bounds
     )
     inserted = inserted.select("temp_key", *VALUE_COLUMNS, _wall_clock(load_time).alias("loaded_at"))
     return updated.unionByName(inserted)
+
+
+# Hash buckets of the event key that partition a mergeable staging table.
+MERGE_BUCKETS = 64
+BUCKET = "key_bucket"
+
+
+def key_bucket(buckets: int = MERGE_BUCKETS) -> F.Column:
+    """Hash bucket of the event key; rows with a null in the key get one too."""
+    return F.pmod(F.xxhash64(*[F.col(c) for c in ANIMAL_KEY]), F.lit(buckets)).cast("int")
+
+
+def write_bucketed(rows: DataFrame, path: str, buckets: int = MERGE_BUCKETS) -> None:
+    """Store staging rows partitioned by event-key bucket, replacing the table."""
+    rows.withColumn(BUCKET, key_bucket(buckets)).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+
+
+def merge_into(
+    spark,
+    path: str,
+    cleaned: DataFrame,
+    load_time: _dt.datetime,
+    key_bounds: tuple[int, int, int] | None = None,
+    buckets: int = MERGE_BUCKETS,
+) -> None:
+    """Merge ``cleaned`` into the bucketed staging table at ``path``, rewriting touched buckets only.
+
+    Only the buckets that hold a source key are read (partition pruning),
+    merged, stored once and written back with dynamic partition overwrite;
+    every other bucket's files stay as they are.  New keys continue after
+    the largest key of the whole table.
+    """
+    from outcome_mart.session import materialize
+
+    table = spark.read.parquet(path)
+    after = max_existing_key(table, "temp_key")
+    sources = cleaned.where(F.col("animal_id").isNotNull() & F.col("animal_type").isNotNull() & F.col("timestmp").isNotNull())
+    touched = [r[0] for r in sources.select(key_bucket(buckets).alias(BUCKET)).distinct().collect()]
+    if not touched:
+        return
+    history = table.where(F.col(BUCKET).isin(touched)).drop(BUCKET)
+    result = merged(history, cleaned, load_time, key_bounds, after).withColumn(BUCKET, key_bucket(buckets))
+    # Stored first: the write replaces the very partitions the merge read.
+    materialize(result).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
+
+
+def read_bucketed(spark, path: str) -> DataFrame:
+    """The staging table without its bucket column."""
+    return spark.read.parquet(path).drop(BUCKET)
