@@ -55,6 +55,7 @@ def test_extract_fails_on_undelivered_page(spark):
 
 
 def test_projection_keeps_json_text_and_ignores_extras(spark):
+    # Made-up feed records: an escaped accent, a JSON null, a number, a boolean and extra fields.
     records = spark.createDataFrame(
         [
             (dt.date(2024, 7, 1), 0, 0, '{"animal_id": "A\\u00e9 1", "name": null, "breed": 5, "color": true, "extra": 1, "Animal_ID": "x"}'),
@@ -69,6 +70,7 @@ def test_projection_keeps_json_text_and_ignores_extras(spark):
 
 
 def test_projection_fails_on_non_object(spark):
+    # A made-up body that is a JSON array, not an object.
     records = spark.createDataFrame([(dt.date(2024, 7, 1), 0, 0, "[1, 2]")], "run_date date, page_offset long, page_pos int, body string")
     with pytest.raises(Exception):
         feed.project_records(records).collect()

@@ -13,6 +13,7 @@ from outcome_mart.operators.columns import drop_columns, normalize_names, rename
 
 
 def test_null_tokens_are_exact(spark):
+    # Made-up cells: tokens, near-misses with a space or other case, and plain text.
     df = spark.createDataFrame([("N/A",), (" N/A",), ("Null",), ("",), (None,), ("nan",), ("ok",)], "c string")
     assert [r[0] for r in df.select(missing_to_null("c")).collect()] == [None, " N/A", "Null", None, None, None, "ok"]
 
@@ -60,6 +61,7 @@ def test_outcome_code_literal(spark):
 
 
 def test_parse_timestamp_auto(spark):
+    # Made-up times in several layouts, and one that fits none.
     df = spark.createDataFrame([("2024-07-01T10:11:12.000",), ("01/05/2023 12:30:00 PM",), ("2020-02-29",), (None,)], "c string")
     got = [r[0] for r in df.select(parse_timestamp_auto("c")).collect()]
     assert got == [dt.datetime(2024, 7, 1, 10, 11, 12), dt.datetime(2023, 1, 5, 12, 30), dt.datetime(2020, 2, 29), None]
