@@ -394,6 +394,11 @@ def outcome_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
     return profiles.outcome_intervals(_lines_unkeyed(spark, source_dir), "src_line")
 
 
+def adoption_returns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per animal type, adoptions followed by another outcome of the animal within 30 days."""
+    return profiles.adoption_returns(_lines_unkeyed(spark, source_dir), order_col="src_line")
+
+
 def breed_adoption_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Adoption share per animal type and main breed, ranked within the type."""
     return profiles.breed_adoption_rates(_lines_unkeyed(spark, source_dir))

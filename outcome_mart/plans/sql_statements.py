@@ -587,3 +587,15 @@ c AS (
 SELECT animal_type, main_breed, n_lines, n_adoptions, n_adoptions / n_lines AS adoption_rate,
        row_number() OVER (PARTITION BY animal_type ORDER BY n_adoptions / n_lines DESC, n_lines DESC, main_breed) AS rank_in_type
 FROM c"""
+
+ADOPTION_RETURNS_SQL = f"""WITH {STAGED_CTE},
+seq AS (
+  SELECT outcome_type, animal_type, timestmp,
+         lead(timestmp) OVER (PARTITION BY animal_id ORDER BY timestmp, temp_key) AS next_time,
+         row_number() OVER (PARTITION BY animal_id ORDER BY timestmp DESC, temp_key DESC) AS from_end
+  FROM staged WHERE animal_id IS NOT NULL
+)
+SELECT animal_type, count(*) AS n_adoptions,
+       count(*) FILTER (WHERE from_end > 1 AND epoch(next_time) - epoch(timestmp) <= 30 * 86400) AS n_returned,
+       count(*) FILTER (WHERE from_end > 1 AND epoch(next_time) - epoch(timestmp) <= 30 * 86400) / count(*) AS return_rate
+FROM seq WHERE outcome_type = 'Adoption' GROUP BY animal_type"""

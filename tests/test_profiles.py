@@ -27,6 +27,7 @@ CASES = [
     ("history_star_build", jobs.history_star_build, sql.HISTORY_STAR_BUILD_SQL),
     ("outcome_intervals", jobs.outcome_intervals, sql.OUTCOME_INTERVALS_SQL),
     ("breed_adoption_rates", jobs.breed_adoption_rates, sql.BREED_ADOPTION_RATES_SQL),
+    ("adoption_returns", jobs.adoption_returns, sql.ADOPTION_RETURNS_SQL),
 ]
 
 
