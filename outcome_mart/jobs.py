@@ -137,16 +137,23 @@ def clean_export(spark: SparkSession, source_dir: str) -> DataFrame:
     return cleaned
 
 
-def staged_star_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Staged star written to the warehouse (staging, dimensions, fact last); returns the fact."""
-    wh = _warehouse(spark, "staged_star")
+def staged_star_load(spark: SparkSession, source_dir: str, target: Warehouse | None = None) -> DataFrame:
+    """Staged star written to the warehouse (staging, dimensions, fact last); returns the fact.
+
+    ``target`` picks where the tables go (Parquet folders, catalog or JDBC);
+    by default Parquet folders below the warehouse folder.
+    """
+    wh = target or _warehouse(spark, "staged_star")
     staged_star.load(_staging(spark, source_dir), wh)
     return wh.read("outcomesfact")
 
 
-def row_star_load(spark: SparkSession, source_dir: str, mode: str = "replace") -> DataFrame:
-    """Row star written to the warehouse (lines, dimensions, fact last); returns the fact."""
-    wh = _warehouse(spark, "row_star")
+def row_star_load(spark: SparkSession, source_dir: str, mode: str = "replace", target: Warehouse | None = None) -> DataFrame:
+    """Row star written to the warehouse (lines, dimensions, fact last); returns the fact.
+
+    ``mode`` is ``replace`` or ``append``; ``target`` as in ``staged_star_load``.
+    """
+    wh = target or _warehouse(spark, "row_star")
     row_star.load(cleaning.strict_clean(_cells(spark, source_dir)), wh, mode)
     return wh.read("factanimal")
 
@@ -337,22 +344,30 @@ def _transform_stored(spark: SparkSession, day: _dt.date) -> DataFrame:
     return daily_star.build_and_publish(spark, clean, root).fact
 
 
-def _load_published(spark: SparkSession) -> DataFrame:
-    root = _feed_root(spark)
-    star = daily_star.read_published(spark, root)
-    return daily_star.load_tables(spark, star, Warehouse(spark, f"{root}/warehouse"))
+def _daily_warehouse(spark: SparkSession) -> Warehouse:
+    return Warehouse(spark, f"{_feed_root(spark)}/warehouse")
 
 
-def daily_star_table_load(spark: SparkSession, source_dir: str, run_date: _dt.date | str | None = None) -> DataFrame:
+def _load_published(spark: SparkSession, target: Warehouse | None = None) -> DataFrame:
+    star = daily_star.read_published(spark, _feed_root(spark))
+    return daily_star.load_tables(spark, star, target or _daily_warehouse(spark))
+
+
+def daily_star_table_load(
+    spark: SparkSession, source_dir: str, run_date: _dt.date | str | None = None, target: Warehouse | None = None
+) -> DataFrame:
     """Load one run's published daily star into typed warehouse tables; rows loaded per table.
 
-    The run is extracted and published first, as the refresh's earlier steps do.
+    The run is extracted and published first, as the refresh's earlier steps
+    do.  ``target`` picks where the tables go (Parquet folders, catalog or JDBC).
     """
     daily_star_transform(spark, source_dir, run_date)
-    return _load_published(spark)
+    return _load_published(spark, target)
 
 
-def daily_star_refresh(spark: SparkSession, source_dir: str, run_date: _dt.date | str | None = None) -> DataFrame:
+def daily_star_refresh(
+    spark: SparkSession, source_dir: str, run_date: _dt.date | str | None = None, target: Warehouse | None = None
+) -> DataFrame:
     """Full refresh of one run date: snapshot, publish, load; returns the loaded fact rows.
 
     Every step replaces what it writes, so a rerun - also after a stop at
@@ -362,8 +377,8 @@ def daily_star_refresh(spark: SparkSession, source_dir: str, run_date: _dt.date
     day = _run_date(pages, run_date)
     feed_extract_snapshot(spark, source_dir, day)
     _transform_stored(spark, day)
-    _load_published(spark)
-    return Warehouse(spark, f"{_feed_root(spark)}/warehouse").read("outcomesfact")
+    _load_published(spark, target)
+    return (target or _daily_warehouse(spark)).read("outcomesfact")
 
 
 # --- profiles ------------------------------------------------------------------

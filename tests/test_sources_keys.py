@@ -160,3 +160,11 @@ def test_row_star_append_mode_adds_rows(spark, scratch):
     assert jobs.row_star_load(spark, golden).count() == 8
     assert jobs.row_star_load(spark, golden, mode="append").count() == 16
     assert jobs.row_star_load(spark, golden).count() == 8
+
+
+def test_star_load_into_a_jdbc_database(spark):
+    golden = write_export()
+    target = Warehouse(spark, "jdbc:derby:memory:outcome_star;create=true", "jdbc", {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+    facts = jobs.staged_star_load(spark, golden, target=target)
+    assert facts.count() == 13
+    assert target.read("timingdimension").count() == 8
