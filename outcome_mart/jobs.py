@@ -414,6 +414,11 @@ def adoption_returns(spark: SparkSession, source_dir: str) -> DataFrame:
     return profiles.adoption_returns(_lines_unkeyed(spark, source_dir), order_col="src_line")
 
 
+def adoption_returns_by_band(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Adoption returns within 30 days per animal type and age band at adoption."""
+    return profiles.adoption_returns_by_band(_lines_unkeyed(spark, source_dir), order_col="src_line")
+
+
 def breed_adoption_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Adoption share per animal type and main breed, ranked within the type."""
     return profiles.breed_adoption_rates(_lines_unkeyed(spark, source_dir))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from outcome_mart import schemas
-from outcome_mart.functions.dates import parse_mdy_timestamp
+from outcome_mart.functions.dates import age_band, parse_mdy_timestamp
 from outcome_mart.operators.aggregates import running_total, share_within
 from outcome_mart.operators.joins import lookup
 from outcome_mart.operators.keys import column_bounds, first_seen_key
@@ -62,7 +62,8 @@ def animal_outcome_history(staging: DataFrame, order_col: str = "temp_key") -> D
 def consecutive_pairs(staging: DataFrame, order_col: str = "temp_key") -> DataFrame:
     """Pairs of consecutive lines of each animal (time, then ``order_col`` order).
 
-    Columns: ``from_type, to_type, from_time, to_time, from_animal_type``.  An animal's lines
+    Columns: ``from_type, to_type, from_time, to_time``, and the earlier
+    line's ``from_animal_type`` and ``from_dob``.  An animal's lines
     are split by calendar day.  Pairs inside a day come from a window over
     that (animal, day) group; the pair that crosses from one active day to
     the next joins the last line of the earlier day to the first of the
@@ -71,7 +72,7 @@ def consecutive_pairs(staging: DataFrame, order_col: str = "temp_key") -> DataFr
     sitting in one task.  Lines without an animal id take no part.
     """
     rows = staging.where(F.col("animal_id").isNotNull()).select(
-        "animal_id", F.to_date("timestmp").alias("day"), "timestmp", F.col(order_col).alias("__ord"), "outcome_type", "animal_type"
+        "animal_id", F.to_date("timestmp").alias("day"), "timestmp", F.col(order_col).alias("__ord"), "outcome_type", "animal_type", "dob"
     )
     order = F.struct("timestmp", "__ord")
     in_day = Window.partitionBy("animal_id", "day").orderBy("timestmp", "__ord")
@@ -80,12 +81,15 @@ def consecutive_pairs(staging: DataFrame, order_col: str = "temp_key") -> DataFr
         .withColumn("from_type", F.lag("outcome_type").over(in_day))
         .withColumn("from_time", F.lag("timestmp").over(in_day))
         .withColumn("from_animal_type", F.lag("animal_type").over(in_day))
+        .withColumn("from_dob", F.lag("dob").over(in_day))
         .where(F.col("rn") > 1)
-        .select("from_type", F.col("outcome_type").alias("to_type"), "from_time", F.col("timestmp").alias("to_time"), "from_animal_type")
+        .select(
+            "from_type", F.col("outcome_type").alias("to_type"), "from_time", F.col("timestmp").alias("to_time"), "from_animal_type", "from_dob"
+        )
     )
     days = rows.groupBy("animal_id", "day").agg(
-        F.min_by(F.struct("outcome_type", "timestmp", "animal_type"), order).alias("first"),
-        F.max_by(F.struct("outcome_type", "timestmp", "animal_type"), order).alias("last"),
+        F.min_by(F.struct("outcome_type", "timestmp", "animal_type", "dob"), order).alias("first"),
+        F.max_by(F.struct("outcome_type", "timestmp", "animal_type", "dob"), order).alias("last"),
     )
     by_day = Window.partitionBy("animal_id").orderBy("day")
     across = (
@@ -98,6 +102,7 @@ def consecutive_pairs(staging: DataFrame, order_col: str = "temp_key") -> DataFr
             F.col("prev.timestmp").alias("from_time"),
             F.col("first.timestmp").alias("to_time"),
             F.col("prev.animal_type").alias("from_animal_type"),
+            F.col("prev.dob").alias("from_dob"),
         )
     )
     return within.unionByName(across)
@@ -120,6 +125,31 @@ def outcome_intervals(staging: DataFrame, order_col: str = "temp_key") -> DataFr
     )
 
 
+def adoption_returns_by_band(staging: DataFrame, within_days: int = 30, order_col: str = "temp_key") -> DataFrame:
+    """As ``adoption_returns``, split by the animal's age band on the day of the adoption."""
+    adoptions = (
+        staging.where((F.col("outcome_type") == F.lit("Adoption")) & F.col("animal_id").isNotNull())
+        .groupBy("animal_type", age_band("dob", F.to_date("timestmp")).alias("band"))
+        .agg(F.count(F.lit(1)).alias("n_adoptions"))
+    )
+    gap = F.expr("timestampdiff(SECOND, from_time, to_time)")
+    returned = (
+        consecutive_pairs(staging, order_col)
+        .where((F.col("from_type") == F.lit("Adoption")) & (gap <= F.lit(within_days * 86400)))
+        .groupBy(F.col("from_animal_type").alias("animal_type"), age_band("from_dob", F.to_date("from_time")).alias("band"))
+        .agg(F.count(F.lit(1)).alias("n_returned"))
+    )
+    joined = lookup(adoptions, returned, ["animal_type", "band"], null_safe=True, how="left")
+    n_returned = F.coalesce(F.col("n_returned"), F.lit(0))
+    return joined.select(
+        "animal_type",
+        "band",
+        F.col("n_adoptions").cast("long"),
+        n_returned.cast("long").alias("n_returned"),
+        (n_returned.cast("double") / F.col("n_adoptions").cast("double")).alias("return_rate"),
+    )
+
+
 def adoption_returns(staging: DataFrame, within_days: int = 30, order_col: str = "temp_key") -> DataFrame:
     """Per animal type: adoptions, and those followed by another outcome of the animal within ``within_days``.
 

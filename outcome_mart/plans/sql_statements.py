@@ -599,3 +599,15 @@ SELECT animal_type, count(*) AS n_adoptions,
        count(*) FILTER (WHERE from_end > 1 AND epoch(next_time) - epoch(timestmp) <= 30 * 86400) AS n_returned,
        count(*) FILTER (WHERE from_end > 1 AND epoch(next_time) - epoch(timestmp) <= 30 * 86400) / count(*) AS return_rate
 FROM seq WHERE outcome_type = 'Adoption' GROUP BY animal_type"""
+
+ADOPTION_RETURNS_BY_BAND_SQL = f"""WITH {STAGED_CTE},
+seq AS (
+  SELECT outcome_type, animal_type, timestmp, {_band('dob', 'CAST(timestmp AS DATE)')} AS band,
+         lead(timestmp) OVER (PARTITION BY animal_id ORDER BY timestmp, temp_key) AS next_time,
+         row_number() OVER (PARTITION BY animal_id ORDER BY timestmp DESC, temp_key DESC) AS from_end
+  FROM staged WHERE animal_id IS NOT NULL
+)
+SELECT animal_type, band, count(*) AS n_adoptions,
+       count(*) FILTER (WHERE from_end > 1 AND epoch(next_time) - epoch(timestmp) <= 30 * 86400) AS n_returned,
+       count(*) FILTER (WHERE from_end > 1 AND epoch(next_time) - epoch(timestmp) <= 30 * 86400) / count(*) AS return_rate
+FROM seq WHERE outcome_type = 'Adoption' GROUP BY animal_type, band"""

@@ -28,6 +28,7 @@ CASES = [
     ("outcome_intervals", jobs.outcome_intervals, sql.OUTCOME_INTERVALS_SQL),
     ("breed_adoption_rates", jobs.breed_adoption_rates, sql.BREED_ADOPTION_RATES_SQL),
     ("adoption_returns", jobs.adoption_returns, sql.ADOPTION_RETURNS_SQL),
+    ("adoption_returns_by_band", jobs.adoption_returns_by_band, sql.ADOPTION_RETURNS_BY_BAND_SQL),
 ]
 
 
