@@ -59,20 +59,34 @@ def animal_outcome_history(staging: DataFrame, order_col: str = "temp_key") -> D
     )
 
 
-def consecutive_pairs(staging: DataFrame, order_col: str = "temp_key") -> DataFrame:
+# Width in hours of the time slices an animal's lines are split into before
+# pairing consecutive lines.
+PAIR_CHUNK_HOURS = 1
+
+
+def consecutive_pairs(staging: DataFrame, order_col: str = "temp_key", chunk_hours: int = PAIR_CHUNK_HOURS) -> DataFrame:
     """Pairs of consecutive lines of each animal (time, then ``order_col`` order).
 
     Columns: ``from_type, to_type, from_time, to_time``, and the earlier
     line's ``from_animal_type`` and ``from_dob``.  An animal's lines
-    are split by calendar day.  Pairs inside a day come from a window over
-    that (animal, day) group; the pair that crosses from one active day to
-    the next joins the last line of the earlier day to the first of the
-    later, taken from a table with one row per (animal, day).  So an id that
-    holds a large share of all lines is spread over its days instead of
-    sitting in one task.  Lines without an animal id take no part.
+    are split into time slices of ``chunk_hours`` (counted on the zone-free
+    time, so the split does not depend on the session time zone).  Pairs
+    inside a slice come from a window over that (animal, slice) group; the
+    pair that crosses from one active slice to the next joins the last line
+    of the earlier slice to the first of the later, taken from a table with
+    one row per (animal, slice).  So an id that holds a large share of all
+    lines is spread over its slices instead of sitting in one task, and the
+    per-animal table has at most one row per active slice.  Lines without
+    an animal id take no part.
     """
     rows = staging.where(F.col("animal_id").isNotNull()).select(
-        "animal_id", F.to_date("timestmp").alias("day"), "timestmp", F.col(order_col).alias("__ord"), "outcome_type", "animal_type", "dob"
+        "animal_id",
+        F.floor(F.expr("timestampdiff(HOUR, TIMESTAMP_NTZ'1970-01-01 00:00:00', timestmp)") / F.lit(chunk_hours)).alias("day"),
+        "timestmp",
+        F.col(order_col).alias("__ord"),
+        "outcome_type",
+        "animal_type",
+        "dob",
     )
     order = F.struct("timestmp", "__ord")
     in_day = Window.partitionBy("animal_id", "day").orderBy("timestmp", "__ord")
