@@ -144,7 +144,8 @@ def staged_star_load(spark: SparkSession, source_dir: str, target: Warehouse | N
     by default Parquet folders below the warehouse folder.
     """
     wh = target or _warehouse(spark, "staged_star")
-    staged_star.load(_staging(spark, source_dir), wh)
+    staging_rows, bounds = _staging_counted(spark, source_dir)
+    staged_star.load(staging_rows, wh, bounds if bounds[2] else None)
     return wh.read("outcomesfact")
 
 

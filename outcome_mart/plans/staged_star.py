@@ -126,16 +126,18 @@ def fact_weights(staging: DataFrame) -> DataFrame:
 STAGED_TABLES = ["temp_table", "animaldimension", "timingdimension", "outcomedimension", "outcomesfact"]
 
 
-def load(staging: DataFrame, warehouse) -> dict[str, int]:
+def load(staging: DataFrame, warehouse, key_bounds: tuple[int, int, int] | None = None) -> dict[str, int]:
     """Write the staged star: staging rows, the three dimensions, then the fact.
 
     Every table is replaced.  The staging rows are written first and read
     back, so the dimensions and the fact are built from the stored table
     instead of re-running the cleaning plan for each of them.
+    ``key_bounds`` = (lowest, highest, rows) of ``temp_key``, counted from the
+    stored rows when not given.
     """
     counts = {"temp_table": warehouse.replace(staging, "temp_table")}
     stored = warehouse.read("temp_table")
-    bounds = column_bounds(stored, "temp_key")
+    bounds = key_bounds or column_bounds(stored, "temp_key")
     animal = dim_animal(stored)
     time = dim_time(stored, bounds)
     outcome = dim_outcome(stored, bounds)
