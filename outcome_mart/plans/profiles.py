@@ -81,7 +81,7 @@ def consecutive_pairs(staging: DataFrame, order_col: str = "temp_key", chunk_hou
     """
     rows = staging.where(F.col("animal_id").isNotNull()).select(
         "animal_id",
-        F.floor(F.expr("timestampdiff(HOUR, TIMESTAMP_NTZ'1970-01-01 00:00:00', timestmp)") / F.lit(chunk_hours)).alias("day"),
+        F.floor(F.expr("timestampdiff(HOUR, TIMESTAMP_NTZ'1900-01-01 00:00:00', timestmp)") / F.lit(chunk_hours)).alias("day"),
         "timestmp",
         F.col(order_col).alias("__ord"),
         "outcome_type",
