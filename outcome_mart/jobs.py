@@ -20,7 +20,7 @@ from outcome_mart import schemas
 from outcome_mart.functions.dates import local_date
 from outcome_mart.operators.keys import column_bounds
 from outcome_mart.plans import cleaning, daily_star, profiles, propensity, reconcile, row_star, staged_star, staging, star_reports
-from outcome_mart.session import checkpoint_dir, materialize, warehouse_dir
+from outcome_mart.session import checkpoint_root, materialize, warehouse_dir
 from outcome_mart.sources import feed
 from outcome_mart.sources.export import export_cells, read_table
 from outcome_mart.sources.files import write_csv
@@ -549,7 +549,7 @@ def _stream_dirs(spark: SparkSession, name: str, source: str) -> tuple[str, str]
     sources in one checkpoint.
     """
     tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
-    return f"{warehouse_dir(spark)}/streams/{name}/{tag}", f"{checkpoint_dir(spark).rstrip('/')}/streams/{name}/{tag}"
+    return f"{warehouse_dir(spark)}/streams/{name}/{tag}", f"{checkpoint_root(spark)}/streams/{name}/{tag}"
 
 
 def _table_path(source_dir: str, name: str) -> str:

@@ -7,7 +7,7 @@ time zone (instants in the feed's request log are turned into local dates).
 
 from __future__ import annotations
 
-import os
+import re
 
 from pyspark.sql import SparkSession
 
@@ -42,46 +42,30 @@ def build_session(
     return spark
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints.
-
-    Jobs that cut lineage (reliable ``checkpoint()``) or keep streaming
-    progress write below it.  ``spark.checkpoint.dir`` names it; when the
-    session leaves it unset, a folder inside the warehouse location
-    (``warehouse_dir``) is used, which a deployment also places on shared
-    storage.  Never a machine-local temporary folder.
-    """
-    path = spark.sparkContext.getCheckpointDir()
-    if path:
-        return path
-    conf = spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse_dir(spark)}/_checkpoints"
-    spark.sparkContext.setCheckpointDir(conf)
-    return spark.sparkContext.getCheckpointDir() or conf
+def _below_warehouse(spark: SparkSession, setting: str) -> str:
+    """A folder in Spark's own warehouse, unless that is the default on a machine's own disk."""
+    base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    on_one_machine = re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master)
+    if base.endswith("/spark-warehouse") and not on_one_machine:
+        raise ValueError(f"set {setting} or spark.sql.warehouse.dir to a folder that the driver and all executors share")
+    return base + "/outcome_mart"
 
 
-def warehouse_dir(spark: SparkSession) -> str:
-    """Root folder for the warehouse files this package writes.
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder for intermediate tables and streaming progress.
 
-    ``outcome_mart.warehouse.dir`` wins when set; otherwise the tables go
-    below Spark's own ``spark.sql.warehouse.dir``.
+    It is the path in ``spark.checkpoint.dir`` itself, the same in every
+    session, so a restarted stream finds its progress.  Without the setting
+    it is a folder in the warehouse.
     """
-    explicit = spark.conf.get(WAREHOUSE_CONF, None)
-    if explicit:
-        return explicit.rstrip("/")
-    base = spark.conf.get("spark.sql.warehouse.dir")
-    return base.rstrip("/") + "/outcome_mart"
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    return named.rstrip("/") if named else f"{_below_warehouse(spark, 'spark.checkpoint.dir')}/_checkpoints"
 
 
-def ensure_local_dirs(spark: SparkSession, root: str) -> None:
-    """Set checkpoint and warehouse folders below ``root`` where unset.
-
-    For single-machine runs and tests only; a cluster deployment sets both
-    to shared storage itself.
-    """
-    if not spark.conf.get("spark.checkpoint.dir", None) and not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(os.path.join(root, "checkpoints"))
-    if not spark.conf.get(WAREHOUSE_CONF, None):
-        spark.conf.set(WAREHOUSE_CONF, os.path.join(root, "warehouse"))
+def warehouse_dir(spark: SparkSession) -> str:
+    """Root folder for the tables this package writes: ``outcome_mart.warehouse.dir``."""
+    named = spark.conf.get(WAREHOUSE_CONF, None)
+    return named.rstrip("/") if named else _below_warehouse(spark, WAREHOUSE_CONF)
 
 
 def materialize(df):
@@ -93,5 +77,7 @@ def materialize(df):
     upstream.  The checkpoint is reliable (shared storage), never
     executor-local.
     """
-    checkpoint_dir(df.sparkSession)
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(checkpoint_root(df.sparkSession))
     return df.checkpoint(eager=True)
