@@ -6,16 +6,20 @@ document, page or query vector.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outcome_mart.llm import line_runs, packing, phrase_index, quality, simhash
+from outcome_mart.llm import backoff, line_runs, neighbours, packing, personal_data, phrase_index, quality, simhash, urls
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def _of_kind(kind: str):
+    return lambda span: span.kind == kind
+
+
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that repeat ten or more consecutive words of a benchmark item."""
     index = phrase_index.build_index(_table(spark, folder, "documents"))
@@ -52,3 +56,38 @@ def text_quality(spark: SparkSession, folder: str) -> DataFrame:
 def length_buckets(spark: SparkSession, folder: str) -> DataFrame:
     """Every document, in pieces of at most 2,048 words, placed in a batch of similar lengths."""
     return packing.pack(packing.word_counts(_table(spark, folder, "documents")))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every vector whose id is divisible by 100."""
+    vectors = neighbours.usable(_table(spark, folder, "embeddings"))
+    return neighbours.search(neighbours.build_index(vectors), vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page's address."""
+    model = urls.train(spark.createDataFrame(urls.LABELLED_URLS, "url string, label int"))
+    allow, block = ["com/", "www.example.com/en/"], ["example.com/en/", "net/es/", "net/fr/"]
+    return urls.judge(_table(spark, folder, "pages"), model, allow, block)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's score under a bigram model of all documents."""
+    return backoff.score(_table(spark, folder, "documents"), order=2)
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds personal data, or words that disclose it."""
+    found = personal_data.find_personal_data(_table(spark, folder, "documents"))
+    kinds = personal_data.KINDS
+    base = F.filter("spans", lambda s: s.kind.isin(kinds))
+
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.stop)), ",")
+
+    return found.select(
+        "doc_id",
+        *[F.size(F.filter("spans", _of_kind(kind))).cast("long").alias(f"n_{kind}") for kind in kinds],
+        F.sha2(written(base), 256).alias("base_sha256"),
+        written(F.col("spans")).alias("spans"),
+    )

@@ -171,4 +171,5 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     labels = least.join(of_linked, "fingerprint", "left").select(
         "fingerprint", F.coalesce("component_id", "least").alias("component_id")
     )
-    return marked.join(labels, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    # Stored, so that the join can split a fingerprint that very many documents share.
+    return marked.join(stored(labels, "groups"), "fingerprint").select("doc_id", "fingerprint", "component_id")
