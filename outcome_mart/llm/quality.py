@@ -71,7 +71,7 @@ def _smoothed(counts: DataFrame, words: list[str]) -> tuple[DataFrame, DataFrame
     discounts = [min(max(k - (k + 1) * y * b / a, 0.1), k - 0.1) for k, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
     off = F.when(F.col("n") == 1, discounts[0]).when(F.col("n") == 2, discounts[1]).otherwise(discounts[2])
     context = words[:-1]
-    totals = counts.groupBy(*context).agg(F.sum("n").alias("total"), F.sum(off).alias("saved"))
+    totals = counts.groupBy(*context).agg(F.sum("n").alias("total"), F.sum(off).alias("saved")).where("total > 0")
     shares = counts.join(totals, context) if context else counts.crossJoin(totals)  # totals of no context: one row
     return (
         shares.select(*words, ((F.col("n") - off) / F.col("total")).alias("value")),
