@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 # Month-first, 12-hour outcome time of the export, e.g. ``01/05/2023 12:30:00 AM``.
 # Single-letter fields accept both padded and unpadded input.
-MDY_TIMESTAMP = "M/d/yyyy h:mm:ss a"
+MDY_TIMESTAMP = "M/d/yyyy h:m:s a"
 # Month-first birth date of the export, e.g. ``12/31/2013``.
 MDY_DATE = "M/d/yyyy"
+ISO_DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,9})?)?)?$"
 
 
 def _col(c: str | Column) -> Column:
@@ -44,9 +45,9 @@ def parse_mdy_date(c: str | Column) -> Column:
 
 
 def parse_iso_timestamp(c: str | Column) -> Column:
-    """ISO 8601 date-time without zone (``yyyy-MM-ddTHH:mm:ss.SSS``) to a timestamp; bad text fails."""
+    """ISO 8601 date, with or without a time, to a timestamp; a zone, a year alone or other text fails."""
     raw = _col(c)
-    return checked(raw.cast("timestamp_ntz"), raw, "ISO date-time")
+    return checked(F.when(raw.rlike(ISO_DATE_TIME), raw.cast("timestamp_ntz")), raw, "ISO date-time")
 
 
 # Layouts tried, in order, for date-times given without a stated format.

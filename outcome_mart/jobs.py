@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -230,8 +231,9 @@ def _run_date(pages: DataFrame, run_date: _dt.date | str | None) -> _dt.date:
     return _dt.date.fromisoformat(run_date) if isinstance(run_date, str) else run_date
 
 
-def _feed_root(spark: SparkSession) -> str:
-    return f"{warehouse_dir(spark)}/daily_star"
+def _new_run(spark: SparkSession) -> str:
+    """A folder for one daily run, so that overlapping and later runs leave its files alone."""
+    return f"{warehouse_dir(spark)}/daily_star/{_dt.datetime.now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
 
 def _clean_run(spark: SparkSession, source_dir: str, run_date) -> tuple[DataFrame, int]:
@@ -260,8 +262,10 @@ def run_date_check(spark: SparkSession, source_dir: str, zone: str = "US/Mountai
     return local.withColumn("matches", F.coalesce(F.col("local_date") == F.col("run_date"), F.lit(False)))
 
 
-def feed_extract_snapshot(spark: SparkSession, source_dir: str, run_date: _dt.date | str | None = None) -> DataFrame:
-    """Extract one run of the feed and store it as that date's snapshot; returns the extracted rows.
+def feed_extract_snapshot(
+    spark: SparkSession, source_dir: str, run_date: _dt.date | str | None = None, root: str | None = None
+) -> DataFrame:
+    """Extract one run of the feed and store it as that date's snapshot below ``root``; returns the extracted rows.
 
     The rows are the projected records as extracted; reading the stored
     snapshot back (``snapshot_read``) applies the null-token rule of the
@@ -270,7 +274,7 @@ def feed_extract_snapshot(spark: SparkSession, source_dir: str, run_date: _dt.da
     pages, records = _feed(spark, source_dir)
     day = _run_date(pages, run_date)
     rows = materialize(feed.extract(pages, records, day))
-    daily_star.write_snapshot(rows, _feed_root(spark))
+    daily_star.write_snapshot(rows, root or _new_run(spark))
     return rows
 
 
@@ -282,8 +286,9 @@ def snapshot_read(spark: SparkSession, source_dir: str, run_date: _dt.date | str
     """
     pages, records = _feed(spark, source_dir)
     day = _run_date(pages, run_date)
-    daily_star.write_snapshot(feed.extract(pages, records, day), _feed_root(spark))
-    return daily_star.read_snapshot(spark, _feed_root(spark), day)
+    root = _new_run(spark)
+    daily_star.write_snapshot(feed.extract(pages, records, day), root)
+    return daily_star.read_snapshot(spark, root, day)
 
 
 def feed_clean(spark: SparkSession, source_dir: str, run_date: _dt.date | str | None = None) -> DataFrame:
@@ -328,30 +333,28 @@ def star_integrity_check(spark: SparkSession, source_dir: str, run_date: _dt.dat
     return daily_star.integrity(_daily(spark, source_dir, run_date))
 
 
-def daily_star_transform(spark: SparkSession, source_dir: str, run_date: _dt.date | str | None = None) -> DataFrame:
-    """Build one run's daily star from its stored snapshot and publish it; returns the fact.
+def daily_star_transform(
+    spark: SparkSession, source_dir: str, run_date: _dt.date | str | None = None, root: str | None = None
+) -> DataFrame:
+    """Build one run's daily star from its stored snapshot and publish it below ``root``; returns the fact.
 
     The snapshot is extracted first, as the refresh's earlier step does.
     """
     pages = read_table(spark, source_dir, "feed_pages")
     day = _run_date(pages, run_date)
-    feed_extract_snapshot(spark, source_dir, day)
-    return _transform_stored(spark, day)
+    root = root or _new_run(spark)
+    feed_extract_snapshot(spark, source_dir, day, root)
+    return transform_snapshot(spark, day, root)
 
 
-def _transform_stored(spark: SparkSession, day: _dt.date) -> DataFrame:
-    root = _feed_root(spark)
+def transform_snapshot(spark: SparkSession, day: _dt.date, root: str) -> DataFrame:
+    """Publish the daily star of a snapshot stored below ``root``; fails when the date has none."""
     clean = materialize(cleaning.feed_clean(daily_star.read_snapshot(spark, root, day)))
     return daily_star.build_and_publish(spark, clean, root).fact
 
 
-def _daily_warehouse(spark: SparkSession) -> Warehouse:
-    return Warehouse(spark, f"{_feed_root(spark)}/warehouse")
-
-
-def _load_published(spark: SparkSession, target: Warehouse | None = None) -> DataFrame:
-    star = daily_star.read_published(spark, _feed_root(spark))
-    return daily_star.load_tables(spark, star, target or _daily_warehouse(spark))
+def _daily_warehouse(spark: SparkSession, root: str) -> Warehouse:
+    return Warehouse(spark, f"{root}/warehouse")
 
 
 def daily_star_table_load(
@@ -362,8 +365,9 @@ def daily_star_table_load(
     The run is extracted and published first, as the refresh's earlier steps
     do.  ``target`` picks where the tables go (Parquet folders, catalog or JDBC).
     """
-    daily_star_transform(spark, source_dir, run_date)
-    return _load_published(spark, target)
+    root = _new_run(spark)
+    daily_star_transform(spark, source_dir, run_date, root)
+    return daily_star.load_tables(spark, daily_star.read_published(spark, root), target or _daily_warehouse(spark, root))
 
 
 def daily_star_refresh(
@@ -371,15 +375,14 @@ def daily_star_refresh(
 ) -> DataFrame:
     """Full refresh of one run date: snapshot, publish, load; returns the loaded fact rows.
 
-    Every step replaces what it writes, so a rerun - also after a stop at
-    any step - leaves the same snapshot, files and tables.
+    Every run writes a folder of its own, so a rerun - also after a stop at
+    any step - makes the same snapshot, files and tables anew.
     """
-    pages = read_table(spark, source_dir, "feed_pages")
-    day = _run_date(pages, run_date)
-    feed_extract_snapshot(spark, source_dir, day)
-    _transform_stored(spark, day)
-    _load_published(spark, target)
-    return (target or _daily_warehouse(spark)).read("outcomesfact")
+    root = _new_run(spark)
+    tables = target or _daily_warehouse(spark, root)
+    daily_star_transform(spark, source_dir, run_date, root)
+    daily_star.load_tables(spark, daily_star.read_published(spark, root), tables)
+    return tables.read("outcomesfact")
 
 
 # --- profiles ------------------------------------------------------------------

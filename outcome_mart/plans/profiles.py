@@ -59,6 +59,9 @@ def animal_outcome_history(staging: DataFrame, order_col: str = "temp_key") -> D
     )
 
 
+# The id that stands for all unidentified animals.
+UNIDENTIFIED = "A00000000"
+
 # Width in hours of the time slices an animal's lines are split into before
 # pairing consecutive lines.
 PAIR_CHUNK_HOURS = 1
@@ -122,6 +125,12 @@ def consecutive_pairs(staging: DataFrame, order_col: str = "temp_key", chunk_hou
     return within.unionByName(across)
 
 
+def _events(staging: DataFrame, order_col: str) -> DataFrame:
+    """Distinct outcome events of identified animals: a repeated line is one event, and the placeholder id no animal."""
+    known = staging.where(F.col("animal_id") != F.lit(UNIDENTIFIED))
+    return known.groupBy("animal_id", "timestmp", "outcome_type", "animal_type", "dob").agg(F.min(order_col).alias(order_col))
+
+
 def outcome_transitions(staging: DataFrame, order_col: str = "temp_key") -> DataFrame:
     """How often one outcome type follows another for the same animal; null is a type of its own."""
     pairs = consecutive_pairs(staging, order_col)
@@ -131,7 +140,7 @@ def outcome_transitions(staging: DataFrame, order_col: str = "temp_key") -> Data
 def outcome_intervals(staging: DataFrame, order_col: str = "temp_key") -> DataFrame:
     """Days between consecutive outcomes of one animal, per (from type, to type): count, mean, longest."""
     gap = F.expr("timestampdiff(SECOND, from_time, to_time)") / F.lit(86400.0)
-    pairs = consecutive_pairs(staging, order_col).withColumn("gap_days", gap)
+    pairs = consecutive_pairs(_events(staging, order_col), order_col).withColumn("gap_days", gap)
     return pairs.groupBy("from_type", "to_type").agg(
         F.count(F.lit(1)).alias("n_pairs"),
         F.avg("gap_days").alias("avg_gap_days"),
@@ -141,15 +150,16 @@ def outcome_intervals(staging: DataFrame, order_col: str = "temp_key") -> DataFr
 
 def adoption_returns_by_band(staging: DataFrame, within_days: int = 30, order_col: str = "temp_key") -> DataFrame:
     """As ``adoption_returns``, split by the animal's age band on the day of the adoption."""
+    events = _events(staging, order_col)
     adoptions = (
-        staging.where((F.col("outcome_type") == F.lit("Adoption")) & F.col("animal_id").isNotNull())
+        events.where(F.col("outcome_type") == F.lit("Adoption"))
         .groupBy("animal_type", age_band("dob", F.to_date("timestmp")).alias("band"))
         .agg(F.count(F.lit(1)).alias("n_adoptions"))
     )
     gap = F.expr("timestampdiff(SECOND, from_time, to_time)")
     returned = (
-        consecutive_pairs(staging, order_col)
-        .where((F.col("from_type") == F.lit("Adoption")) & (gap <= F.lit(within_days * 86400)))
+        consecutive_pairs(events, order_col)
+        .where((F.col("from_type") == F.lit("Adoption")) & gap.between(1, within_days * 86400))
         .groupBy(F.col("from_animal_type").alias("animal_type"), age_band("from_dob", F.to_date("from_time")).alias("band"))
         .agg(F.count(F.lit(1)).alias("n_returned"))
     )
@@ -171,15 +181,16 @@ def adoption_returns(staging: DataFrame, within_days: int = 30, order_col: str =
     shelter; ``return_rate`` is the share of adoptions that did so in time.
     The animal type is that of the adoption line.
     """
+    events = _events(staging, order_col)
     adoptions = (
-        staging.where((F.col("outcome_type") == F.lit("Adoption")) & F.col("animal_id").isNotNull())
+        events.where(F.col("outcome_type") == F.lit("Adoption"))
         .groupBy("animal_type")
         .agg(F.count(F.lit(1)).alias("n_adoptions"))
     )
     gap = F.expr("timestampdiff(SECOND, from_time, to_time)")
     returned = (
-        consecutive_pairs(staging, order_col)
-        .where((F.col("from_type") == F.lit("Adoption")) & (gap <= F.lit(within_days * 86400)))
+        consecutive_pairs(events, order_col)
+        .where((F.col("from_type") == F.lit("Adoption")) & gap.between(1, within_days * 86400))
         .groupBy(F.col("from_animal_type").alias("animal_type"))
         .agg(F.count(F.lit(1)).alias("n_returned"))
     )
@@ -192,13 +203,13 @@ def adoption_returns(staging: DataFrame, within_days: int = 30, order_col: str =
     )
 
 
-def breed_adoption_rates(staging: DataFrame, min_lines: int = 20) -> DataFrame:
+def breed_adoption_rates(staging: DataFrame) -> DataFrame:
     """Adoption share per animal type and main breed (text before the first ``/``).
 
-    Only lines with an outcome type count; groups with fewer than
-    ``min_lines`` lines are left out as too small to rate.  ``rank_in_type``
-    orders breeds of one animal type by rate, then lines, then name; the
-    window runs over one row per breed.
+    Only lines with an outcome type count.  ``rank_in_type`` orders the
+    breeds of one animal type by ``(adoptions + 1) / (lines + 2)``, which
+    draws the rates of few lines towards one half, then by lines and name;
+    the window runs over one row per breed.
     """
     rows = staging.where(F.col("outcome_type").isNotNull()).select(
         "animal_type", F.split(F.col("breed"), "/").getItem(0).alias("main_breed"), "outcome_type"
@@ -206,10 +217,10 @@ def breed_adoption_rates(staging: DataFrame, min_lines: int = 20) -> DataFrame:
     counts = rows.groupBy("animal_type", "main_breed").agg(
         F.count(F.lit(1)).alias("n_lines"), F.count_if(F.col("outcome_type") == F.lit("Adoption")).alias("n_adoptions")
     )
-    rated = counts.where(F.col("n_lines") >= min_lines).withColumn(
+    rated = counts.withColumn(
         "adoption_rate", F.col("n_adoptions").cast("double") / F.col("n_lines").cast("double")
     )
-    w = Window.partitionBy("animal_type").orderBy(F.col("adoption_rate").desc(), F.col("n_lines").desc(), F.col("main_breed").asc_nulls_last())
+    w = Window.partitionBy("animal_type").orderBy(((F.col("n_adoptions") + 1) / (F.col("n_lines") + 2)).desc(), F.col("n_lines").desc(), F.col("main_breed").asc_nulls_last())
     return rated.withColumn("rank_in_type", F.row_number().over(w).cast("long")).select(
         "animal_type", "main_breed", F.col("n_lines").cast("long"), F.col("n_adoptions").cast("long"), "adoption_rate", "rank_in_type"
     )

@@ -571,7 +571,8 @@ seq AS (
          lag(outcome_type) OVER (PARTITION BY animal_id ORDER BY timestmp, temp_key) AS from_type,
          lag(timestmp) OVER (PARTITION BY animal_id ORDER BY timestmp, temp_key) AS from_time,
          row_number() OVER (PARTITION BY animal_id ORDER BY timestmp, temp_key) AS rn
-  FROM staged WHERE animal_id IS NOT NULL
+  FROM (SELECT animal_id, timestmp, outcome_type, animal_type, dob, min(temp_key) AS temp_key
+        FROM staged WHERE animal_id <> 'A00000000' GROUP BY ALL)
 )
 SELECT from_type, to_type, count(*) AS n_pairs,
        avg((epoch(to_time) - epoch(from_time)) / 86400.0) AS avg_gap_days,
@@ -582,10 +583,10 @@ BREED_ADOPTION_RATES_SQL = f"""WITH {STAGED_CTE},
 c AS (
   SELECT animal_type, string_split(breed, '/')[1] AS main_breed, count(*) AS n_lines,
          count(*) FILTER (WHERE outcome_type = 'Adoption') AS n_adoptions
-  FROM staged WHERE outcome_type IS NOT NULL GROUP BY ALL HAVING count(*) >= 20
+  FROM staged WHERE outcome_type IS NOT NULL GROUP BY ALL
 )
 SELECT animal_type, main_breed, n_lines, n_adoptions, n_adoptions / n_lines AS adoption_rate,
-       row_number() OVER (PARTITION BY animal_type ORDER BY n_adoptions / n_lines DESC, n_lines DESC, main_breed) AS rank_in_type
+       row_number() OVER (PARTITION BY animal_type ORDER BY (n_adoptions + 1) / (n_lines + 2) DESC, n_lines DESC, main_breed) AS rank_in_type
 FROM c"""
 
 ADOPTION_RETURNS_SQL = f"""WITH {STAGED_CTE},
@@ -593,11 +594,12 @@ seq AS (
   SELECT outcome_type, animal_type, timestmp,
          lead(timestmp) OVER (PARTITION BY animal_id ORDER BY timestmp, temp_key) AS next_time,
          row_number() OVER (PARTITION BY animal_id ORDER BY timestmp DESC, temp_key DESC) AS from_end
-  FROM staged WHERE animal_id IS NOT NULL
+  FROM (SELECT animal_id, timestmp, outcome_type, animal_type, dob, min(temp_key) AS temp_key
+        FROM staged WHERE animal_id <> 'A00000000' GROUP BY ALL)
 )
 SELECT animal_type, count(*) AS n_adoptions,
-       count(*) FILTER (WHERE from_end > 1 AND epoch(next_time) - epoch(timestmp) <= 30 * 86400) AS n_returned,
-       count(*) FILTER (WHERE from_end > 1 AND epoch(next_time) - epoch(timestmp) <= 30 * 86400) / count(*) AS return_rate
+       count(*) FILTER (WHERE from_end > 1 AND epoch(next_time) - epoch(timestmp) BETWEEN 1 AND 30 * 86400) AS n_returned,
+       count(*) FILTER (WHERE from_end > 1 AND epoch(next_time) - epoch(timestmp) BETWEEN 1 AND 30 * 86400) / count(*) AS return_rate
 FROM seq WHERE outcome_type = 'Adoption' GROUP BY animal_type"""
 
 ADOPTION_RETURNS_BY_BAND_SQL = f"""WITH {STAGED_CTE},
@@ -605,9 +607,10 @@ seq AS (
   SELECT outcome_type, animal_type, timestmp, {_band('dob', 'CAST(timestmp AS DATE)')} AS band,
          lead(timestmp) OVER (PARTITION BY animal_id ORDER BY timestmp, temp_key) AS next_time,
          row_number() OVER (PARTITION BY animal_id ORDER BY timestmp DESC, temp_key DESC) AS from_end
-  FROM staged WHERE animal_id IS NOT NULL
+  FROM (SELECT animal_id, timestmp, outcome_type, animal_type, dob, min(temp_key) AS temp_key
+        FROM staged WHERE animal_id <> 'A00000000' GROUP BY ALL)
 )
 SELECT animal_type, band, count(*) AS n_adoptions,
-       count(*) FILTER (WHERE from_end > 1 AND epoch(next_time) - epoch(timestmp) <= 30 * 86400) AS n_returned,
-       count(*) FILTER (WHERE from_end > 1 AND epoch(next_time) - epoch(timestmp) <= 30 * 86400) / count(*) AS return_rate
+       count(*) FILTER (WHERE from_end > 1 AND epoch(next_time) - epoch(timestmp) BETWEEN 1 AND 30 * 86400) AS n_returned,
+       count(*) FILTER (WHERE from_end > 1 AND epoch(next_time) - epoch(timestmp) BETWEEN 1 AND 30 * 86400) / count(*) AS return_rate
 FROM seq WHERE outcome_type = 'Adoption' GROUP BY animal_type, band"""

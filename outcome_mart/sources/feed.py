@@ -23,6 +23,11 @@ OK = 200
 BROADCAST_PAGES = 100_000
 
 
+# From the last number on: whole strings and other text up to a colon with a number after it.
+# Quoting the number keeps its text, such as 1.10 or 1e5.
+BEFORE_NUMBER = r'\G((?:[^":]|"(?:[^"\\]|\\.)*+"|:(?!\s*-?[0-9]))*+:\s*)(-?[0-9][0-9.eE+-]*)'
+
+
 def project_records(records: DataFrame) -> DataFrame:
     """Parse each ``body`` as a JSON object and take the eleven fields by exact name.
 
@@ -31,9 +36,10 @@ def project_records(records: DataFrame) -> DataFrame:
     body that is not a JSON object fails the job.
     """
     body = F.col("body")
-    is_object = F.startswith(F.ltrim(body), F.lit("{"))
-    checked = F.when(is_object, body).otherwise(F.raise_error(F.concat(F.lit("feed record is not a JSON object: "), F.substring(body, 1, 200))))
-    parsed = F.from_json(checked, schemas.FEED_RECORD_STRUCT, {"mode": "FAILFAST"})
+    bare = F.trim(body, F.lit(" \t\r\n"))
+    is_object = F.startswith(bare, F.lit("{")) & F.endswith(bare, F.lit("}"))
+    checked = F.when(is_object, F.regexp_replace(bare, BEFORE_NUMBER, '$1"$2"')).otherwise(F.raise_error(F.concat(F.lit("feed record is not a JSON object: "), F.substring(body, 1, 200))))
+    parsed = F.from_json(checked, schemas.FEED_RECORD_STRUCT, {"mode": "FAILFAST", "allowSingleQuotes": "false"})
     keep = [c for c in records.columns if c != "body"]
     return records.select(*keep, parsed.alias("r")).select(*keep, *[F.col(f"r.{c}").alias(c) for c in schemas.FEED_FIELDS])
 

@@ -101,35 +101,33 @@ class CsvUrlSource(DataSource):
 
 
 class PagedJsonReader(DataSourceReader):
-    """One partition per page offset below the bound, plus one probe past it.
+    """One partition per page, up to the end of the feed.
 
     ``url_template`` takes ``{limit}``, ``{offset}`` and ``{order}``.  The
-    probe fails the job when the feed still has records at the bound, so a
-    too-small bound never truncates an extract silently.
+    end is found by asking for one record at offsets that double each time,
+    so a feed of any length takes few requests before its pages are read.
     """
 
     def __init__(self, options):
         self.template = options["url_template"]
         self.limit = int(options.get("limit", "50000"))
-        self.bound = int(options.get("max_offset", "200000"))
         self.order = options.get("order", "animal_id")
 
     def partitions(self):
-        offsets = list(range(0, self.bound, self.limit))
-        return [_Part(i, o) for i, o in enumerate(offsets)] + [_Part(len(offsets), -1)]
+        end = self.limit
+        while self._records(1, end):
+            end *= 2
+        return [_Part(i, offset) for i, offset in enumerate(range(0, end, self.limit))]
 
-    def read(self, partition):
-        offset = partition.value
-        if offset < 0:
-            url = self.template.format(limit=1, offset=self.bound, order=self.order)
-            if json.loads(fetch(url).decode("utf-8") or "[]"):
-                raise ValueError(f"the feed has records past offset {self.bound}; raise max_offset")
-            return
-        url = self.template.format(limit=self.limit, offset=offset, order=self.order)
-        page = json.loads(fetch(url).decode("utf-8") or "[]")
+    def _records(self, limit: int, offset: int) -> list:
+        page = json.loads(fetch(self.template.format(limit=limit, offset=offset, order=self.order)).decode("utf-8") or "[]")
         if not isinstance(page, list):
             raise ValueError(f"page at offset {offset} is not a JSON array")
-        for pos, record in enumerate(page):
+        return page
+
+    def read(self, partition):
+        offset = partition.value
+        for pos, record in enumerate(self._records(self.limit, offset)):
             yield (offset, pos, json.dumps(record, ensure_ascii=False))
 
 
@@ -177,14 +175,13 @@ def read_csv_urls(spark: SparkSession, urls: list[str]) -> DataFrame:
     return null_tokens_to_null(cells, schemas.EXPORT_TEXT_COLUMNS)
 
 
-def read_paged_feed(spark: SparkSession, url_template: str, limit: int = 50000, max_offset: int = 200000, order: str = "animal_id") -> DataFrame:
+def read_paged_feed(spark: SparkSession, url_template: str, limit: int = 50000, order: str = "animal_id") -> DataFrame:
     """Records of the paged feed, fetched page by page on the executors."""
     register_sources(spark)
     return (
         spark.read.format("outcome_paged_json")
         .option("url_template", url_template)
         .option("limit", str(limit))
-        .option("max_offset", str(max_offset))
         .option("order", order)
         .load()
     )

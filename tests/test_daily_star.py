@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import assert_same_rows, data_dir, duck
+from comparing import assert_same_rows, data_dir, duck
 from outcome_mart import jobs
 from outcome_mart.plans import sql_statements as sql
 from outcome_mart.sources import feed

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pandas as pd
 import pytest
 
-from conftest import data_dir, duck
+from comparing import data_dir, duck
 from outcome_mart import jobs
 from outcome_mart.plans import sql_statements as sql
 

@@ -6,7 +6,7 @@ import math
 
 import pytest
 
-from conftest import assert_same_rows, data_dir, duck, rows_of_duck
+from comparing import assert_same_rows, data_dir, duck, rows_of_duck
 from outcome_mart import jobs
 from outcome_mart.plans import sql_statements as sql
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from comparing import data_dir
 from outcome_mart import jobs
 
 
@@ -39,6 +39,10 @@ def test_transitions_total_lines_minus_animals(spark, source):
     staged = jobs.staged_clean(spark, source).where(F.col("animal_id").isNotNull())
     expected = staged.count() - staged.select("animal_id").distinct().count()
     assert jobs.outcome_transitions(spark, source).agg(F.sum("n_transitions")).first()[0] == expected
+
+    # Intervals are between distinct events of identified animals.
+    known = staged.where("animal_id <> 'A00000000'").select("animal_id", "timestmp", "outcome_type", "animal_type", "dob").distinct()
+    expected = known.count() - known.select("animal_id").distinct().count()
     assert jobs.outcome_intervals(spark, source).agg(F.sum("n_pairs")).first()[0] == expected
 
 

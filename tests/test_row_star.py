@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, data_dir, duck
+from comparing import assert_same_rows, data_dir, duck
 from outcome_mart import jobs
 from outcome_mart.plans import sql_statements as sql
 

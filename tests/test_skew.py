@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import assert_same_rows, data_dir, duck
+from comparing import assert_same_rows, data_dir, duck
 from outcome_mart import jobs
 from outcome_mart.plans import sql_statements as sql
 

@@ -11,7 +11,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from comparing import data_dir
 from golden import ROWS, write_export
 from outcome_mart import jobs, schemas
 from outcome_mart.operators import checks
@@ -74,17 +74,17 @@ def test_csv_urls_and_paged_feed_sources(spark):
     got = read_csv_urls(spark, urls).orderBy("src_line").collect()
     assert [r.animal_id for r in got] == [r[0] for r in ROWS] and [r.src_line for r in got] == list(range(12))
     # Made-up feed pages of two records each, served from files.
-    pages = {0: [{"animal_id": "A1"}, {"animal_id": "A2"}], 2: [{"animal_id": "A3", "x": 1}], 4: []}
+    pages = {0: [{"animal_id": "A1"}, {"animal_id": "A2"}], 2: [{"animal_id": "A3", "x": 1}], 4: [], 6: [], 8: []}
     for offset, records in pages.items():
         with open(os.path.join(folder, f"page-{offset}.json"), "w") as fh:
             json.dump(records, fh)
     template = "file://" + folder + "/page-{offset}.json"
-    feed = read_paged_feed(spark, template, limit=2, max_offset=4).orderBy("page_offset", "page_pos").collect()
+    feed = read_paged_feed(spark, template, limit=2).orderBy("page_offset", "page_pos").collect()
     assert [(r.page_offset, r.page_pos, json.loads(r.body)["animal_id"]) for r in feed] == [(0, 0, "A1"), (0, 1, "A2"), (2, 0, "A3")]
     with open(os.path.join(folder, "page-4.json"), "w") as fh:
         json.dump([{"animal_id": "A4"}], fh)
-    with pytest.raises(Exception, match="past offset"):
-        read_paged_feed(spark, template, limit=2, max_offset=4).collect()
+    # The end moves with the feed.
+    assert read_paged_feed(spark, template, limit=2).count() == 4
 
 
 @pytest.mark.parametrize("kind", ["path", "catalog", "jdbc"])
@@ -142,13 +142,16 @@ def test_daily_refresh_is_repeatable(spark, scratch):
     spark.conf.set(WAREHOUSE_CONF, os.path.join(scratch, "refresh-twice"))
     source = data_dir("sf0.001")
     first = sorted(tuple(r) for r in jobs.daily_star_refresh(spark, source, "2024-07-02").collect())
-    jobs.feed_extract_snapshot(spark, source, "2024-07-01")
-    older = sorted(tuple(r) for r in daily_star.read_snapshot(spark, os.path.join(scratch, "refresh-twice", "daily_star"), dt.date(2024, 7, 1)).collect())
+    root = os.path.join(scratch, "refresh-twice", "own")
+    jobs.feed_extract_snapshot(spark, source, "2024-07-01", root)
+    older = sorted(tuple(r) for r in daily_star.read_snapshot(spark, root, dt.date(2024, 7, 1)).collect())
+    published = jobs.daily_star_transform(spark, source, "2024-07-02")
     again = sorted(tuple(r) for r in jobs.daily_star_refresh(spark, source, "2024-07-02").collect())
+    assert published.count() == len(first)  # still readable after a later run
     assert first == again and len(first) > 0
-    still = sorted(tuple(r) for r in daily_star.read_snapshot(spark, os.path.join(scratch, "refresh-twice", "daily_star"), dt.date(2024, 7, 1)).collect())
+    still = sorted(tuple(r) for r in daily_star.read_snapshot(spark, root, dt.date(2024, 7, 1)).collect())
     assert older == still
-    loaded = jobs._load_published(spark).collect()
+    loaded = jobs.daily_star_table_load(spark, source, "2024-07-02").collect()
     assert {r.table_name for r in loaded} == {"animaldimension", "datedimension", "outcomedimension", "outcomesfact"}
 
 

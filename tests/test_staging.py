@@ -9,7 +9,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from comparing import data_dir
 from golden import write_export
 from outcome_mart import jobs, schemas
 from outcome_mart.plans import cleaning, staging

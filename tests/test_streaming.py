@@ -9,7 +9,7 @@ import time
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import assert_same_rows, data_dir, duck
+from comparing import assert_same_rows, data_dir, duck
 from outcome_mart import jobs, schemas
 from outcome_mart.plans import sql_statements as sql
 from outcome_mart.streaming import loads
