@@ -1,8 +1,8 @@
 """Runnable jobs: each takes a session and the folder holding the input tables.
 
 ``source_dir`` holds one Parquet table per input (``outcome_export``,
-``feed_records``, ``feed_pages``, ``staged_history``, ``outcome_codes``).  A
-job reads what it needs, runs its plan and returns the result DataFrame.
+``feed_records``, ``feed_pages``, ``staged_history``, ``intake_events``,
+``outcome_codes``).  A job reads what it needs, runs its plan and returns the result DataFrame.
 Jobs that load the warehouse write below ``session.warehouse_dir(spark)``
 and return what they loaded.  Parameters other than the two positional ones
 have defaults, so every job runs as ``job(spark, source_dir)``.
@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 from outcome_mart import schemas
 from outcome_mart.functions.dates import local_date
 from outcome_mart.operators.keys import column_bounds
-from outcome_mart.plans import cleaning, daily_star, profiles, propensity, reconcile, row_star, staged_star, staging, star_reports
+from outcome_mart.plans import cleaning, daily_star, export_quality, profiles, propensity, reconcile, row_star, staged_star, staging, star_reports, stays
 from outcome_mart.session import checkpoint_root, materialize, warehouse_dir
 from outcome_mart.sources import feed
-from outcome_mart.sources.export import export_cells, read_table
+from outcome_mart.sources.export import export_cells, null_tokens_to_null, read_table, scan_csv
 from outcome_mart.sources.files import write_csv
 from outcome_mart.sources.warehouse import Warehouse
 from outcome_mart.streaming import loads
@@ -150,6 +150,17 @@ def staged_star_load(spark: SparkSession, source_dir: str, target: Warehouse | N
     return wh.read("outcomesfact")
 
 
+def csv_star_load(spark: SparkSession, path: str, target: Warehouse | None = None) -> DataFrame:
+    """Staged star built from the export's CSV files below ``path``; returns the facts with their dimension values.
+
+    Cells may hold quoted line breaks, so each file is read by one task.
+    """
+    wh = target or Warehouse(spark, f"{warehouse_dir(spark)}/csv_star/{uuid.uuid4().hex}")
+    rows, n = cleaning.staged_clean_counted(materialize(scan_csv(spark, path, multi_line=True)))
+    staged_star.load(rows, wh, (1, n, n) if n else None)
+    return staged_star.described_facts(wh)
+
+
 def row_star_load(spark: SparkSession, source_dir: str, mode: str = "replace", target: Warehouse | None = None) -> DataFrame:
     """Row star written to the warehouse (lines, dimensions, fact last); returns the fact.
 
@@ -458,6 +469,11 @@ def duplicate_event_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return profiles.duplicate_event_report(_cells(spark, source_dir))
 
 
+def export_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export cells that would stop a load or distort its reports."""
+    return export_quality.export_quality_report(_cells(spark, source_dir), read_table(spark, source_dir, "outcome_codes"))
+
+
 def first_seen_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Dense keys of distinct (animal type, breed) pairs by first appearance."""
     return profiles.first_seen_keys(_cells(spark, source_dir))
@@ -468,6 +484,25 @@ def outcome_code_map(spark: SparkSession, source_dir: str) -> DataFrame:
     return reconcile.outcome_code_map(_cells(spark, source_dir), read_table(spark, source_dir, "outcome_codes"))
 
 
+# --- stays ---------------------------------------------------------------------
+
+
+def shelter_stays(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every intake with the outcome that ended the stay, if there is one."""
+    intakes = null_tokens_to_null(read_table(spark, source_dir, "intake_events"), stays.INTAKE_TEXT_COLUMNS)
+    return stays.shelter_stays(intakes, _lines_unkeyed(spark, source_dir))
+
+
+def intake_to_outcome_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days from intake to outcome per animal type and outcome type."""
+    return stays.intake_to_outcome_days(shelter_stays(spark, source_dir))
+
+
+def daily_shelter_census(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Animals in care at the end of each day per animal type, with arrivals and departures."""
+    return stays.daily_census(materialize(stays.daily_movements(shelter_stays(spark, source_dir))))
+
+
 # --- comparisons ---------------------------------------------------------------
 
 

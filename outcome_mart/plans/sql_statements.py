@@ -614,3 +614,72 @@ SELECT animal_type, band, count(*) AS n_adoptions,
        count(*) FILTER (WHERE from_end > 1 AND epoch(next_time) - epoch(timestmp) BETWEEN 1 AND 30 * 86400) AS n_returned,
        count(*) FILTER (WHERE from_end > 1 AND epoch(next_time) - epoch(timestmp) BETWEEN 1 AND 30 * 86400) / count(*) AS return_rate
 FROM seq WHERE outcome_type = 'Adoption' GROUP BY animal_type, band"""
+
+STAYS_CTE = f"""{STAGED_CTE},
+intakes AS (
+  SELECT max(intake_id) AS intake_id, id, event_at, arg_max(struct_pack(t := animal_type, i := intake_type), intake_id) AS info
+  FROM (
+    SELECT intake_id, trim(animal_id, ' ') AS id, {_cell("animal_type")}, {_cell("intake_type")},
+           CASE WHEN contains(intake_time, '/') THEN strptime(intake_time, '%m/%d/%Y %I:%M:%S %p')
+                ELSE CAST(intake_time AS TIMESTAMP) END AS event_at
+    FROM (SELECT * REPLACE (CASE WHEN animal_id IN ({_TOKENS}) THEN NULL ELSE animal_id END AS animal_id) FROM intake_events)
+  )
+  WHERE id <> 'A00000000' GROUP BY id, event_at
+),
+outcomes AS (
+  SELECT trim(animal_id, ' ') AS id, timestmp AS event_at, arg_max(struct_pack(o := outcome_type), temp_key).o AS outcome_type
+  FROM staged WHERE trim(animal_id, ' ') <> 'A00000000' GROUP BY ALL
+),
+stays AS (
+  SELECT i.*, info.t AS animal_type, info.i AS intake_type,
+         (SELECT min(j.event_at) FROM intakes j WHERE j.id = i.id AND j.event_at > i.event_at) AS next_intake,
+         (SELECT min(o.event_at) FROM outcomes o WHERE o.id = i.id AND o.event_at >= i.event_at) AS next_outcome
+  FROM intakes i
+),
+shelter_stays AS (
+  SELECT intake_id, s.id AS animal_id, animal_type, intake_type, s.event_at AS intake_at,
+         CASE WHEN o.id IS NOT NULL THEN 'closed' WHEN next_intake IS NOT NULL THEN 'unrecorded' ELSE 'open' END AS status,
+         o.event_at AS outcome_at, o.outcome_type, CAST(date_diff('day', s.event_at, o.event_at) AS INTEGER) AS stay_days
+  FROM stays s LEFT JOIN outcomes o ON o.id = s.id AND o.event_at = next_outcome AND (next_intake IS NULL OR next_outcome < next_intake)
+)"""
+
+SHELTER_STAYS_SQL = f"WITH {STAYS_CTE} SELECT * FROM shelter_stays"
+
+INTAKE_TO_OUTCOME_DAYS_SQL = f"""WITH {STAYS_CTE}
+SELECT animal_type, outcome_type, count(*) AS n_stays, avg(stay_days) AS mean_days,
+       list_sort(list(stay_days))[CAST(ceil(count(*) / 2) AS INTEGER)] AS median_days, max(stay_days) AS max_days
+FROM shelter_stays WHERE status = 'closed' GROUP BY ALL"""
+
+DAILY_SHELTER_CENSUS_SQL = f"""WITH {STAYS_CTE},
+kept AS (SELECT animal_type, CAST(intake_at AS DATE) AS came, CAST(outcome_at AS DATE) AS went FROM shelter_stays WHERE status <> 'unrecorded'),
+days AS (SELECT CAST(unnest(generate_series(min(came), greatest(max(came), max(went)), INTERVAL 1 DAY)) AS DATE) AS census_date FROM kept)
+SELECT census_date, t.animal_type,
+       count(*) FILTER (came = census_date) AS arrivals,
+       count(*) FILTER (went = census_date) AS departures,
+       count(*) FILTER (came <= census_date AND (went IS NULL OR went > census_date)) AS in_care
+FROM days CROSS JOIN (SELECT DISTINCT animal_type FROM kept) t JOIN kept k ON k.animal_type IS NOT DISTINCT FROM t.animal_type
+GROUP BY ALL"""
+
+EXPORT_QUALITY_REPORT_SQL = f"""WITH {CELLS_CTE},
+parsed AS (
+  SELECT *, try_strptime(datetime, '%m/%d/%Y %I:%M:%S %p') AS event_at, CAST(try_strptime(date_of_birth, '%m/%d/%Y') AS DATE) AS born,
+         string_split(monthyear, ' ') AS month
+  FROM cells
+)
+SELECT src_line, 'datetime' AS column_name, 'unreadable' AS problem, datetime AS cell FROM parsed WHERE datetime IS NOT NULL AND event_at IS NULL
+UNION ALL SELECT src_line, 'date_of_birth', 'unreadable', date_of_birth FROM parsed WHERE date_of_birth IS NOT NULL AND born IS NULL
+UNION ALL SELECT src_line, 'monthyear', 'unreadable', monthyear FROM parsed
+  WHERE len(month) > 2 OR (month[2] IS NOT NULL AND TRY_CAST(month[2] AS INTEGER) IS NULL)
+UNION ALL SELECT src_line, 'sex_upon_outcome', 'unreadable', sex_upon_outcome FROM parsed WHERE len(string_split(sex_upon_outcome, ' ')) > 2
+UNION ALL SELECT src_line, 'date_of_birth', 'birth_after_outcome', date_of_birth FROM parsed WHERE born > CAST(event_at AS DATE)
+UNION ALL SELECT src_line, 'monthyear', 'other_month', monthyear FROM parsed WHERE monthyear <> strftime(event_at, '%b %Y')
+UNION ALL SELECT src_line, 'outcome_type', 'unknown_label', outcome_type FROM parsed
+  WHERE outcome_type IS NOT NULL AND outcome_type NOT IN (SELECT label FROM outcome_codes)
+""" + "".join(
+    f"UNION ALL SELECT src_line, '{c}', 'padded', {c} FROM parsed WHERE {c} LIKE ' %' OR {c} LIKE '% '\n" for c in _EXPORT_COLS
+)
+
+CSV_STAR_LOAD_SQL = f"""WITH {STAGED_STAR_CTE}
+SELECT row_number() OVER (ORDER BY f.temp_key, f.animal_dim_key) AS outcomesfact_key, a.animal_id, a.animal_type, a.animal_name, a.dob, a.breed,
+       a.color, a.reprod, a.gender, a.timestmp, t.monthh, t.yearr, o.outcome_type, o.outcome_subtype
+FROM fact f JOIN staged a ON f.animal_dim_key = a.temp_key JOIN dim_time t USING (time_dim_key) JOIN dim_outcome o USING (outcome_dim_key)"""

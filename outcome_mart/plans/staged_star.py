@@ -147,3 +147,10 @@ def load(staging: DataFrame, warehouse, key_bounds: tuple[int, int, int] | None
     facts = fact(stored, warehouse.read("animaldimension"), warehouse.read("timingdimension"), warehouse.read("outcomedimension"), bounds)
     counts["outcomesfact"] = warehouse.replace(facts, "outcomesfact")
     return counts
+
+
+def described_facts(warehouse) -> DataFrame:
+    """The stored facts with the values of their animal, time and outcome rows."""
+    facts = warehouse.read("outcomesfact").join(warehouse.read("animaldimension"), "animal_dim_key")
+    facts = facts.join(warehouse.read("timingdimension"), "time_dim_key").join(warehouse.read("outcomedimension"), "outcome_dim_key")
+    return facts.select("outcomesfact_key", *ANIMAL_COLUMNS, *TIME_PAIR, *OUTCOME_PAIR)

@@ -42,19 +42,19 @@ def scan_csv(
 
     Cells are read as text (no inference) with doubled quotes as escapes, as
     a spreadsheet export writes them, then null tokens become null.  Columns
-    bind by header name, normalised (``Date of Birth`` -> ``date_of_birth``).
+    bind by header name, normalised (``Date of Birth`` -> ``date_of_birth``), in
+    the order of the first file's header unless ``headers`` states it; a file
+    with another header fails the job.
     ``src_line`` is the line's rank in file order: file path, then the byte
-    offset of its split, then its position in the split.  The per-split
-    line counts (one row per file split) are broadcast as offsets; the scan
-    is deterministic, so both uses of it see the same splits and positions.
+    offset of its split, then its position in the split.  Offsets come from
+    the line counts of the splits; the scan is deterministic, so both uses of
+    it see the same splits and positions.
     ``multi_line`` allows quoted line breaks but stops files being split.
     """
-    headers = headers or schemas.EXPORT_CSV_HEADERS
+    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
+    headers = headers or reader.csv(path).columns
     raw = (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("multiLine", multi_line)
-        .option("enforceSchema", False)
+        reader.option("enforceSchema", False)
         .option("mode", "FAILFAST")
         .schema(schemas.struct(*[(h, schemas.S) for h in headers]))
         .csv(path)
@@ -79,7 +79,7 @@ def scan_csv(
         "__p0",
         F.coalesce(F.sum("__n").over(w_files.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__off"),
     )
-    lines = renamed.join(F.broadcast(offsets), ["__file", "__block"]).withColumn(
+    lines = renamed.join(offsets, ["__file", "__block"]).withColumn(
         "src_line", (F.col("__off") + F.col("__pos") - F.col("__p0")).cast("long")
     )
     return null_tokens_to_null(lines.select("src_line", *schemas.EXPORT_TEXT_COLUMNS), schemas.EXPORT_TEXT_COLUMNS)

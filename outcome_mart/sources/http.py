@@ -170,7 +170,7 @@ def read_csv_urls(spark: SparkSession, urls: list[str]) -> DataFrame:
     per_url = raw.groupBy("url_index").agg(F.count(F.lit(1)).alias("n"))
     before = Window.orderBy("url_index").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_url.select("url_index", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("off"))
-    lines = raw.join(F.broadcast(offsets), "url_index").withColumn("src_line", (F.col("off") + F.col("line_no")).cast("long"))
+    lines = raw.join(offsets, "url_index").withColumn("src_line", (F.col("off") + F.col("line_no")).cast("long"))
     cells = lines.select("source_url", "src_line", *schemas.EXPORT_TEXT_COLUMNS)
     return null_tokens_to_null(cells, schemas.EXPORT_TEXT_COLUMNS)
 

@@ -13,7 +13,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["outcome_export", "feed_records", "feed_pages", "staged_history", "outcome_codes"]
+TABLES = ["outcome_export", "feed_records", "feed_pages", "staged_history", "outcome_codes", "intake_events"]
 
 
 def data_dir(scale: str = "sf0.01") -> str:
