@@ -396,6 +396,18 @@ def daily_star_refresh(
     return tables.read("outcomesfact")
 
 
+def warehouse_schema_create(
+    spark: SparkSession, source_dir: str, run_date: _dt.date | str | None = None, target: Warehouse | None = None
+) -> DataFrame:
+    """Create the daily star's typed tables, load one run twice, and report the columns as stored."""
+    root = _new_run(spark)
+    tables = target or _daily_warehouse(spark, root)
+    daily_star_transform(spark, source_dir, run_date, root)
+    for _ in range(2):
+        daily_star.load_tables(spark, daily_star.read_published(spark, root), tables)
+    return daily_star.stored_columns(tables)
+
+
 # --- profiles ------------------------------------------------------------------
 
 

@@ -10,11 +10,11 @@ whole table into one task, and ``monotonically_increasing_id`` leaves gaps.
 1. each row gets a bucket, an equal-width slice of the leading order column
    (positions, offsets and ranks are spread evenly, so buckets are even);
 2. a ``row_number()`` window partitioned by bucket ranks rows inside it;
-3. rows per bucket are counted first, in one small job (partial
-   aggregation; one row per bucket reaches the driver), and a running sum
-   over those counts gives each bucket's offset;
-4. the offsets go back as a broadcast table - its size is the bucket
-   count, capped up front - and are added to the local rank.
+3. rows per bucket are counted first, in one small job with partial
+   aggregation, and a running sum over those counts - one row per bucket -
+   gives each bucket's offset;
+4. the offsets are stored as a table, joined by bucket and added to the
+   local rank.
 
 Counting in a job of its own keeps the input out of the final plan a
 second time: keys built on keys (dimensions of a keyed extract, facts of
@@ -31,12 +31,11 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from outcome_mart.session import materialize
+
 # Target rows per bucket; one bucket is ranked inside one task, so this
 # keeps a task's sort near half a gigabyte for rows of about a kilobyte.
 ROWS_PER_BUCKET = 500_000
-# Upper bound of buckets, and so of the per-bucket counts brought to the
-# driver and of the rows of the broadcast offset table.
-MAX_BUCKETS = 1 << 17
 
 _B = "__key_bucket"
 _N = "__key_bucket_rows"
@@ -46,7 +45,7 @@ _RN = "__key_local_rank"
 
 def bucket_plan(lo: int, hi: int, n: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> tuple[int, int]:
     """Number of buckets and bucket width for an integral column in [lo, hi] with n rows."""
-    buckets = max(1, min(MAX_BUCKETS, math.ceil(n / max(1, rows_per_bucket))))
+    buckets = max(1, math.ceil(n / max(1, rows_per_bucket)))
     width = max(1, math.ceil((hi - lo + 1) / buckets))
     return buckets, width
 
@@ -91,21 +90,17 @@ def dense_rank_key(
     local = F.row_number().over(Window.partitionBy(_B).orderBy(*[F.col(c).asc_nulls_first() for c in order_cols]))
     ranked = with_b.withColumn(_RN, local)
     return (
-        ranked.join(F.broadcast(offsets), _B)
+        ranked.join(offsets, _B)
         .withColumn(key_col, (F.col(_OFF) + F.col(_RN) + F.lit(start - 1)).cast("long"))
         .drop(_B, _OFF, _RN)
     )
 
 
 def bucket_offsets(with_b: DataFrame, bucket_col: str) -> DataFrame:
-    """Rows in all earlier buckets, per bucket, as a small broadcast-ready table."""
-    counts = sorted((r[0], r[1]) for r in with_b.groupBy(bucket_col).agg(F.count(F.lit(1))).collect())
-    rows, total = [], 0
-    for bucket, n in counts:
-        rows.append((int(bucket), total))
-        total += int(n)
-    spark = with_b.sparkSession
-    return spark.createDataFrame(rows, f"`{bucket_col}` long, `{_OFF}` long")
+    """Rows in all earlier buckets, per bucket, stored once."""
+    counts = with_b.groupBy(bucket_col).agg(F.count("*").alias(_N))
+    before = Window.orderBy(bucket_col).rowsBetween(Window.unboundedPreceding, -1)
+    return materialize(counts.select(bucket_col, F.coalesce(F.sum(_N).over(before), F.lit(0)).alias(_OFF)))
 
 
 def _zero_offsets(spark) -> DataFrame:

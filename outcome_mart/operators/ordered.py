@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from outcome_mart.operators.keys import ROWS_PER_BUCKET, bucket_of, bucket_plan, column_bounds
+from outcome_mart.session import materialize
 
 _B = "__ord_bucket"
 
@@ -26,25 +27,16 @@ def previous_max(df: DataFrame, order_col: str, value_col: str, out_col: str, ro
     lo, hi, n = column_bounds(df, order_col)
     if lo is None:
         return df.withColumn(out_col, F.lit(None).cast(df.schema[value_col].dataType))
-    buckets, width = bucket_plan(int(lo), int(hi), n, rows_per_bucket)
+    _, width = bucket_plan(int(lo), int(hi), n, rows_per_bucket)
     with_b = df.withColumn(_B, bucket_of(order_col, int(lo), width))
     inside = Window.partitionBy(_B).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    # One small job: the largest value per bucket (one row per bucket), carried
-    # forward; with a single bucket nothing comes before it.
-    if buckets > 1:
-        maxima = sorted((r[0], r[1]) for r in with_b.groupBy(_B).agg(F.max(value_col)).collect())
-    else:
-        maxima = [(0, None)]
-    rows, carry = [], None
-    for bucket, top in maxima:
-        rows.append((int(bucket), carry))
-        if top is not None and (carry is None or top > carry):
-            carry = top
-    value_type = df.schema[value_col].dataType.simpleString()
-    carried = df.sparkSession.createDataFrame(rows, f"`{_B}` long, `__carry` {value_type}")
+    # One row per bucket: the largest value of all buckets before it.
+    before = Window.orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    maxima = with_b.groupBy(_B).agg(F.max(value_col).alias("__top"))
+    carried = materialize(maxima.select(_B, F.max("__top").over(before).alias("__carry")))
     return (
         with_b.withColumn("__inside", F.max(value_col).over(inside))
-        .join(F.broadcast(carried), _B)
+        .join(carried, _B)
         .withColumn(out_col, F.greatest(F.col("__inside"), F.col("__carry")))
         .drop(_B, "__inside", "__carry")
     )

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -210,7 +211,7 @@ def read_published(spark: SparkSession, root: str) -> DailyStar:
 
 
 def load_tables(spark: SparkSession, star: DailyStar, warehouse: Warehouse) -> DataFrame:
-    """Check, then load: create typed tables if absent, replace dimensions, fact last.
+    """Check, then load: create typed tables if absent, replace the rows of the dimensions, then the fact's.
 
     Nothing is written when a check fails (other than the tolerated null
     outcome type).  Returns one row per table with the rows loaded.
@@ -219,5 +220,25 @@ def load_tables(spark: SparkSession, star: DailyStar, warehouse: Warehouse) -> D
     loaded = []
     for (_file, table, schema), df in zip(schemas.DAILY_TABLES, star.tables().values()):
         warehouse.create_if_absent(table, schema)
-        loaded.append((table, warehouse.replace(typed(df, schema), table)))
+        loaded.append((table, warehouse.refill(typed(df, schema), table)))
     return spark.createDataFrame(loaded, "table_name string, rows_loaded bigint")
+
+
+def stored_columns(warehouse: Warehouse) -> DataFrame:
+    """Every column of the loaded tables as stored: position from 1, type, whether it is required, and its nulls."""
+    reports = []
+    for _file, table, _schema in schemas.DAILY_TABLES:
+        rows = warehouse.read(table)
+        columns = [
+            F.struct(
+                F.lit(table).alias("table_name"),
+                F.lit(i).alias("position"),
+                F.lit(f.name).alias("column_name"),
+                F.lit(f.dataType.simpleString()).alias("data_type"),
+                F.lit(f.name in REQUIRED[table]).alias("required"),
+                F.count_if(F.col(f.name).isNull()).alias("n_nulls"),
+            )
+            for i, f in enumerate(rows.schema.fields, start=1)
+        ]
+        reports.append(rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns")))
+    return reduce(DataFrame.unionAll, reports)

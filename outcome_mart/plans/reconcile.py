@@ -63,15 +63,11 @@ def feed_export_reconcile(feed_rows: DataFrame, staging: DataFrame) -> DataFrame
     )
 
 
-def outcome_code_map(cells: DataFrame, codes: DataFrame, max_codes: int = 100_000) -> DataFrame:
+def outcome_code_map(cells: DataFrame, codes: DataFrame) -> DataFrame:
     """Each export line's outcome label with its code from ``codes`` (null when none matches).
 
-    The code table is broadcast after checking it holds at most
-    ``max_codes`` labels; a larger one is joined by shuffle instead.  A label
-    listed twice keeps its smallest code, so every line stays one row.
+    A label listed twice keeps its smallest code, so every line stays one row.
     """
     per_label = codes.groupBy("label").agg(F.min("code").alias("outcome_code"))
-    n = per_label.count()
-    side = F.broadcast(per_label) if n <= max_codes else per_label
-    joined = lookup(cells.select("src_line", "outcome_type"), side, {"outcome_type": "label"}, how="left")
+    joined = lookup(cells.select("src_line", "outcome_type"), per_label, {"outcome_type": "label"}, how="left")
     return joined.select("src_line", "outcome_type", F.col("outcome_code").cast("int"))

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from outcome_mart.operators.keys import column_bounds, dense_rank_key, first_seen_key
@@ -102,23 +102,27 @@ def build(staging: DataFrame, key_bounds: tuple[int, int, int] | None = None) ->
     return StagedStar(staging, animal, time, outcome, fact(staging, animal, time, outcome, key_bounds))
 
 
-def fact_weights(staging: DataFrame) -> DataFrame:
-    """Per staging row, how many facts it yields, without building the facts.
+def fact_counts(staging: DataFrame, wanted: Column | None = None, by: str | None = None) -> DataFrame:
+    """How many facts each animal key yields, without building the facts.
 
-    A staging row with all seven lookup columns set meets exactly one
-    outcome row and one time row, and every animal row of its animal key:
-    ``k`` of them, where k is the number of staging rows sharing the key.
-    The count per key is a partial aggregation, so a key holding a large
-    share of the rows never sits in one task.  Rows yielding no fact are
-    dropped.  Columns: the staging columns plus ``facts``.
+    A staging row with all seven lookup columns set meets one outcome row,
+    one time row, and every animal row of its animal key; so a key yields as
+    many facts as its complete rows times all its rows.  ``wanted`` limits
+    the complete rows that count, and ``by`` splits them by one of their
+    columns.  Keys without facts are left out.  Rows are counted in one
+    grouping with partial sums, so a key that holds many rows stays cheap.
+    Columns: the animal key, ``by`` and ``facts``.
     """
-    complete = F.lit(True)
-    for c in ANIMAL_KEY + OUTCOME_PAIR + TIME_PAIR:
-        complete = complete & F.col(c).isNotNull()
-    per_key = staging.where(F.col("animal_id").isNotNull() & F.col("animal_type").isNotNull() & F.col("timestmp").isNotNull()).groupBy(
-        *ANIMAL_KEY
-    ).agg(F.count(F.lit(1)).alias("facts"))
-    return staging.where(complete).join(per_key, ANIMAL_KEY, "inner")
+    has_key, complete = F.lit(True), F.lit(True) if wanted is None else wanted
+    for c in ANIMAL_KEY:
+        has_key &= F.col(c).isNotNull()
+    for c in OUTCOME_PAIR + TIME_PAIR:
+        complete &= F.col(c).isNotNull()
+    groups = [*ANIMAL_KEY, by] if by else ANIMAL_KEY
+    counted = staging.where(has_key).groupBy(*groups).agg(F.count("*").alias("rows"), F.count_if(complete).alias("complete"))
+    # At most one row per value of ``by`` in a key.
+    rows = F.sum("rows").over(Window.partitionBy(*ANIMAL_KEY)) if by else F.col("rows")
+    return counted.withColumn("facts", F.col("complete") * rows).where("complete > 0").select(*groups, "facts")
 
 
 # Warehouse table names of the staged star, in load order: staging first,

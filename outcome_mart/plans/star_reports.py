@@ -3,7 +3,7 @@
 Every dimension of the staged star is a function of the staging table, and
 so is the fact: a staging row with all seven lookup columns set yields one
 fact per staging row sharing its animal key.  Each report below counts
-those facts through per-key multiplicities (``fact_weights`` or a per-key
+those facts through per-key multiplicities (``fact_counts`` or a per-key
 count joined to a per-key, per-band count) instead of materialising the
 k * k pairs.  Every join here is between two aggregated tables, one row per
 key, so a key that holds a large share of the lines does not skew a task.
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from outcome_mart.functions.dates import age_band
 from outcome_mart.operators.aggregates import running_total, share_within, top_k
-from outcome_mart.plans.staged_star import ANIMAL_KEY, OUTCOME_PAIR, TIME_PAIR, fact_weights
+from outcome_mart.plans.staged_star import ANIMAL_KEY, OUTCOME_PAIR, TIME_PAIR, fact_counts
 
 ADOPTION = "Adoption"
 CAT = "Cat"
@@ -45,13 +45,13 @@ def animals_by_type(staging: DataFrame) -> DataFrame:
 
 def repeat_animals(staging: DataFrame) -> DataFrame:
     """Number of animals with more than one fact (facts, not distinct outcomes)."""
-    per_animal = fact_weights(staging).groupBy("animal_id").agg(F.sum("facts").alias("n"))
+    per_animal = fact_counts(staging).groupBy("animal_id").agg(F.sum("facts").alias("n"))
     return per_animal.where(F.col("n") > 1).agg(F.count(F.lit(1)).cast("long").alias("animals_with_morethan_one_count"))
 
 
 def top_months(staging: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` month names with the most facts, years pooled; ties by month name."""
-    per_month = fact_weights(staging).groupBy("monthh").agg(F.sum("facts").cast("long").alias("counter"))
+    per_month = fact_counts(staging, by="monthh").groupBy("monthh").agg(F.sum("facts").cast("long").alias("counter"))
     return top_k(per_month, "counter", "monthh", k)
 
 
@@ -90,13 +90,13 @@ def adopted_cats_by_age(staging: DataFrame, as_of: str | _dt.date | None) -> Dat
 def adopted_cats_total(staging: DataFrame) -> DataFrame:
     """Cat adoption facts in total; null when there are none."""
     wanted = (F.col("outcome_type") == F.lit(ADOPTION)) & (F.col("animal_type") == F.lit(CAT))
-    return fact_weights(staging).where(wanted).agg(F.sum("facts").cast("long").alias("totaladoptedcats"))
+    return fact_counts(staging, wanted).agg(F.sum("facts").cast("long").alias("totaladoptedcats"))
 
 
 def cumulative_outcomes(staging: DataFrame) -> DataFrame:
     """Facts per calendar day of the animal row's time, with the running total."""
     per_day = (
-        fact_weights(staging)
+        fact_counts(staging)
         .groupBy(F.to_date("timestmp").alias("date_only"))
         .agg(F.sum("facts").cast("long").alias("outcomes"))
     )

@@ -18,10 +18,6 @@ from pyspark.sql import functions as F
 from outcome_mart import schemas
 
 OK = 200
-# Page tables up to this many pages are broadcast when numbering records;
-# larger ones are joined by shuffle.
-BROADCAST_PAGES = 100_000
-
 
 # From the last number on: whole strings and other text up to a colon with a number after it.
 # Quoting the number keeps its text, such as 1.10 or 1e5.
@@ -112,7 +108,6 @@ def extract_run(pages: DataFrame, records: DataFrame, run_date: _dt.date | str)
         F.max("page_offset").alias("hi"),
         F.sum("records").alias("n"),
         F.count_if(~F.col("delivered")).alias("bad"),
-        F.count(F.lit(1)).alias("pages"),
     ).first()
     if summary["lo"] is None:
         raise ValueError(f"feed run {run_date}: no pages were requested")
@@ -125,8 +120,6 @@ def extract_run(pages: DataFrame, records: DataFrame, run_date: _dt.date | str)
     # counts are a running sum over one row per page.
     before = Window.orderBy("page_offset").rowsBetween(Window.unboundedPreceding, -1)
     bases = status.select("page_offset", F.coalesce(F.sum("records").over(before), F.lit(0)).alias("__base"))
-    if summary["pages"] <= BROADCAST_PAGES:
-        bases = F.broadcast(bases)
     in_page = Window.partitionBy("page_offset").orderBy("page_pos")
     keyed = run_records.withColumn("__rank", F.row_number().over(in_page)).join(bases, "page_offset").withColumn(
         "feed_ord", (F.col("__base") + F.col("__rank") - F.lit(1)).cast("long")

@@ -71,6 +71,19 @@ class Warehouse:
         """Replace the table's schema and rows; returns the rows written."""
         return self._counted_write(df, name, "overwrite")
 
+    def refill(self, df: DataFrame, name: str) -> int:
+        """Replace the rows of an existing table and keep its declared columns; returns the rows written."""
+        rows = typed(df, self.read(name).schema)
+        if self.kind == "path":
+            return self.replace(rows, name)
+        obs = Observation(f"rows_{name}")
+        counted = rows.observe(obs, F.count(F.lit(1)).alias("rows"))
+        if self.kind == "catalog":
+            counted.write.insertInto(self._qualified(name), overwrite=True)
+        else:
+            counted.write.option("truncate", "true").jdbc(self.location, name, mode="overwrite", properties=self.properties)
+        return int(obs.get["rows"])
+
     def append(self, df: DataFrame, name: str) -> int:
         """Append by column name, creating the table if absent; returns the rows written."""
         if self.exists(name):

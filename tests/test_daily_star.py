@@ -81,3 +81,15 @@ def test_snapshot_read_fails_when_absent(spark, scratch):
 
     with pytest.raises(FileNotFoundError):
         daily_star.read_snapshot(spark, scratch + "/nowhere", dt.date(2020, 1, 1))
+
+
+def test_loads_keep_the_declared_columns(spark):
+    from outcome_mart import schemas
+    from outcome_mart.plans.daily_star import REQUIRED
+
+    got = sorted(tuple(r)[:5] for r in jobs.warehouse_schema_create(spark, data_dir("sf0.001")).collect())
+    assert got == sorted(
+        (table, i, f.name, f.dataType.simpleString(), f.name in REQUIRED[table])
+        for _, table, schema in schemas.DAILY_TABLES
+        for i, f in enumerate(schema.fields, start=1)
+    )

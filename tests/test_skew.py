@@ -52,7 +52,7 @@ def test_reports_exact_under_a_hot_key(spark, skewed, name, job, statement):
 
 
 def test_hot_key_facts_are_counted_not_built(spark, skewed):
-    """The report plan has one join - staging rows to per-key counts - never staging rows to each other."""
+    """The report groups the lines once by their key and joins nothing."""
     import contextlib
     import io
 
@@ -60,4 +60,4 @@ def test_hot_key_facts_are_counted_not_built(spark, skewed):
     with contextlib.redirect_stdout(buf):
         jobs.star_cumulative_outcomes(spark, skewed).explain("simple")
     plan = buf.getvalue()
-    assert plan.count("Join ") == 1 and "HashAggregate" in plan
+    assert "Join" not in plan and "HashAggregate" in plan
