@@ -12,6 +12,11 @@ of the identifier's information: 0 for a word that has nothing to do with
 it, 1 for a word found only where the identifier is.  Words from ``GENERALISE``
 on are replaced by a general term, those from ``REMOVE`` on are removed.
 
+Every identifier is judged, also one that a single document holds.  Of the
+``n`` documents with a word, ``k`` have it near the identifier; few documents
+say little, so the part of them is taken as ``(k - 1/3) / (n + 1/3)``, which
+the true part exceeds with about even odds, and not as ``k / n``.
+
 Only DataFrame functions are used.  Positions count characters from 0 and
 ends are exclusive.
 """
@@ -34,7 +39,6 @@ WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]++"
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 NEAR = 80
-MIN_DOCUMENTS = 3
 GENERALISE, REMOVE = 0.7, 0.9
 SPAN = "array<struct<kind: string, start: int, stop: int, value: string>>"
 
@@ -101,13 +105,12 @@ def _disclosing(docs: DataFrame, near: DataFrame) -> DataFrame:
     """Pairs of ``entity`` and ``term`` with the ``share`` of the entity's information that the term discloses."""
     in_documents = near.select("entity", "doc_id", "text_hash").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
     together = near.select("entity", "term", "doc_id", "text_hash").distinct().groupBy("entity", "term").agg(F.count("*").alias("n_both"))
-    candidates = stored(
-        together.where(F.col("n_both") >= MIN_DOCUMENTS).join(in_documents, "entity"), "disclosure-candidates"
-    )
+    candidates = stored(together.join(in_documents, "entity"), "disclosure-candidates")
     words = docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), BETWEEN_WORDS))).alias("word"))
     terms = words.groupBy(F.xxhash64("word").alias("term")).agg(F.count("*").alias("n_term"))
     total = F.lit(docs.count())
-    share = F.log(total * F.col("n_both") / (F.col("n_entity") * F.col("n_term"))) / F.log(total / F.col("n_entity"))
+    part = (F.col("n_both") - 1 / 3) / (F.col("n_term") + 1 / 3)
+    share = F.log(part * total / F.col("n_entity")) / F.log(total / F.col("n_entity"))
     # An identifier that every document holds has no information to disclose.
     return candidates.where(F.col("n_entity") < total).join(terms, "term").select("entity", "term", share.alias("share"))
 

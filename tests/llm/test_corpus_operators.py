@@ -147,6 +147,14 @@ def test_personal_data_is_found_and_sanitised(spark):
     assert clean[2] == "  wrote mail [email] now 2" and clean[9] == "now wrote mail"
 
 
+def test_identifiers_of_a_single_document_are_judged(spark):
+    # An invented person whose address stands in one document only.
+    texts = [(0, "Kim Orlov wrote mail kim@x.org now")] + [(i, "now wrote mail") for i in range(1, 40)]
+    told = spark.createDataFrame(texts, "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in personal_data.sanitise(told, personal_data.find_personal_data(told)).collect()}
+    assert clean[0] == "[generalised] [generalised] wrote mail [email] now" and clean[1] == "now wrote mail"
+
+
 def test_nearest_vectors_recall(spark):
     rng = np.random.default_rng(5)
     points = rng.standard_normal((3000, 24)).astype(np.float32)
