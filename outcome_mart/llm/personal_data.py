@@ -10,7 +10,8 @@ near an identifier ``c`` discloses the part
 
 of the identifier's information: 0 for a word that has nothing to do with
 it, 1 for a word found only where the identifier is.  Words from ``GENERALISE``
-on are replaced by a general term, those from ``REMOVE`` on are removed.
+on are replaced by a general term, those from ``REMOVE`` on are removed,
+wherever they stand: a name tells as much in a text without the address.
 
 Every identifier is judged, also one that a single document holds.  Of the
 ``n`` documents with a word, ``k`` have it near the identifier; few documents
@@ -43,7 +44,7 @@ GENERALISE, REMOVE = 0.7, 0.9
 SPAN = "array<struct<kind: string, start: int, stop: int, value: string>>"
 
 
-def spans_of(text: Column, pattern: str, kind: str, offset: Column | int = 0) -> Column:
+def spans_of(text: Column, pattern: Column | str, kind: str, offset: Column | int = 0) -> Column:
     """Every match of ``pattern`` with its position, from the lengths of the matches and of the gaps between them."""
     gaps, hits = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     steps = F.zip_with(gaps, hits, lambda gap, hit: F.struct(F.length(gap).alias("gap"), hit.alias("hit")))
@@ -87,7 +88,7 @@ def identifiers(text: Column) -> Column:
 
 
 def _nearby(marked: DataFrame) -> DataFrame:
-    """Every word within ``NEAR`` characters of an identifier, with its position."""
+    """Every word within ``NEAR`` characters of an identifier."""
     rows = marked.where(F.size("spans") > 0).select("doc_id", "text_hash", "text", F.explode("spans").alias("found"))
     begin = F.greatest(F.col("found.start") - NEAR, F.lit(0))
     end = F.col("found.stop") + NEAR
@@ -96,13 +97,31 @@ def _nearby(marked: DataFrame) -> DataFrame:
     words = rows.select("doc_id", "text_hash", "found", entity, begin.alias("begin"), end.alias("end"), F.explode(spans_of(part, WORD, "word", begin)).alias("word"))
     cut = ((F.col("word.start") == F.col("begin")) & (F.col("begin") > 0)) | (F.col("word.stop") == F.col("end"))
     inside = (F.col("word.start") < F.col("found.stop")) & (F.col("word.stop") > F.col("found.start"))
-    return words.where(~cut & ~inside).select(
-        "doc_id", "text_hash", "entity", F.xxhash64(F.lower("word.value")).alias("term"), F.col("word.start").alias("start"), F.col("word.stop").alias("stop")
-    )
+    return words.where(~cut & ~inside).select("doc_id", "text_hash", "entity", F.xxhash64(F.lower("word.value")).alias("term"))
+
+
+def _occurrences(texts: DataFrame, weights: DataFrame) -> DataFrame:
+    """``words``, the spans of all disclosing words, for every row that holds any; rows alike in id and text are one."""
+    row = ["doc_id", "text_hash"]
+    held = texts.select(*row, F.explode(F.array_distinct(F.split("text", BETWEEN_WORDS))).alias("word"))
+    told = held.withColumn("term", F.xxhash64(F.lower("word"))).join(weights, "term")
+    removed = F.col("share") >= REMOVE
+    kinds = {"generalised": ~removed, "removed": removed}
+    by_row = told.groupBy(*row).agg(*[F.array_join(F.collect_set(F.when(of_kind, F.col("word"))), "|").alias(kind) for kind, of_kind in kinds.items()])
+    by_row = stored(by_row.withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"}), "words-to-find")
+    # Words hold no character with a meaning in patterns.
+    letter = WORD.removesuffix("++")
+    spans = [
+        F.when(F.col(kind) != "", spans_of(F.col("text"), F.concat(F.lit(f"(?<!{letter})(?:"), kind, F.lit(f")(?!{letter})")), kind)).otherwise(F.array().cast(SPAN))
+        for kind in kinds
+    ]
+    found = texts.join(by_row, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")))
+    bare = F.transform(F.concat(*spans), lambda s: F.struct(s.kind.alias("kind"), s.start.alias("start"), s.stop.alias("stop")))
+    return found.select("_id", "_hash", bare.alias("words")).dropDuplicates(["_id", "_hash"])
 
 
 def _disclosing(docs: DataFrame, near: DataFrame) -> DataFrame:
-    """Pairs of ``entity`` and ``term`` with the ``share`` of the entity's information that the term discloses."""
+    """Every ``term`` that discloses an entity, with the greatest ``share`` of an entity's information that it discloses."""
     in_documents = near.select("entity", "doc_id", "text_hash").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
     together = near.select("entity", "term", "doc_id", "text_hash").distinct().groupBy("entity", "term").agg(F.count("*").alias("n_both"))
     candidates = stored(together.join(in_documents, "entity"), "disclosure-candidates")
@@ -112,7 +131,8 @@ def _disclosing(docs: DataFrame, near: DataFrame) -> DataFrame:
     part = (F.col("n_both") - 1 / 3) / (F.col("n_term") + 1 / 3)
     share = F.log(part * total / F.col("n_entity")) / F.log(total / F.col("n_entity"))
     # An identifier that every document holds has no information to disclose.
-    return candidates.where(F.col("n_entity") < total).join(terms, "term").select("entity", "term", share.alias("share"))
+    shares = candidates.where(F.col("n_entity") < total).join(terms, "term").groupBy("term").agg(F.max(share).alias("share"))
+    return shares.where(F.col("share") >= GENERALISE)
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -128,16 +148,13 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     # Only texts with identifiers are read again.
     marked = stored(spans.withColumn("text", F.when(F.size("spans") > 0, F.col("text"))), "identifiers")
     near = stored(_nearby(marked), "near-identifiers")
-    weights = _disclosing(texts, near).where(F.col("share") >= GENERALISE)
-    row = ["doc_id", "text_hash"]
-    told = near.join(weights, ["entity", "term"]).groupBy(*row, "start", "stop").agg(F.max("share").alias("share"))
-    kind = F.when(F.col("share") >= REMOVE, "removed").otherwise("generalised")
-    by_row = told.groupBy(*row).agg(F.array_sort(F.collect_list(F.struct(kind.alias("kind"), "start", "stop"))).alias("words"))
-    by_row = by_row.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "words")
+    # Stored, its size is known: a small table goes to the words, and not the words to it.
+    weights = stored(_disclosing(texts, near), "disclosing-words")
+    by_row = _occurrences(texts.withColumn("text_hash", F.xxhash64("text")), weights)
     joined = marked.join(by_row, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")), "left")
     apart = F.filter("words", lambda w: ~F.exists("spans", lambda s: (s.start < w.stop) & (s.stop > w.start)))
     bare = F.transform("spans", lambda s: F.struct(s.kind.alias("kind"), s.start.alias("start"), s.stop.alias("stop")))
-    return joined.select(*row, F.concat(bare, F.coalesce(apart, F.array())).alias("spans"))
+    return joined.select("doc_id", "text_hash", F.concat(bare, F.coalesce(apart, F.array())).alias("spans"))
 
 
 def sanitise(docs: DataFrame, found: DataFrame) -> DataFrame:

@@ -155,6 +155,17 @@ def test_identifiers_of_a_single_document_are_judged(spark):
     assert clean[0] == "[generalised] [generalised] wrote mail [email] now" and clean[1] == "now wrote mail"
 
 
+def test_disclosing_words_are_found_everywhere(spark):
+    # An invented person, named beside the address, far from it and in a text without it.
+    far = "so it goes \u00e9t\u00e9 \U0001f600 " * 60
+    texts = [(i, f"Orlov wrote mail kim@x.org now {far}ORLOV, {far}orlov") for i in range(4)] + [(5, f"{far}by Orlov"), (5, f"{far}by Orlov")]
+    texts += [(9 + i, f"now wrote mail {far}") for i in range(60)]
+    told = spark.createDataFrame(texts, "doc_id long, text string")
+    found = {r.doc_id: [tuple(s) for s in r.spans if s.kind not in personal_data.KINDS] for r in personal_data.find_personal_data(told).collect()}
+    for i, text in texts:
+        assert [s[1:] for s in found[i]] == [m.span() for m in re.finditer("(?i)orlov", text)]
+
+
 def test_nearest_vectors_recall(spark):
     rng = np.random.default_rng(5)
     points = rng.standard_normal((3000, 24)).astype(np.float32)
