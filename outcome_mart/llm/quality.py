@@ -167,8 +167,8 @@ def classify(docs: DataFrame, labels: DataFrame, quantile: float = 0.995, max_do
     ``labels`` (doc_id, quality, toxic) names the trusted documents: quality
     1 and not toxic.  One half of them trains the model.  The other half
     sets the limits: for each language, the ``quantile`` of their
-    ``least_perplexity``, or that of all languages together where it is
-    higher or the language has no trusted documents.
+    ``least_perplexity``, or that of all languages together where the
+    language has no trusted documents.
 
     Returns ``doc_id``, ``lang``, ``log_perplexity``, ``least_perplexity``,
     ``limit`` and ``keep``.  Texts without words are not kept.  Without
@@ -186,7 +186,7 @@ def classify(docs: DataFrame, labels: DataFrame, quantile: float = 0.995, max_do
     limits = measured.groupBy("lang").agg(limit.alias("limit"))
     # One row per language; rows without a language get the common limit.
     judged = scored.join(limits, "lang", "left").withColumn(
-        "limit", F.greatest("limit", F.lit(everywhere).cast("double"), F.lit(None if everywhere is not None else float("inf")))
+        "limit", F.coalesce("limit", F.lit(float("inf") if everywhere is None else everywhere))
     )
     keep = F.coalesce(F.col("least_perplexity") <= F.col("limit"), F.lit(False))
     return judged.select("doc_id", "lang", "log_perplexity", "least_perplexity", "limit", keep.alias("keep"))

@@ -209,6 +209,16 @@ def test_quality_on_held_out_documents(spark):
     assert all(r.keep for r in quality.classify(docs.limit(5), labels.limit(0)).collect())
 
 
+def test_each_language_has_its_own_limit(spark):
+    rng = random.Random(4)
+    plain = [(i, " ".join(rng.choices(WORDS[:3], k=80)), "en") for i in range(100)]
+    varied = [(100 + i, " ".join(str(rng.randint(0, 500)) for _ in range(80)), "de") for i in range(100)]
+    docs = spark.createDataFrame([*plain, *varied, (200, varied[0][1], "en"), (201, plain[0][1], "fr")], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(200)], "doc_id long, quality int, toxic int")
+    got = {r.doc_id: r for r in quality.classify(docs, labels).collect()}
+    assert got[0].limit < got[201].limit <= got[100].limit and got[201].keep and not got[200].keep
+
+
 def test_url_rules_and_filter(spark):
     model = urls.train(spark.createDataFrame(urls.LABELLED_URLS, "url string, label int"))
     cases = {"http://WWW.Example.com/en/1?x": ("www.example.com", "/en/1", "www.example.com/en/", "allow"), "https://a.example.com/en/": ("a.example.com", "/en/", "example.com/en/", "block"),
