@@ -6,10 +6,12 @@ document, page or query vector.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outcome_mart.llm import backoff, line_runs, neighbours, packing, personal_data, phrase_index, quality, simhash, urls
+from outcome_mart.llm import backoff, chat_trees, collocations, line_runs, neighbours, packing, personal_data, phrase_index, quality, simhash, urls, vector_codes
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -91,3 +93,32 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(written(base), 256).alias("base_sha256"),
         written(F.col("spans")).alias("spans"),
     )
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to five words in the documents of every language."""
+    return collocations.collocations(_table(spark, folder, "documents"), min_count=100, max_words=5, top=2000)
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """What a reader finds in the formatted text of every conversation: its turns, and the part to learn."""
+    made = chat_trees.format_trees(chat_trees.reply_chains(conversations))
+    read = made.select("*", chat_trees.read_turns("text").alias("turns"), F.array_join(chat_trees.read_learned("text", "learned"), "").alias("answers"))
+    turns = F.array_join(F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n"))), "")
+    return read.select(
+        F.col("tree").alias("conv_id"),
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(turns, 256).alias("turns_sha256"),
+        F.length("answers").cast("long").alias("loss_chars"),
+        F.sha2("answers", 256).alias("loss_sha256"),
+        F.length("text").cast("long").alias("formatted_chars"),
+    )
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector as sixteen codebook numbers, with the error that this leaves for it and for its label."""
+    codes, books = vector_codes.compress(_table(spark, folder, "embeddings").select("vec_id", "embedding", "label"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    code = F.lower(F.array_join(F.transform("code", lambda c: F.lpad(F.hex(c), 2, "0")), ""))
+    found = vector_codes.with_group_error(codes, "label", "label_error")
+    return found.select("vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
