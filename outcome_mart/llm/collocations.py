@@ -7,10 +7,10 @@ both; adding a word before or after it narrows them (``extended``), which
 yields every phrase up to ``max_words`` words with its count.  Spark adds up
 the counts of all shards.
 
-Most phrases are rare, and a phrase is never more frequent than a pair of
-words inside it.  So two passes first count hashes of words and of pairs, and
-the frequent ones become a bit filter of fixed size.  The shards leave out
-what the filter rules out.  A hash that passes by accident costs a few rows
+Most phrases are rare, and a phrase is never more frequent than a part of it.
+So three passes first count hashes of words, pairs and triples, and the
+frequent ones become bit filters of fixed size.  The shards leave out what a
+filter rules out.  A hash that passes by accident costs a few rows
 more; the counts that decide are those of the phrases themselves.
 """
 
@@ -22,6 +22,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,7 +33,7 @@ from outcome_mart.llm.words import SPACE, Words, chained, fold_table, hash_words
 STOPS = b".,;:!?\r\v\f\n"
 FOLD = bytes(STOPS[-1] if b in STOPS else folded for b, folded in enumerate(fold_table(b" \t")))
 SHARD_BYTES = 8 << 20
-#: Logarithm of the filter's bits: 8 MB in the driver and in each Python worker.
+#: Logarithm of the filter's bits: 8 MB each in the driver and in every Python worker.
 FILTER_BITS = 26
 
 
@@ -152,11 +153,19 @@ def _filter(hashed: DataFrame, min_count: int) -> np.ndarray:
     return bits
 
 
-def _pairs(shard: Shard, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of the words followed by another one, both frequent, and the hashes of these pairs."""
-    known = _passes(words, shard.key)
-    at = np.flatnonzero(shard.joined & known & np.append(known[1:], False))
-    return at, chained(shard.key[at], shard.key[at + 1])
+def _candidates(shard: Shard, filters: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
+    """Where phrases that pass the filters start, by their number of words, and the hashes of phrases one word longer whose parts all pass."""
+    at, keys, passed = np.arange(len(shard.key)), shard.key, []
+    for bits in filters:
+        frequent = _passes(bits, keys)
+        at, keys = at[frequent], keys[frequent]
+        passed.append(at)
+        starts = np.zeros(len(shard.key) + 1, bool)
+        starts[at] = True
+        longer = shard.joined[at] & starts[at + 1]
+        at = at[longer]
+        keys = chained(keys[longer], shard.key[at + len(passed)])
+    return passed, keys
 
 
 def _hashes(keys: np.ndarray) -> pa.RecordBatch:
@@ -164,33 +173,28 @@ def _hashes(keys: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], ["key", "n"])
 
 
-def _phrase_rows(shard: Shard, words: np.ndarray, pairs: np.ndarray, max_words: int) -> Iterator[pa.RecordBatch]:
-    """Counts of all frequent words and of all phrases made of frequent pairs; the empty phrase counts all words."""
+def _phrase_rows(shard: Shard, filters: list[np.ndarray], max_words: int) -> Iterator[pa.RecordBatch]:
+    """Counts of all phrases whose parts pass the filters; the empty phrase counts all words."""
     data, start, stop, _ = shard.words
 
     def rows(first: np.ndarray, size: int, count: np.ndarray) -> pa.RecordBatch:
-        text = _cut(data, start[first], stop[first + size - 1])
+        text = _cut(data, start[first], stop[first + size - 1]) if size else pa.array([""] * len(first), pa.string())
         return pa.RecordBatch.from_arrays([shard.langs.take(pa.array(shard.lang[first])), pa.array(np.full(len(first), size, np.int32)), text, pa.array(count)], ["lang", "size", "phrase", "n"])
 
-    lang, n = np.unique(shard.lang, return_counts=True)
-    yield pa.RecordBatch.from_arrays([shard.langs.take(pa.array(lang)), pa.array(np.zeros(len(lang), np.int32)), pa.array([""] * len(lang), pa.string()), pa.array(n)], ["lang", "size", "phrase", "n"])
-    known = np.flatnonzero(_passes(words, shard.key))
-    _, first, count = np.unique(shard.key[known], return_index=True, return_counts=True)
-    yield rows(known[first], 1, count)
-
-    at, keys = _pairs(shard, words)
-    linked = np.zeros(len(shard.key), bool)
-    linked[at[_passes(pairs, keys)]] = True
-    member = linked.copy()
-    member[1:] |= linked[:-1]
-    at = np.flatnonzero(member)
-    if not len(at):
+    _, first, count = np.unique(shard.lang, return_index=True, return_counts=True)
+    yield rows(first, 0, count)
+    (words, pairs, triples), _ = _candidates(shard, filters)
+    _, first, count = np.unique(shard.key[words], return_index=True, return_counts=True)
+    yield rows(words[first], 1, count)
+    if not len(pairs):
         return
-    # Word numbers, with a 0 after each word that no frequent pair links to the next.
-    row = np.arange(len(at)) + np.cumsum(~linked[at]) - ~linked[at]
+    # Every pair adds its second word, and starts anew with a 0 and both words where no frequent triple links it to the pair before.
+    linked = np.isin(pairs - 1, triples, assume_unique=True)
+    row = np.cumsum(np.where(linked, 1, 3)) - 1
     text, place = np.zeros(row[-1] + 2, np.int64), np.zeros(row[-1] + 2, np.int64)
-    text[row] = np.unique(shard.key[at], return_inverse=True)[1] + 1
-    place[row] = at
+    place[row], place[row[~linked] - 1] = pairs + 1, pairs[~linked]
+    said = np.append(row, row[~linked] - 1)
+    text[said] = np.unique(shard.key[place[said]], return_inverse=True)[1] + 1
     for size, first, count in phrases(text, max_words):
         yield rows(place[first], size, count)
 
@@ -213,9 +217,11 @@ def phrase_counts(docs: DataFrame, min_count: int = 100, max_words: int = 5) ->
 
         return texts.mapInArrow(run, schema)
 
-    words = context.broadcast(_filter(counted(lambda shard: iter([_hashes(shard.key)]), "key long, n long"), min_count))
-    pairs = context.broadcast(_filter(counted(lambda shard: iter([_hashes(_pairs(shard, words.value)[1])]), "key long, n long"), min_count))
-    found = counted(lambda shard: _phrase_rows(shard, words.value, pairs.value, max_words), "lang string, size int, phrase string, n long")
+    filters: list[Broadcast] = []
+    for _ in range(3):
+        hashed = counted(lambda shard, known=tuple(filters): iter([_hashes(_candidates(shard, [f.value for f in known])[1])]), "key long, n long")
+        filters.append(context.broadcast(_filter(hashed, min_count)))
+    found = counted(lambda shard: _phrase_rows(shard, [f.value for f in filters], max_words), "lang string, size int, phrase string, n long")
     return found.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= min_count) | (F.col("size") == 0))
 
 
