@@ -48,8 +48,8 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rank = np.empty_like(common)
         rank[common] = np.arange(len(common))
         numbers = rank[numbers]
-        # Apart, the high bytes are nearly all zero.
-        arrays = words.first, vocabulary[common], numbers.astype(np.uint16), (numbers >> 16).astype(np.uint8)
+        # Apart, the high halves are nearly all zero.
+        arrays = words.first, vocabulary[common], numbers.astype(np.uint16), (numbers >> 16).astype(np.uint16)
         columns = [pa.array([uuid.uuid4().hex]), pa.array([docs["doc_id"].to_pylist()], pa.list_(pa.int64()))]
         columns += [pa.array([x.tobytes()], pa.binary()) for x in arrays] + [pa.array([len(numbers)])]
         yield pa.RecordBatch.from_arrays(columns, names)
@@ -62,7 +62,7 @@ def _distinct_ngrams(block: dict, order: int) -> tuple[np.ndarray, list[np.ndarr
     single word.  Also returns the counts, and each word's number in its document.
     """
     first = np.frombuffer(block["first_word"], np.int64)
-    low, high = np.frombuffer(block["words"], np.uint16), np.frombuffer(block["words_high"], np.uint8)
+    low, high = np.frombuffer(block["words"], np.uint16), np.frombuffer(block["words_high"], np.uint16)
     words = np.frombuffer(block["vocabulary"], np.uint64)[low + (high.astype(np.int64) << 16)]
     number = np.arange(len(words)) - np.repeat(first[:-1], np.diff(first))
     hashes, longest = [words], words

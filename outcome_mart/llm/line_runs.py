@@ -72,12 +72,8 @@ def _merged(runs: list[DataFrame]) -> DataFrame:
 
 
 def _batches(lines: DataFrame) -> list[DataFrame]:
-    """Equal ranges of ``doc_id``; rows without an id go with the first."""
-    least, most = lines.agg(F.min("doc_id"), F.max("doc_id")).first()
-    if least is None:
-        return [lines]
-    width = (most - least) // BATCHES + 1
-    number = F.coalesce(F.floor((F.col("doc_id") - least) / width), F.lit(0))
+    """Parts of about equal size, with all rows of a ``doc_id`` in one."""
+    number = F.pmod(F.xxhash64("doc_id"), F.lit(BATCHES))
     return [lines.where(number == i) for i in range(BATCHES)]
 
 

@@ -3,20 +3,18 @@
 Addresses, card and phone numbers are found by patterns and checks.  A
 sanitised text can still reveal them: where a name stands beside the same
 e-mail address again and again, the name alone tells whose text it is.  The
-corpus shows how strongly.  With ``p`` as shares of documents, a word ``t``
-near an identifier ``c`` discloses the part
-
-    log(p(c, t) / (p(c) p(t))) / log(1 / p(c))
-
-of the identifier's information: 0 for a word that has nothing to do with
-it, 1 for a word found only where the identifier is.  Words from ``GENERALISE``
-on are replaced by a general term, those from ``REMOVE`` on are removed,
-wherever they stand: a name tells as much in a text without the address.
+corpus shows how strongly.  If a share ``p`` of the documents with a word have
+it near one identifier, then ``-log2(p)`` bits of doubt about the identifier
+are left to a reader of the word.  A word that leaves one bit or less is
+replaced by a general term, and one that leaves about a third of a bit or less
+is removed, wherever it stands: a name tells as much in a text without the
+address.  Both limits hold alike for a corpus of any size.
 
 Every identifier is judged, also one that a single document holds.  Of the
 ``n`` documents with a word, ``k`` have it near the identifier; few documents
-say little, so the part of them is taken as ``(k - 1/3) / (n + 1/3)``, which
-the true part exceeds with about even odds, and not as ``k / n``.
+say little, so ``p`` is taken as ``(k - 1/3) / (n + 1/3)``, which the true share
+exceeds with about even odds, and not as ``k / n``.  A word met once beside an
+identifier that other documents hold without it is taken for chance.
 
 Only DataFrame functions are used.  Positions count characters from 0 and
 ends are exclusive.
@@ -40,7 +38,10 @@ WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]++"
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 NEAR = 80
-GENERALISE, REMOVE = 0.7, 0.9
+#: Shares of a word's documents from which on it is replaced and removed: 1 and 0.32 bits of doubt.
+GENERALISE, REMOVE = 0.5, 0.8
+#: Rows and bits of the table that tells which hashes may be wanted; at most this much is broadcast.
+FILTER_ROWS = 1 << 17
 SPAN = "array<struct<kind: string, start: int, stop: int, value: string>>"
 
 
@@ -100,11 +101,27 @@ def _nearby(marked: DataFrame) -> DataFrame:
     return words.where(~cut & ~inside).select("doc_id", "text_hash", "entity", F.xxhash64(F.lower("word.value")).alias("term"))
 
 
+def _narrowed(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose hash ``key`` is not in the only column of ``wanted``.
+
+    The wanted hashes set bits in a table of fixed size that goes to the
+    rows, so that the others are gone before any shuffle.  Hashes that share
+    a bit with a wanted one stay; the more are wanted, the more of them.
+    """
+    place = lambda hashed: F.pmod(hashed, F.lit(FILTER_ROWS)).cast("int")
+    bit = lambda hashed: F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(hashed, 58).cast("int"))
+    hashed = F.col(wanted.columns[0])
+    bits = stored(wanted.groupBy(place(hashed).alias("_place")).agg(F.bit_or(bit(hashed)).alias("_bits")), "wanted-bits")
+    found = rows.withColumn("_key", key).join(F.broadcast(bits), place(F.col("_key")) == F.col("_place"))
+    return found.where(F.col("_bits").bitwiseAND(bit(F.col("_key"))) != 0).drop("_key", "_place", "_bits")
+
+
 def _occurrences(texts: DataFrame, weights: DataFrame) -> DataFrame:
     """``words``, the spans of all disclosing words, for every row that holds any; rows alike in id and text are one."""
     row = ["doc_id", "text_hash"]
     held = texts.select(*row, F.explode(F.array_distinct(F.split("text", BETWEEN_WORDS))).alias("word"))
-    told = held.withColumn("term", F.xxhash64(F.lower("word"))).join(weights, "term")
+    term = F.xxhash64(F.lower("word"))
+    told = _narrowed(held, term, weights.select("term")).withColumn("term", term).join(weights, "term")
     removed = F.col("share") >= REMOVE
     kinds = {"generalised": ~removed, "removed": removed}
     by_row = told.groupBy(*row).agg(*[F.array_join(F.collect_set(F.when(of_kind, F.col("word"))), "|").alias(kind) for kind, of_kind in kinds.items()])
@@ -115,23 +132,24 @@ def _occurrences(texts: DataFrame, weights: DataFrame) -> DataFrame:
         F.when(F.col(kind) != "", spans_of(F.col("text"), F.concat(F.lit(f"(?<!{letter})(?:"), kind, F.lit(f")(?!{letter})")), kind)).otherwise(F.array().cast(SPAN))
         for kind in kinds
     ]
-    found = texts.join(by_row, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")))
+    told = _narrowed(texts, F.col("text_hash"), by_row.select("_hash"))
+    found = told.join(by_row, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")))
     bare = F.transform(F.concat(*spans), lambda s: F.struct(s.kind.alias("kind"), s.start.alias("start"), s.stop.alias("stop")))
     return found.select("_id", "_hash", bare.alias("words")).dropDuplicates(["_id", "_hash"])
 
 
 def _disclosing(docs: DataFrame, near: DataFrame) -> DataFrame:
-    """Every ``term`` that discloses an entity, with the greatest ``share`` of an entity's information that it discloses."""
+    """Every ``term`` that discloses an entity, with the greatest ``share`` of its documents that have it near one."""
     in_documents = near.select("entity", "doc_id", "text_hash").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
     together = near.select("entity", "term", "doc_id", "text_hash").distinct().groupBy("entity", "term").agg(F.count("*").alias("n_both"))
     candidates = stored(together.join(in_documents, "entity"), "disclosure-candidates")
     words = docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), BETWEEN_WORDS))).alias("word"))
     terms = words.groupBy(F.xxhash64("word").alias("term")).agg(F.count("*").alias("n_term"))
     total = F.lit(docs.count())
-    part = (F.col("n_both") - 1 / 3) / (F.col("n_term") + 1 / 3)
-    share = F.log(part * total / F.col("n_entity")) / F.log(total / F.col("n_entity"))
+    share = (3 * F.col("n_both") - 1) / (3 * F.col("n_term") + 1)
     # An identifier that every document holds has no information to disclose.
-    shares = candidates.where(F.col("n_entity") < total).join(terms, "term").groupBy("term").agg(F.max(share).alias("share"))
+    tied = (F.col("n_both") > 1) | (F.col("n_entity") == 1)
+    shares = candidates.where(tied & (F.col("n_entity") < total)).join(terms, "term").groupBy("term").agg(F.max(share).alias("share"))
     return shares.where(F.col("share") >= GENERALISE)
 
 

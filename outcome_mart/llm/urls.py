@@ -14,6 +14,8 @@ from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from outcome_mart.llm.storage import new_path
+
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
@@ -68,7 +70,10 @@ def train(labelled: DataFrame, size: int = 4, features: int = 1 << 13) -> Pipeli
         ]
     steps.append(VectorAssembler(inputCols=["_host_hashed", "_path_hashed"], outputCol="_features"))
     steps.append(LogisticRegression(featuresCol="_features", labelCol="label", regParam=0.01, maxIter=30, predictionCol="_spam"))
-    return Pipeline(stages=steps).fit(with_features(labelled).coalesce(1))
+    # The fitted model holds on to its session; the one read back is free to go to the tasks.
+    path = new_path(labelled.sparkSession, "url-filter")
+    Pipeline(stages=steps).fit(with_features(labelled).coalesce(1)).write().save(path)
+    return PipelineModel.load(path)
 
 
 def judge(pages: DataFrame, model: PipelineModel, allow: list[str], block: list[str]) -> DataFrame:
