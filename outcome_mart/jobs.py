@@ -12,19 +12,21 @@ from __future__ import annotations
 
 import datetime as _dt
 import hashlib
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outcome_mart import schemas
 from outcome_mart.functions.dates import local_date
-from outcome_mart.operators.keys import column_bounds
 from outcome_mart.plans import cleaning, daily_star, export_quality, profiles, propensity, reconcile, row_star, staged_star, staging, star_reports, stays
 from outcome_mart.session import checkpoint_root, materialize, warehouse_dir
-from outcome_mart.sources import feed
+from outcome_mart.sources import feed, live_feed
 from outcome_mart.sources.export import export_cells, null_tokens_to_null, read_table, scan_csv
 from outcome_mart.sources.files import write_csv
+from outcome_mart.sources.versions import Versions
 from outcome_mart.sources.warehouse import Warehouse
 from outcome_mart.streaming import loads
 
@@ -127,8 +129,20 @@ def strict_clean(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- warehouse loads -----------------------------------------------------------
 
 
-def _warehouse(spark: SparkSession, area: str) -> Warehouse:
-    return Warehouse(spark, f"{warehouse_dir(spark)}/{area}")
+@contextmanager
+def _loading(spark: SparkSession, area: str, target: Warehouse | None = None, add: bool = False) -> Iterator[Warehouse]:
+    """Where a load writes: ``target``, or a new version of ``area`` that readers get once the load is complete.
+
+    With ``add``, the new version holds the rows of the current one too.
+    """
+    if target is not None:
+        yield target
+        return
+    versions = Versions(spark, f"{warehouse_dir(spark)}/{area}")
+    earlier = versions.folders() if add else []
+    folder = versions.new_folder()
+    yield Warehouse(spark, folder, earlier=earlier)
+    versions.publish([*earlier, folder], expected=earlier if add else None)
 
 
 def clean_export(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -144,9 +158,32 @@ def staged_star_load(spark: SparkSession, source_dir: str, target: Warehouse | N
     ``target`` picks where the tables go (Parquet folders, catalog or JDBC);
     by default Parquet folders below the warehouse folder.
     """
-    wh = target or _warehouse(spark, "staged_star")
     staging_rows, bounds = _staging_counted(spark, source_dir)
-    staged_star.load(staging_rows, wh, bounds if bounds[2] else None)
+    with _loading(spark, "staged_star", target) as wh:
+        staged_star.load(staging_rows, wh, bounds if bounds[2] else None)
+    return wh.read("outcomesfact")
+
+
+def append_to_star(spark: SparkSession, source_dir: str, target: Warehouse | None = None) -> DataFrame:
+    """Add the export to the staged star that earlier loads built; returns the whole fact.
+
+    Earlier rows and keys stay as they are.  ``target`` as in ``staged_star_load``.
+    """
+    staging_rows, bounds = _staging_counted(spark, source_dir)
+    with _loading(spark, "staged_star", target, add=True) as wh:
+        staged_star.append(staging_rows, wh, bounds)
+    return wh.read("outcomesfact")
+
+
+def staged_star_append(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The staged star of the accumulated staging rows, with the export added to it; returns the whole fact."""
+    versions = Versions(spark, f"{warehouse_dir(spark)}/appended_star")
+    base, added = versions.new_folder(), versions.new_folder()
+    staged_star.load(_history(spark, source_dir), Warehouse(spark, base))
+    wh = Warehouse(spark, added, earlier=[base])
+    staging_rows, bounds = _staging_counted(spark, source_dir)
+    staged_star.append(staging_rows, wh, bounds)
+    versions.publish([base, added])
     return wh.read("outcomesfact")
 
 
@@ -155,9 +192,9 @@ def csv_star_load(spark: SparkSession, path: str, target: Warehouse | None = Non
 
     Cells may hold quoted line breaks, so each file is read by one task.
     """
-    wh = target or Warehouse(spark, f"{warehouse_dir(spark)}/csv_star/{uuid.uuid4().hex}")
     rows, n = cleaning.staged_clean_counted(materialize(scan_csv(spark, path, multi_line=True)))
-    staged_star.load(rows, wh, (1, n, n) if n else None)
+    with _loading(spark, "csv_star", target) as wh:
+        staged_star.load(rows, wh, (1, n, n) if n else None)
     return staged_star.described_facts(wh)
 
 
@@ -166,8 +203,8 @@ def row_star_load(spark: SparkSession, source_dir: str, mode: str = "replace", t
 
     ``mode`` is ``replace`` or ``append``; ``target`` as in ``staged_star_load``.
     """
-    wh = target or _warehouse(spark, "row_star")
-    row_star.load(cleaning.strict_clean(_cells(spark, source_dir)), wh, mode)
+    with _loading(spark, "row_star", target, add=mode == "append") as wh:
+        row_star.load(cleaning.strict_clean(_cells(spark, source_dir)), wh, mode)
     return wh.read("factanimal")
 
 
@@ -242,9 +279,14 @@ def _run_date(pages: DataFrame, run_date: _dt.date | str | None) -> _dt.date:
     return _dt.date.fromisoformat(run_date) if isinstance(run_date, str) else run_date
 
 
-def _new_run(spark: SparkSession) -> str:
-    """A folder for one daily run, so that overlapping and later runs leave its files alone."""
-    return f"{warehouse_dir(spark)}/daily_star/{_dt.datetime.now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+def _snapshots(spark: SparkSession) -> Versions:
+    """Stored feed snapshots, one entry per run date."""
+    return Versions(spark, f"{warehouse_dir(spark)}/feed_snapshots")
+
+
+def _published(spark: SparkSession) -> Versions:
+    """Published daily stars, one entry per run date."""
+    return Versions(spark, f"{warehouse_dir(spark)}/daily_star")
 
 
 def _clean_run(spark: SparkSession, source_dir: str, run_date) -> tuple[DataFrame, int]:
@@ -273,10 +315,24 @@ def run_date_check(spark: SparkSession, source_dir: str, zone: str = "US/Mountai
     return local.withColumn("matches", F.coalesce(F.col("local_date") == F.col("run_date"), F.lit(False)))
 
 
-def feed_extract_snapshot(
-    spark: SparkSession, source_dir: str, run_date: _dt.date | str | None = None, root: str | None = None
-) -> DataFrame:
-    """Extract one run of the feed and store it as that date's snapshot below ``root``; returns the extracted rows.
+def _store_snapshot(spark: SparkSession, rows: DataFrame, day: _dt.date) -> None:
+    """Make ``rows`` the snapshot of one run date; those of other dates stay."""
+    snapshots = _snapshots(spark)
+    folder = snapshots.new_folder()
+    daily_star.write_snapshot(rows, folder)
+    snapshots.publish([folder], day.isoformat())
+
+
+def _stored_snapshot(spark: SparkSession, day: _dt.date) -> DataFrame:
+    """The snapshot of one run date; fails when there is none."""
+    folders = _snapshots(spark).folders(day.isoformat())
+    if not folders:
+        raise FileNotFoundError(f"no feed snapshot stored for run date {day}")
+    return daily_star.read_snapshot(spark, folders[0], day)
+
+
+def feed_extract_snapshot(spark: SparkSession, source_dir: str, run_date: _dt.date | str | None = None) -> DataFrame:
+    """Extract one run of the feed and store it as that date's snapshot; returns the extracted rows.
 
     The rows are the projected records as extracted; reading the stored
     snapshot back (``snapshot_read``) applies the null-token rule of the
@@ -285,21 +341,16 @@ def feed_extract_snapshot(
     pages, records = _feed(spark, source_dir)
     day = _run_date(pages, run_date)
     rows = materialize(feed.extract(pages, records, day))
-    daily_star.write_snapshot(rows, root or _new_run(spark))
+    _store_snapshot(spark, rows, day)
     return rows
 
 
 def snapshot_read(spark: SparkSession, source_dir: str, run_date: _dt.date | str | None = None) -> DataFrame:
-    """One run date's snapshot as stored: the run is extracted and stored, then read back.
-
-    Reading back goes through ``daily_star.read_snapshot``, which fails when
-    the date has no stored snapshot and never reads other dates.
-    """
+    """One run date's snapshot as stored: the run is extracted and stored, then read back."""
     pages, records = _feed(spark, source_dir)
     day = _run_date(pages, run_date)
-    root = _new_run(spark)
-    daily_star.write_snapshot(feed.extract(pages, records, day), root)
-    return daily_star.read_snapshot(spark, root, day)
+    _store_snapshot(spark, feed.extract(pages, records, day), day)
+    return _stored_snapshot(spark, day)
 
 
 def feed_clean(spark: SparkSession, source_dir: str, run_date: _dt.date | str | None = None) -> DataFrame:
@@ -344,28 +395,48 @@ def star_integrity_check(spark: SparkSession, source_dir: str, run_date: _dt.dat
     return daily_star.integrity(_daily(spark, source_dir, run_date))
 
 
-def daily_star_transform(
-    spark: SparkSession, source_dir: str, run_date: _dt.date | str | None = None, root: str | None = None
-) -> DataFrame:
-    """Build one run's daily star from its stored snapshot and publish it below ``root``; returns the fact.
+def daily_star_transform(spark: SparkSession, source_dir: str, run_date: _dt.date | str | None = None) -> DataFrame:
+    """Build one run's daily star from its stored snapshot and publish it; returns the fact.
 
     The snapshot is extracted first, as the refresh's earlier step does.
     """
-    pages = read_table(spark, source_dir, "feed_pages")
-    day = _run_date(pages, run_date)
-    root = root or _new_run(spark)
-    feed_extract_snapshot(spark, source_dir, day, root)
-    return transform_snapshot(spark, day, root)
+    return _extracted_star(spark, source_dir, run_date).fact
+
 
+def _extracted_star(spark: SparkSession, source_dir: str, run_date: _dt.date | str | None) -> daily_star.DailyStar:
+    day = _run_date(read_table(spark, source_dir, "feed_pages"), run_date)
+    feed_extract_snapshot(spark, source_dir, day)
+    return transform_snapshot(spark, day)
 
-def transform_snapshot(spark: SparkSession, day: _dt.date, root: str) -> DataFrame:
-    """Publish the daily star of a snapshot stored below ``root``; fails when the date has none."""
-    clean = materialize(cleaning.feed_clean(daily_star.read_snapshot(spark, root, day)))
-    return daily_star.build_and_publish(spark, clean, root).fact
 
+def transform_snapshot(spark: SparkSession, day: _dt.date) -> daily_star.DailyStar:
+    """Publish the daily star of a stored snapshot, in place of an earlier one for the date; fails when there is no snapshot."""
+    clean = materialize(cleaning.feed_clean(_stored_snapshot(spark, day)))
+    published = _published(spark)
+    folder = published.new_folder()
+    star = daily_star.build_and_publish(spark, clean, folder)
+    published.publish([folder], day.isoformat())
+    return star
 
-def _daily_warehouse(spark: SparkSession, root: str) -> Warehouse:
-    return Warehouse(spark, f"{root}/warehouse")
+
+def published_star(spark: SparkSession, run_date: _dt.date | str | None = None) -> daily_star.DailyStar:
+    """The published daily star of one run date, the latest by default."""
+    stars = _published(spark).entries()
+    day = str(run_date) if run_date else max(stars, default=None)
+    if day not in stars:
+        raise FileNotFoundError(f"no daily star published for {day or 'any run date'}")
+    return daily_star.read_published(spark, stars[day][0])
+
+
+def published_star_read(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish every run's daily star in date order and read all of them back from their one place."""
+    pages = read_table(spark, source_dir, "feed_pages")
+    days = sorted(r.run_date for r in pages.select("run_date").distinct().collect())
+    for day in days:
+        _extracted_star(spark, source_dir, day)
+    latest = max(_published(spark).entries(), default=None)
+    stars = [daily_star.described(published_star(spark, day), day, day.isoformat() == latest) for day in days]
+    return reduce(DataFrame.unionAll, stars) if stars else spark.createDataFrame([], daily_star.DESCRIBED)
 
 
 def daily_star_table_load(
@@ -376,9 +447,9 @@ def daily_star_table_load(
     The run is extracted and published first, as the refresh's earlier steps
     do.  ``target`` picks where the tables go (Parquet folders, catalog or JDBC).
     """
-    root = _new_run(spark)
-    daily_star_transform(spark, source_dir, run_date, root)
-    return daily_star.load_tables(spark, daily_star.read_published(spark, root), target or _daily_warehouse(spark, root))
+    star = _extracted_star(spark, source_dir, run_date)
+    with _loading(spark, "daily_tables", target) as tables:
+        return daily_star.load_tables(spark, star, tables)
 
 
 def daily_star_refresh(
@@ -386,25 +457,56 @@ def daily_star_refresh(
 ) -> DataFrame:
     """Full refresh of one run date: snapshot, publish, load; returns the loaded fact rows.
 
-    Every run writes a folder of its own, so a rerun - also after a stop at
-    any step - makes the same snapshot, files and tables anew.
+    Every step replaces its result as a whole, so a rerun, also after a stop
+    at any step, leaves what one complete run does.
     """
-    root = _new_run(spark)
-    tables = target or _daily_warehouse(spark, root)
-    daily_star_transform(spark, source_dir, run_date, root)
-    daily_star.load_tables(spark, daily_star.read_published(spark, root), tables)
+    return _load_star(spark, _extracted_star(spark, source_dir, run_date), target)
+
+
+def _load_star(spark: SparkSession, star: daily_star.DailyStar, target: Warehouse | None) -> DataFrame:
+    with _loading(spark, "daily_tables", target) as tables:
+        daily_star.load_tables(spark, star, tables)
     return tables.read("outcomesfact")
 
 
+def live_feed_refresh(
+    spark: SparkSession,
+    ask: live_feed.Ask,
+    run_date: _dt.date | str,
+    limit: int = 50000,
+    pause: float = 2.0,
+    target: Warehouse | None = None,
+) -> DataFrame:
+    """Full refresh of one run date from the live feed; returns the loaded fact rows.
+
+    ``ask`` requests pages, for example ``live_feed.http_pages(address)``;
+    refused requests are repeated after ``pause`` seconds or more.
+    Pages received are kept until the snapshot is stored, so a run that was
+    stopped or refused goes on with the pages it lacks.  A page that keeps
+    failing fails the job before snapshot, star or tables change.
+    """
+    day = _dt.date.fromisoformat(run_date) if isinstance(run_date, str) else run_date
+    started = Versions(spark, f"{warehouse_dir(spark)}/live_pages")
+    entry = f"{day}/{limit}"
+    if not started.folders(entry):
+        started.publish([started.new_folder()], entry)
+    pages, records = live_feed.extract(spark, ask, started.folders(entry)[0], day, limit, pause=pause)
+    _store_snapshot(spark, feed.extract(pages, records, day), day)
+    # The next run for this date asks for all pages anew.
+    started.publish([], entry)
+    return _load_star(spark, transform_snapshot(spark, day), target)
+
+
 def warehouse_schema_create(
     spark: SparkSession, source_dir: str, run_date: _dt.date | str | None = None, target: Warehouse | None = None
 ) -> DataFrame:
     """Create the daily star's typed tables, load one run twice, and report the columns as stored."""
-    root = _new_run(spark)
-    tables = target or _daily_warehouse(spark, root)
-    daily_star_transform(spark, source_dir, run_date, root)
-    for _ in range(2):
-        daily_star.load_tables(spark, daily_star.read_published(spark, root), tables)
+    star = _extracted_star(spark, source_dir, run_date)
+    # Published files hold quoted line breaks, so one task reads each; parse them once for both loads.
+    star = daily_star.DailyStar(*[materialize(table) for table in star.tables().values()])
+    with _loading(spark, "daily_tables", target) as tables:
+        for _ in range(2):
+            daily_star.load_tables(spark, star, tables)
     return daily_star.stored_columns(tables)
 
 
@@ -544,17 +646,11 @@ def feed_export_reconcile(spark: SparkSession, source_dir: str, run_date: _dt.da
 LOAD_TIME = _dt.datetime(2024, 7, 1)
 
 
-def _staging_table(spark: SparkSession, source_dir: str) -> tuple[Warehouse, DataFrame]:
-    """The warehouse staging table, started from the staging rows of earlier loads."""
-    wh = _warehouse(spark, "staging")
-    wh.replace(read_table(spark, source_dir, "staged_history"), "temp_table")
-    return wh, wh.read("temp_table")
-
-
 def staged_append_load(spark: SparkSession, source_dir: str, load_time: _dt.datetime = LOAD_TIME) -> DataFrame:
-    """Append the cleaned export to the staging table with continuing keys; returns the table."""
-    wh, history = _staging_table(spark, source_dir)
-    wh.append(staging.appended_rows(history, _staging(spark, source_dir), load_time), "temp_table")
+    """Append the cleaned export to the staging table of earlier loads with continuing keys; returns the table."""
+    with _loading(spark, "staging") as wh:
+        wh.replace(read_table(spark, source_dir, "staged_history"), "temp_table")
+        wh.append(staging.appended_rows(wh.read("temp_table"), _staging(spark, source_dir), load_time), "temp_table")
     return wh.read("temp_table")
 
 
@@ -565,26 +661,23 @@ def staged_upsert(spark: SparkSession, source_dir: str, load_time: _dt.datetime
     so a merge rewrites only the buckets its source keys fall in.  It starts
     from the staging rows of earlier loads.
     """
-    path = f"{warehouse_dir(spark)}/staging/merged_table"
-    staging.write_bucketed(read_table(spark, source_dir, "staged_history"), path)
+    versions = Versions(spark, f"{warehouse_dir(spark)}/merged_staging")
+    folder = versions.new_folder()
+    staging.write_bucketed(read_table(spark, source_dir, "staged_history"), folder)
     cleaned, bounds = _staging_counted(spark, source_dir)
-    staging.merge_into(spark, path, cleaned, load_time, bounds)
-    return staging.read_bucketed(spark, path).select(*schemas.STAGING_LOADED.fieldNames())
+    staging.merge_into(spark, folder, cleaned, load_time, bounds)
+    versions.publish([folder])
+    return staging.read_bucketed(spark, folder).select(*schemas.STAGING_LOADED.fieldNames())
+
+
+def _history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_table(spark, source_dir, "staged_history").select(*schemas.STAGING_COLUMNS)
 
 
 def history_star_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """The staged star built over the accumulated staging table; writes dimensions, then the fact."""
-    history = read_table(spark, source_dir, "staged_history").select(*schemas.STAGING_COLUMNS)
-    wh = _warehouse(spark, "history_star")
-    bounds = column_bounds(history, "temp_key")
-    animal = staged_star.dim_animal(history)
-    time = staged_star.dim_time(history, bounds)
-    outcome = staged_star.dim_outcome(history, bounds)
-    wh.replace(animal, "animaldimension")
-    wh.replace(time, "timingdimension")
-    wh.replace(outcome, "outcomedimension")
-    facts = staged_star.fact(history, wh.read("animaldimension"), wh.read("timingdimension"), wh.read("outcomedimension"), bounds)
-    wh.replace(facts, "outcomesfact")
+    with _loading(spark, "history_star") as wh:
+        staged_star.load(_history(spark, source_dir), wh)
     return wh.read("outcomesfact")
 
 

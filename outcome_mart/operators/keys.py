@@ -31,6 +31,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from outcome_mart.operators.joins import lookup
 from outcome_mart.session import materialize
 
 # Target rows per bucket; one bucket is ranked inside one task, so this
@@ -86,7 +87,7 @@ def dense_rank_key(
     buckets, width = bucket_plan(int(lo), int(hi), int(n), rows_per_bucket)
     with_b = df.withColumn(_B, bucket_of(lead, int(lo), width))
     # With one bucket every offset is 0, so no counting job is needed.
-    offsets = bucket_offsets(with_b, _B) if buckets > 1 else _zero_offsets(df.sparkSession)
+    offsets = bucket_offsets(with_b, F.count("*")) if buckets > 1 else _zero_offsets(df.sparkSession)
     local = F.row_number().over(Window.partitionBy(_B).orderBy(*[F.col(c).asc_nulls_first() for c in order_cols]))
     ranked = with_b.withColumn(_RN, local)
     return (
@@ -96,11 +97,61 @@ def dense_rank_key(
     )
 
 
-def bucket_offsets(with_b: DataFrame, bucket_col: str) -> DataFrame:
-    """Rows in all earlier buckets, per bucket, stored once."""
-    counts = with_b.groupBy(bucket_col).agg(F.count("*").alias(_N))
-    before = Window.orderBy(bucket_col).rowsBetween(Window.unboundedPreceding, -1)
-    return materialize(counts.select(bucket_col, F.coalesce(F.sum(_N).over(before), F.lit(0)).alias(_OFF)))
+def bucket_offsets(with_b: DataFrame, amount: Column) -> DataFrame:
+    """The aggregate ``amount`` added up over all earlier buckets, per bucket, stored once."""
+    amounts = with_b.groupBy(_B).agg(amount.alias(_N))
+    before = Window.orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    return materialize(amounts.select(_B, F.coalesce(F.sum(_N).over(before), F.lit(0)).alias(_OFF)))
+
+
+def prefix_sum(
+    df: DataFrame,
+    order_col: str,
+    value_col: str,
+    sum_col: str,
+    bounds: tuple[int, int, int] | None = None,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
+) -> DataFrame:
+    """Add ``sum_col``: ``value_col`` added up over all rows before, in the order of ``order_col``.
+
+    ``order_col`` is integral and unique; ``bounds`` are its lowest and
+    highest value and the number of rows, counted when not given.  Buckets
+    keep the windows small, as in ``dense_rank_key``.
+    """
+    lo, hi, n = bounds or column_bounds(df, order_col)
+    buckets, width = bucket_plan(int(lo or 0), int(hi or 0), n, rows_per_bucket)
+    with_b = df.withColumn(_B, bucket_of(order_col, int(lo or 0), width))
+    before = Window.partitionBy(_B).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    summed = with_b.withColumn(_RN, F.coalesce(F.sum(value_col).over(before), F.lit(0)))
+    offsets = bucket_offsets(with_b, F.sum(value_col)) if buckets > 1 else _zero_offsets(df.sparkSession)
+    return summed.join(offsets, _B).withColumn(sum_col, (F.col(_OFF) + F.col(_RN)).cast("long")).drop(_B, _OFF, _RN)
+
+
+def match_keys(
+    rows: DataFrame,
+    matches: DataFrame,
+    on: list[str],
+    row_col: str,
+    match_col: str,
+    key_col: str,
+    after: int = 0,
+    bounds: tuple[int, int, int] | None = None,
+    null_safe: bool = False,
+) -> DataFrame:
+    """Every pair of a row and one of its ``matches`` on the columns ``on``, numbered from ``after`` + 1 by ``row_col``, then ``match_col``.
+
+    A pair's key is the number of matches of all earlier rows plus its rank
+    among the matches of its own row, so the pairs, which may outnumber the
+    rows by far, are never sorted.  ``bounds`` as in ``prefix_sum``, of ``row_col``.
+    """
+    if not null_safe:
+        matches = matches.na.drop(subset=on)
+    counts = matches.groupBy(*on).agg(F.count("*").alias(_N))
+    counted = prefix_sum(lookup(rows, counts, on, null_safe), row_col, _N, "__pairs_before", bounds)
+    rank = F.row_number().over(Window.partitionBy(*on).orderBy(match_col))
+    pairs = lookup(counted, matches.select(match_col, *on, rank.alias("__match_rank")), on, null_safe)
+    key = F.col("__pairs_before") + F.col("__match_rank") + F.lit(after)
+    return pairs.withColumn(key_col, key.cast("long")).drop(_N, "__pairs_before", "__match_rank")
 
 
 def _zero_offsets(spark) -> DataFrame:

@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from outcome_mart import schemas
 from outcome_mart.operators import checks
 from outcome_mart.operators.joins import lookup
-from outcome_mart.operators.keys import column_bounds, dense_rank_key, first_seen_key
+from outcome_mart.operators.keys import column_bounds, first_seen_key, match_keys
 from outcome_mart.sources.export import null_tokens_to_null
 from outcome_mart.sources.files import CSV_OPTIONS, read_csv, write_csv
 from outcome_mart.sources.warehouse import Warehouse, typed
@@ -86,11 +86,9 @@ def fact(clean: DataFrame, animal: DataFrame, date: DataFrame, outcome: DataFram
     elsewhere each match all of that event's animal rows.
     """
     r = clean.select("feed_ord", *ANIMAL_LOOKUP, *DATE_PAIR, "outcome_type")
-    joined = lookup(r, animal.select("animal_key", *ANIMAL_LOOKUP), ANIMAL_LOOKUP, null_safe=True)
-    joined = lookup(joined, date, DATE_PAIR, null_safe=True)
-    joined = lookup(joined, outcome, ["outcome_type"], null_safe=True)
-    pairs = joined.select("feed_ord", "animal_key", "date_key", "outcome_type_key")
-    keyed = dense_rank_key(pairs, ["feed_ord", "animal_key"], "outcome_id", bounds=_ord_bounds(feed_rows))
+    r = lookup(r, date, DATE_PAIR, null_safe=True)
+    r = lookup(r, outcome, ["outcome_type"], null_safe=True)
+    keyed = match_keys(r, animal, ANIMAL_LOOKUP, "feed_ord", "animal_key", "outcome_id", bounds=_ord_bounds(feed_rows), null_safe=True)
     return keyed.select("outcome_id", "animal_key", "date_key", "outcome_type_key")
 
 
@@ -210,6 +208,23 @@ def read_published(spark: SparkSession, root: str) -> DailyStar:
     return DailyStar(*frames)
 
 
+DESCRIBED = schemas.struct(
+    ("run_date", schemas.D),
+    ("outcome_id", schemas.L),
+    *[(c, schemas.DAILY_DIM_ANIMAL[c].dataType) for c in ("animal_id", "name", "animal_type", "datetime")],
+    ("year_recorded", schemas.SH),
+    ("month_recorded", schemas.SH),
+    ("outcome_type", schemas.S),
+    ("latest", T.BooleanType()),
+)
+
+
+def described(star: DailyStar, run_date: _dt.date, latest: bool) -> DataFrame:
+    """The facts of one run with the values of their animal, date and outcome rows."""
+    facts = star.fact.join(star.animal, "animal_key").join(star.date, "date_key").join(star.outcome, "outcome_type_key")
+    return typed(facts.withColumn("run_date", F.lit(run_date)).withColumn("latest", F.lit(latest)), DESCRIBED)
+
+
 def load_tables(spark: SparkSession, star: DailyStar, warehouse: Warehouse) -> DataFrame:
     """Check, then load: create typed tables if absent, replace the rows of the dimensions, then the fact's.
 

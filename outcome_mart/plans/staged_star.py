@@ -18,7 +18,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from outcome_mart.operators.keys import column_bounds, dense_rank_key, first_seen_key
+from outcome_mart.operators.joins import lookup
+from outcome_mart.operators.keys import column_bounds, first_seen_key, match_keys, max_existing_key
+from outcome_mart.session import materialize
 
 ANIMAL_KEY = ["animal_id", "animal_type", "timestmp"]
 OUTCOME_PAIR = ["outcome_type", "outcome_subtype"]
@@ -68,24 +70,19 @@ def fact(
     time: DataFrame,
     outcome: DataFrame,
     staging_bounds: tuple[int, int, int] | None = None,
+    after: int = 0,
 ) -> DataFrame:
-    """Facts by natural-key lookup, numbered by staging ``temp_key`` then ``animal_dim_key``.
+    """Facts by natural-key lookup, numbered from ``after`` + 1 by staging ``temp_key``, then ``animal_dim_key``.
 
     The time and outcome dimensions hold distinct label pairs; adaptive
     execution broadcasts them once their measured size is under the
     broadcast threshold and shuffles otherwise.
     """
     s = staging.select("temp_key", *ANIMAL_KEY, *OUTCOME_PAIR, *TIME_PAIR)
-    a = animal.select("animal_dim_key", *ANIMAL_KEY)
-    pairs = (
-        s.join(a, ANIMAL_KEY, "inner")
-        .join(outcome, OUTCOME_PAIR, "inner")
-        .join(time, TIME_PAIR, "inner")
-        .select("temp_key", "animal_dim_key", "outcome_dim_key", "time_dim_key")
-    )
+    s = s.join(outcome, OUTCOME_PAIR, "inner").join(time, TIME_PAIR, "inner")
     if staging_bounds is None:
         staging_bounds = column_bounds(staging, "temp_key")
-    keyed = dense_rank_key(pairs, ["temp_key", "animal_dim_key"], "outcomesfact_key", bounds=staging_bounds)
+    keyed = match_keys(s, animal, ANIMAL_KEY, "temp_key", "animal_dim_key", "outcomesfact_key", after, staging_bounds)
     return keyed.select("outcomesfact_key", "outcome_dim_key", "animal_dim_key", "time_dim_key")
 
 
@@ -153,6 +150,44 @@ def load(staging: DataFrame, warehouse, key_bounds: tuple[int, int, int] | None
     return counts
 
 
+def _new_members(found: DataFrame, stored: DataFrame, key: str, pair: list[str]) -> DataFrame:
+    """Rows of the dimension ``found`` that ``stored`` lacks, null equal to null, keyed after its largest key.
+
+    ``found`` is numbered without gaps, so the new members keep their order
+    and close up: each loses as many numbers as known members stand before it.
+    """
+    known = lookup(found, stored.select(*pair, F.lit(True).alias("known")), pair, null_safe=True, how="left")
+    after = max_existing_key(stored, key)
+    # A dimension holds the distinct pairs of its labels and is small.
+    new = known.where("known is null")
+    rank = F.row_number().over(Window.orderBy(key))
+    return new.select((rank + F.lit(after)).cast("long").alias(key), *pair)
+
+
+def append(staging: DataFrame, warehouse, bounds: tuple[int, int, int]) -> dict[str, int]:
+    """Add a load to a stored staged star: staging rows, new dimension members, then its facts.
+
+    ``staging`` has keys from 1 on, within ``bounds``; each load's keys follow
+    those of the loads before.  Stored rows stay as they are, and new staging
+    rows meet only animal rows of their own load, so an event that an earlier
+    load brought is not multiplied.
+    """
+    after = max_existing_key(warehouse.read("temp_table"), "temp_key")
+    shifted = staging.withColumn("temp_key", F.col("temp_key") + F.lit(after))
+    counts = {"temp_table": warehouse.append(shifted, "temp_table")}
+    rows = warehouse.read("temp_table").where(F.col("temp_key") > after)
+    within = (bounds[0] + after, bounds[1] + after, bounds[2])
+    counts["animaldimension"] = warehouse.append(dim_animal(rows), "animaldimension")
+    for name, build_dimension, key, pair in (("timingdimension", dim_time, "time_dim_key", TIME_PAIR), ("outcomedimension", dim_outcome, "outcome_dim_key", OUTCOME_PAIR)):
+        new = materialize(_new_members(build_dimension(rows, within), warehouse.read(name), key, pair))
+        counts[name] = warehouse.append(new, name)
+    last = max_existing_key(warehouse.read("outcomesfact"), "outcomesfact_key")
+    own = warehouse.read("animaldimension").where(F.col("animal_dim_key") > after)
+    facts = fact(rows, own, warehouse.read("timingdimension"), warehouse.read("outcomedimension"), within, last)
+    counts["outcomesfact"] = warehouse.append(facts if warehouse.kind == "path" else materialize(facts), "outcomesfact")
+    return counts
+
+
 def described_facts(warehouse) -> DataFrame:
     """The stored facts with the values of their animal, time and outcome rows."""
     facts = warehouse.read("outcomesfact").join(warehouse.read("animaldimension"), "animal_dim_key")

@@ -20,6 +20,7 @@ from __future__ import annotations
 import csv
 import io
 import json
+import re
 import sys
 import time
 import urllib.request
@@ -53,6 +54,26 @@ def fetch(url: str, timeout: float = 60.0) -> bytes:
     raise OSError(f"fetching {url} failed after {RETRIES} attempts: {last}")
 
 
+def record_texts(page: str) -> list[str]:
+    """The elements of a JSON array as they are written, so that 1.10 stays 1.10."""
+    after_blanks = lambda at: re.compile(r"[ \t\r\n]*").match(page, at).end()
+    at = after_blanks(0)
+    if page[at : at + 1] != "[":
+        raise ValueError(f"page is not a JSON array: {page[:200]}")
+    at, records = after_blanks(at + 1), []
+    if page[at : at + 1] == "]":
+        return records
+    while True:
+        _, end = json.JSONDecoder().raw_decode(page, at)
+        records.append(page[at:end])
+        at = after_blanks(end)
+        if page[at : at + 1] == "]":
+            return records
+        if page[at : at + 1] != ",":
+            raise ValueError(f"page breaks off after record {len(records)}")
+        at = after_blanks(at + 1)
+
+
 class _Part(InputPartition):
     def __init__(self, index: int, value):
         self.index = index
@@ -119,16 +140,13 @@ class PagedJsonReader(DataSourceReader):
             end *= 2
         return [_Part(i, offset) for i, offset in enumerate(range(0, end, self.limit))]
 
-    def _records(self, limit: int, offset: int) -> list:
-        page = json.loads(fetch(self.template.format(limit=limit, offset=offset, order=self.order)).decode("utf-8") or "[]")
-        if not isinstance(page, list):
-            raise ValueError(f"page at offset {offset} is not a JSON array")
-        return page
+    def _records(self, limit: int, offset: int) -> list[str]:
+        return record_texts(fetch(self.template.format(limit=limit, offset=offset, order=self.order)).decode("utf-8") or "[]")
 
     def read(self, partition):
         offset = partition.value
         for pos, record in enumerate(self._records(self.limit, offset)):
-            yield (offset, pos, json.dumps(record, ensure_ascii=False))
+            yield (offset, pos, record)
 
 
 class PagedJsonSource(DataSource):

@@ -2,7 +2,8 @@
 
 A ``Warehouse`` names where tables live:
 
-* ``path``     Parquet folders below a root URI (any Hadoop file system);
+* ``path``     Parquet folders below a root URI (any Hadoop file system); tables can also hold
+               the rows that earlier loads wrote below the folders ``earlier``, which stay as they are;
 * ``catalog``  tables of a catalog database (``saveAsTable``);
 * ``jdbc``     tables of a JDBC database, with connection properties from the caller.
 
@@ -27,10 +28,17 @@ class Warehouse:
     location: str
     kind: str = "path"
     properties: dict[str, str] = field(default_factory=dict)
+    earlier: list[str] = field(default_factory=list)
+    _written: dict[str, str] = field(default_factory=dict, repr=False)
 
     def _path(self, name: str) -> str:
         return f"{self.location.rstrip('/')}/{name}"
 
+    def _paths(self, name: str) -> list[str]:
+        """All folders with rows of a table: those of earlier loads, unless replaced, and its own once written."""
+        before = [] if self._written.get(name) == "overwrite" else [f"{folder}/{name}" for folder in self.earlier]
+        return [*before, self._path(name)] if name in self._written or not self.earlier else before
+
     def _qualified(self, name: str) -> str:
         return f"{self.location}.{name}" if self.location else name
 
@@ -46,7 +54,7 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         if self.kind == "path":
-            return self.spark.read.parquet(self._path(name))
+            return self.spark.read.parquet(*self._paths(name))
         if self.kind == "catalog":
             return self.spark.table(self._qualified(name))
         return self.spark.read.jdbc(self.location, name, properties=self.properties)
@@ -57,6 +65,8 @@ class Warehouse:
     def _write(self, df: DataFrame, name: str, mode: str) -> None:
         if self.kind == "path":
             self._writer(df, mode).parquet(self._path(name))
+            if mode == "overwrite" or name not in self._written:
+                self._written[name] = mode
         elif self.kind == "catalog":
             self._writer(df, mode).saveAsTable(self._qualified(name))
         else:
