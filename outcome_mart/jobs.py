@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from outcome_mart import schemas
 from outcome_mart.functions.dates import local_date
-from outcome_mart.plans import cleaning, daily_star, export_quality, profiles, propensity, reconcile, row_star, staged_star, staging, star_reports, stays
+from outcome_mart.plans import animal_history, cleaning, daily_star, event_master, export_quality, profiles, propensity, reconcile, row_star, staged_star, staging, star_reports, stays
 from outcome_mart.session import checkpoint_root, materialize, warehouse_dir
 from outcome_mart.sources import feed, live_feed
 from outcome_mart.sources.export import export_cells, null_tokens_to_null, read_table, scan_csv
@@ -640,6 +640,43 @@ def feed_export_reconcile(spark: SparkSession, source_dir: str, run_date: _dt.da
     return reconcile.feed_export_reconcile(feed_clean(spark, source_dir, run_date), _lines_unkeyed(spark, source_dir))
 
 
+def outcome_event_master(spark: SparkSession, source_dir: str, run_date: _dt.date | str | None = None) -> DataFrame:
+    """Every outcome event of one feed run, the export and earlier staging rows, with its best known values."""
+    return event_master.event_master([
+        event_master.from_feed(feed_clean(spark, source_dir, run_date)),
+        event_master.from_staging(_lines_unkeyed(spark, source_dir), "src_line"),
+        event_master.from_staging(read_table(spark, source_dir, "staged_history"), "temp_key"),
+    ])
+
+
+def apply_run_to_history(spark: SparkSession, source_dir: str, run_date: _dt.date | str) -> None:
+    """Bring the stored history of animal descriptions up to one feed run.
+
+    The run's entry holds the versions that it ended and those current after
+    it, so applying a run again replaces what it did the first time.  Runs
+    are applied in date order; after a correction, apply the later ones again.
+    """
+    history = Versions(spark, f"{warehouse_dir(spark)}/animal_history")
+    day = str(run_date)
+    before = max((d for d in history.entries() if d < day), default=None)
+    current = spark.read.parquet(f"{history.folders(before)[0]}/current") if before else spark.createDataFrame([], animal_history.VERSION)
+    changes = materialize(animal_history.compared(current, animal_history.descriptions(feed_clean(spark, source_dir, run_date))))
+    folder = history.new_folder()
+    animal_history.ended(changes, run_date).write.parquet(f"{folder}/ended")
+    animal_history.current(changes, run_date).write.parquet(f"{folder}/current")
+    history.publish([folder], day)
+
+
+def animal_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each animal's description over all feed runs, applied one after the other."""
+    days = sorted(r.run_date for r in read_table(spark, source_dir, "feed_pages").select("run_date").distinct().collect())
+    for day in days:
+        apply_run_to_history(spark, source_dir, day)
+    runs = Versions(spark, f"{warehouse_dir(spark)}/animal_history").entries()
+    parts = [f"{folders[0]}/ended" for folders in runs.values()] + [f"{runs[day][0]}/current" for day in [max(runs, default=None)] if day]
+    return spark.read.schema(animal_history.VERSION).parquet(*parts) if parts else spark.createDataFrame([], animal_history.VERSION)
+
+
 # --- the accumulated staging table ---------------------------------------------
 
 # Load time stamped on staging rows by the packaged staging jobs.
@@ -717,6 +754,18 @@ def stream_daily_outcome_counts(spark: SparkSession, source_dir: str) -> DataFra
     return spark.read.parquet(table)
 
 
+def stream_animals_in_care(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream intakes and outcomes into a current table of each animal's last event; returns the animals in care."""
+    intakes, export = _table_path(source_dir, "intake_events"), _table_path(source_dir, "outcome_export")
+    table, ckpt = _stream_dirs(spark, "animals_in_care", intakes)
+    came = loads.read_stream(spark, intakes, schemas.INTAKES, max_files_per_trigger=1)
+    left = loads.read_stream(spark, export, schemas.EXPORT, max_files_per_trigger=1)
+    came = null_tokens_to_null(came, stays.INTAKE_TEXT_COLUMNS)
+    left = null_tokens_to_null(left, schemas.EXPORT_TEXT_COLUMNS)
+    loads.run(stays.care_events(came, left), loads.last_event_writer(table), ckpt)
+    return stays.in_care(loads.read_table(spark, table, stays.LAST_EVENT))
+
+
 def feed_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream feed records into a current table with the latest record per event; returns it."""
     source = _table_path(source_dir, "feed_records")

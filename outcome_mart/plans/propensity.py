@@ -16,6 +16,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from outcome_mart.session import materialize
+
 ADOPTION = "Adoption"
 CATEGORICAL = ["animal_type", "reprod", "gender", "breed_main", "color_main", "age_band", "month_name"]
 NUMERIC = ["age_years", "age_missing", "named", "shelter_named", "mixed_breed", "hour", "weekday", "hour_day"]
@@ -73,18 +75,20 @@ def pipeline(max_iter: int = 25) -> Pipeline:
     return Pipeline(stages=[indexer, encoder, assembler, model])
 
 
-def _rare_to_other(train: DataFrame, rows: DataFrame, col: str) -> DataFrame:
-    """Levels of ``col`` seen fewer than MIN_LEVEL_COUNT times in training become ``other``.
+def _rare_to_other(train: DataFrame, rows: DataFrame, col: str, min_count: int) -> DataFrame:
+    """Levels of ``col`` seen fewer than ``min_count`` times in training become ``other``.
 
     The kept-level table holds at most one row per distinct level; it is
     joined by shuffle or, when small, broadcast by adaptive execution.
     """
-    kept = train.groupBy(col).count().where(F.col("count") >= MIN_LEVEL_COUNT).select(col, F.lit(True).alias("__keep"))
+    kept = train.groupBy(col).count().where(F.col("count") >= min_count).select(col, F.lit(True).alias("__keep"))
     joined = rows.join(kept, col, "left")
     return joined.withColumn(col, F.when(F.col("__keep"), F.col(col)).otherwise(F.lit("other"))).drop("__keep")
 
 
-def score_held_out(staging_with_lines: DataFrame, model_path: str, holdout_every: int = 5, max_iter: int = 25) -> DataFrame:
+def score_held_out(
+    staging_with_lines: DataFrame, model_path: str, holdout_every: int = 5, max_iter: int = 25, min_level_count: int = MIN_LEVEL_COUNT
+) -> DataFrame:
     """Train on lines whose ``src_line`` is not a multiple of ``holdout_every``; score the rest.
 
     Input: staging rows with ``src_line``; only lines with an outcome type
@@ -92,7 +96,9 @@ def score_held_out(staging_with_lines: DataFrame, model_path: str, holdout_every
     an earlier one) and the held-out lines are scored with the saved copy,
     which carries no training summary (a summary holds the session, which
     cannot always be shipped to executors).  Output: ``src_line, p_adoption``
-    for every held-out line.
+    for every held-out line.  Breeds and colors seen fewer than
+    ``min_level_count`` times in training count as one.  Without training
+    lines there is no model, and every held-out line gets an even chance.
     """
     labelled = features(staging_with_lines.where(F.col("outcome_type").isNotNull())).withColumn(
         "label", (F.col("outcome_type") == F.lit(ADOPTION)).cast("double")
@@ -102,8 +108,12 @@ def score_held_out(staging_with_lines: DataFrame, model_path: str, holdout_every
     test = labelled.where(held)
     for c in ("breed_main", "color_main"):
         train_levels = train
-        train = _rare_to_other(train_levels, train, c)
-        test = _rare_to_other(train_levels, test, c)
+        train = _rare_to_other(train_levels, train, c, min_level_count)
+        test = _rare_to_other(train_levels, test, c, min_level_count)
+    # Stored once: fitting reads the rows again and again.
+    train = materialize(train)
+    if train.isEmpty():
+        return test.select(F.col("src_line").cast("long"), F.lit(0.5).alias("p_adoption"))
     fitted = pipeline(max_iter).fit(train)
     fitted.stages[-1].write().overwrite().save(model_path)
     model = PipelineModel(stages=fitted.stages[:-1] + [LogisticRegressionModel.load(model_path)])

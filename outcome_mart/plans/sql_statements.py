@@ -683,3 +683,28 @@ CSV_STAR_LOAD_SQL = f"""WITH {STAGED_STAR_CTE}
 SELECT row_number() OVER (ORDER BY f.temp_key, f.animal_dim_key) AS outcomesfact_key, a.animal_id, a.animal_type, a.animal_name, a.dob, a.breed,
        a.color, a.reprod, a.gender, a.timestmp, t.monthh, t.yearr, o.outcome_type, o.outcome_subtype
 FROM fact f JOIN staged a ON f.animal_dim_key = a.temp_key JOIN dim_time t USING (time_dim_key) JOIN dim_outcome o USING (outcome_dim_key)"""
+
+ANIMALS_IN_CARE_SQL = f"""WITH {STAYS_CTE}
+SELECT animal_id, animal_type, intake_type, intake_id, intake_at FROM shelter_stays WHERE status = 'open'"""
+
+_MASTER_VALUES = ["animal_type", "animal_name", "dob", "breed", "color", "reprod", "gender", "outcome_type", "outcome_subtype"]
+
+OUTCOME_EVENT_MASTER_SQL = f"""WITH {FEED_CLEAN_CTE}, {STAGED_CTE},
+rows_of_all AS (
+  SELECT 1 AS source, feed_ord AS place, animal_id, datetime AS event_time, animal_type, name AS animal_name, dob, breed, color, reprod, gender,
+         outcome_type, NULL AS outcome_subtype FROM clean
+  UNION ALL SELECT 2, temp_key, animal_id, timestmp, {", ".join(_MASTER_VALUES)} FROM staged
+  UNION ALL SELECT 3, temp_key, animal_id, timestmp, {", ".join(_MASTER_VALUES)} FROM staged_history
+),
+last_rows AS (
+  SELECT * REPLACE (trim(animal_id, ' ') AS animal_id, nullif(animal_name, 'Name_less') AS animal_name, nullif(outcome_subtype, 'Not_Available') AS outcome_subtype)
+  FROM rows_of_all WHERE animal_id IS NOT NULL AND event_time IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY source, trim(animal_id, ' '), event_time ORDER BY place DESC) = 1
+)
+SELECT e.animal_id, e.event_time,
+       {", ".join(f"coalesce(f.{c}, s.{c}, h.{c}" + {"animal_name": ", 'Name_less'", "outcome_subtype": ", 'Not_Available'"}.get(c, "") + f") AS {c}" for c in _MASTER_VALUES)},
+       CAST((f.source IS NOT NULL)::INT + (s.source IS NOT NULL)::INT + (h.source IS NOT NULL)::INT AS INTEGER) AS n_sources
+FROM (SELECT DISTINCT animal_id, event_time FROM last_rows) e
+LEFT JOIN last_rows f ON f.source = 1 AND f.animal_id = e.animal_id AND f.event_time = e.event_time
+LEFT JOIN last_rows s ON s.source = 2 AND s.animal_id = e.animal_id AND s.event_time = e.event_time
+LEFT JOIN last_rows h ON h.source = 3 AND h.animal_id = e.animal_id AND h.event_time = e.event_time"""

@@ -12,6 +12,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from outcome_mart import schemas
 from outcome_mart.operators.keys import dense_rank_key, max_existing_key
@@ -116,7 +117,7 @@ def merge_into(
     """
     from outcome_mart.session import materialize
 
-    table = spark.read.parquet(path)
+    table = _stored(spark, path)
     after = max_existing_key(table, "temp_key")
     sources = cleaned.where(F.col("animal_id").isNotNull() & F.col("animal_type").isNotNull() & F.col("timestmp").isNotNull())
     touched = [r[0] for r in sources.select(key_bucket(buckets).alias(BUCKET)).distinct().collect()]
@@ -130,4 +131,9 @@ def merge_into(
 
 def read_bucketed(spark, path: str) -> DataFrame:
     """The staging table without its bucket column."""
-    return spark.read.parquet(path).drop(BUCKET)
+    return _stored(spark, path).drop(BUCKET)
+
+
+def _stored(spark, path: str) -> DataFrame:
+    """The bucketed table; an empty one has no files that tell its columns."""
+    return spark.read.schema(T.StructType([*schemas.STAGING_LOADED.fields, T.StructField(BUCKET, T.IntegerType())])).parquet(path)

@@ -60,6 +60,11 @@ EXPORT_CSV_HEADERS = [
 
 EXPORT = struct(("src_line", L), *[(c, S) for c in EXPORT_TEXT_COLUMNS])
 
+INTAKES = struct(
+    ("intake_id", L),
+    *[(c, S) for c in ("animal_id", "intake_time", "intake_type", "intake_condition", "animal_type", "age_upon_intake")],
+)
+
 # The eleven fields every feed record is projected onto (the feed has no subtype).
 FEED_FIELDS = [
     "animal_id",
