@@ -331,9 +331,14 @@ def _stored_snapshot(spark: SparkSession, day: _dt.date) -> DataFrame:
     return daily_star.read_snapshot(spark, folders[0], day)
 
 
-def feed_extract_snapshot(spark: SparkSession, source_dir: str, run_date: _dt.date | str | None = None) -> DataFrame:
+def feed_extract_snapshot(
+    spark: SparkSession, source_dir: str, run_date: _dt.date | str | None = None, root: str | None = None
+) -> DataFrame:
     """Extract one run of the feed and store it as that date's snapshot; returns the extracted rows.
 
+    With ``root``, the snapshot goes below that folder and not to the one
+    place where the daily jobs look for it; other dates there stay.
+
     The rows are the projected records as extracted; reading the stored
     snapshot back (``snapshot_read``) applies the null-token rule of the
     original reader on top.
@@ -341,7 +346,10 @@ def feed_extract_snapshot(spark: SparkSession, source_dir: str, run_date: _dt.da
     pages, records = _feed(spark, source_dir)
     day = _run_date(pages, run_date)
     rows = materialize(feed.extract(pages, records, day))
-    _store_snapshot(spark, rows, day)
+    if root:
+        daily_star.write_snapshot(rows, root)
+    else:
+        _store_snapshot(spark, rows, day)
     return rows
 
 
