@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from outcome_mart.session import checkpoint_root
 
-_stored: list[str] = []
+#: Paths that this process has stored and not released.
+made: list[str] = []
 
 
 def new_path(spark: SparkSession, name: str) -> str:
     """A path below the shared folder that no other run uses."""
     path = f"{checkpoint_root(spark)}/corpus/{name}-{uuid.uuid4().hex}"
-    _stored.append(path)
+    made.append(path)
     return path
 
 
@@ -30,9 +31,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def release(spark: SparkSession) -> None:
-    """Delete the tables that this process stored; results that read them must be written by then."""
+def release(spark: SparkSession, since: int = 0, keep: str | None = None) -> None:
+    """Delete the tables that this process stored, from number ``since`` on and but for ``keep``.
+
+    Results that read them must be written by then.
+    """
     conf = spark._jsc.hadoopConfiguration()
-    while _stored:
-        path = spark._jvm.org.apache.hadoop.fs.Path(_stored.pop())
-        path.getFileSystem(conf).delete(path, True)
+    for path in [p for p in made[since:] if p != keep]:
+        made.remove(path)
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(conf).delete(folder, True)
