@@ -8,22 +8,38 @@ executor costs only tasks of the current stage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outcome_mart.llm import line_runs, packing, phrase_index, quality, simhash
+from outcome_mart.llm import line_runs, packing, phrase_index, quality, simhash, storage
 from outcome_mart.llm.storage import stored
 
 
-def _only(docs: DataFrame, decisions: DataFrame, keep: str) -> DataFrame:
-    """Rows of ``docs`` whose ``doc_id`` the stored ``decisions`` do not reject; rows without an id stay."""
-    rejected = stored(decisions.where(~F.expr(keep)).select("doc_id").distinct(), "rejected")
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+ROW = "_pipeline_row"
+
+
+def _rejecting(docs: DataFrame, decide: Callable[[DataFrame], DataFrame], keep: str) -> DataFrame:
+    """Rows of ``docs`` without those that ``decide`` rejects.
+
+    Documents may lack an id or share one, so ``decide`` gets the rows with
+    their own number as ``doc_id``.
+    """
+    rows = stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-rows")
+    decisions = decide(rows.withColumnsRenamed({"doc_id": "_given_id", ROW: "doc_id"}))
+    rejected = stored(decisions.where(~F.expr(keep)).select(F.col("doc_id").alias(ROW)), "rejected")
+    return rows.join(rejected, ROW, "left_anti").select(*docs.columns)
 
 
 def drop_poor_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that a language model of trusted text finds as likely as trusted ones."""
-    return _only(docs, quality.classify(docs, spark.read.parquet(f"{folder}/labels.parquet")), "keep")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").withColumnRenamed("doc_id", "_given_id")
+
+    def decide(rows: DataFrame) -> DataFrame:
+        return quality.classify(rows, rows.select("doc_id", "_given_id").join(labels, "_given_id"))
+
+    return _rejecting(docs, decide, "keep")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -33,15 +49,14 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the least id of every group of near-duplicates."""
-    groups = simhash.near_duplicates(docs, shingle_words=4, max_distance=4)
-    return _only(docs, groups, "doc_id = component_id")
+    """The first document of every group of near-duplicates; rows repeated under one id are a group too."""
+    return _rejecting(docs, lambda rows: simhash.near_duplicates(rows, shingle_words=4, max_distance=4), "doc_id = component_id")
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that share no ten consecutive words with a benchmark item."""
-    index = phrase_index.build_index(docs)
-    return _only(docs, phrase_index.find_phrases(index, spark.read.parquet(f"{folder}/benchmark.parquet")), "n_hit = 0")
+    benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
+    return _rejecting(docs, lambda rows: phrase_index.find_phrases(phrase_index.build_index(rows), benchmark), "n_hit = 0")
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -61,6 +76,9 @@ STAGES = [
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over the documents in ``folder``; returns the packed batches."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
+    before = len(storage.made)
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, folder), name.replace(" ", "-").lower())
+        # All that this run stored but the stage's result has served its purpose.
+        storage.release(spark, before, keep=storage.made[-1])
     return docs
