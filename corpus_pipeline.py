@@ -17,27 +17,41 @@ from outcome_mart.llm import line_runs, packing, phrase_index, quality, simhash,
 from outcome_mart.llm.storage import stored
 
 
-ROW = "_pipeline_row"
+ROW, PLACE = "_pipeline_row", "_pipeline_place"
 
 
-def _rejecting(docs: DataFrame, decide: Callable[[DataFrame], DataFrame], keep: str) -> DataFrame:
-    """Rows of ``docs`` without those that ``decide`` rejects.
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs``, as read from Parquet, with a hash of each row's id and text.
 
-    Documents may lack an id or share one, so ``decide`` gets the rows with
-    their own number as ``doc_id``.
+    Documents may lack an id or share one, so decisions go by this hash; it
+    is the same in every run and needs no stored copy of the texts.
     """
-    rows = stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-rows")
+    return docs.withColumn(ROW, F.xxhash64("doc_id", "text", F.col("doc_id").isNull(), F.col("text").isNull()))
+
+
+def _rejecting(docs: DataFrame, decide: Callable[[DataFrame], DataFrame], keep: str) -> DataFrame:
+    """Rows of ``docs`` without those that ``decide`` rejects; it gets their hashes as ``doc_id``."""
+    rows = _numbered(docs)
     decisions = decide(rows.withColumnsRenamed({"doc_id": "_given_id", ROW: "doc_id"}))
-    rejected = stored(decisions.where(~F.expr(keep)).select(F.col("doc_id").alias(ROW)), "rejected")
+    rejected = stored(decisions.where(~F.expr(keep)).select(F.col("doc_id").alias(ROW)).distinct(), "rejected")
     return rows.join(rejected, ROW, "left_anti").select(*docs.columns)
 
 
+def _without_repeats(docs: DataFrame) -> DataFrame:
+    """``docs``, as read from Parquet, with one of the rows that repeat an id and text."""
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    rows = _numbered(docs.select("*", place.alias(PLACE)))
+    first = rows.groupBy(ROW).agg(F.min(PLACE).alias("_first"), F.count("*").alias("_rows")).where("_rows > 1")
+    others = rows.select(ROW, PLACE).join(first, ROW).where(F.col(PLACE) != F.col("_first")).select(PLACE)
+    return rows.join(stored(others, "repeated-rows"), PLACE, "left_anti").select(*docs.columns)
+
+
 def drop_poor_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that a language model of trusted text finds as likely as trusted ones."""
     labels = spark.read.parquet(f"{folder}/labels.parquet").withColumnRenamed("doc_id", "_given_id")
 
     def decide(rows: DataFrame) -> DataFrame:
-        return quality.classify(rows, rows.select("doc_id", "_given_id").join(labels, "_given_id"))
+        return quality.classify(rows, rows.select("doc_id", "_given_id").distinct().join(labels, "_given_id"))
 
     return _rejecting(docs, decide, "keep")
 
@@ -49,8 +63,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The first document of every group of near-duplicates; rows repeated under one id are a group too."""
-    return _rejecting(docs, lambda rows: simhash.near_duplicates(rows, shingle_words=4, max_distance=4), "doc_id = component_id")
+    """One document of every group of near-duplicates; rows repeated under one id are a group too."""
+    return _rejecting(_without_repeats(docs), lambda rows: simhash.near_duplicates(rows, shingle_words=4, max_distance=4), "doc_id = component_id")
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
