@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from outcome_mart import schemas
 from outcome_mart.functions.dates import local_date
-from outcome_mart.plans import animal_history, cleaning, daily_star, event_master, export_quality, profiles, propensity, reconcile, row_star, staged_star, staging, star_reports, stays
+from outcome_mart.plans import animal_history, cleaning, daily_star, event_master, export_quality, profiles, propensity, reconcile, row_star, staged_star, staging, star_reports, stay_length, stays
 from outcome_mart.session import checkpoint_root, materialize, warehouse_dir
 from outcome_mart.sources import feed, live_feed
 from outcome_mart.sources.export import export_cells, null_tokens_to_null, read_table, scan_csv
@@ -609,10 +609,14 @@ def outcome_code_map(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- stays ---------------------------------------------------------------------
 
 
+def _stays(spark: SparkSession, source_dir: str, *details: str) -> DataFrame:
+    intakes = null_tokens_to_null(read_table(spark, source_dir, "intake_events"), stays.INTAKE_TEXT_COLUMNS)
+    return stays.shelter_stays(intakes, _lines_unkeyed(spark, source_dir), *details)
+
+
 def shelter_stays(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every intake with the outcome that ended the stay, if there is one."""
-    intakes = null_tokens_to_null(read_table(spark, source_dir, "intake_events"), stays.INTAKE_TEXT_COLUMNS)
-    return stays.shelter_stays(intakes, _lines_unkeyed(spark, source_dir))
+    return _stays(spark, source_dir)
 
 
 def intake_to_outcome_days(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -791,3 +795,10 @@ def adoption_propensity_model(spark: SparkSession, source_dir: str) -> DataFrame
     """Probability of adoption for held-out export lines, from a model of the other lines."""
     model_path = f"{warehouse_dir(spark)}/models/adoption_propensity"
     return propensity.score_held_out(cleaning.staged_rows(_cells(spark, source_dir)), model_path)
+
+
+def stay_length_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days that held-out intakes are likely to stay in care, from a model of the other stays."""
+    known = stay_length.at_intake(_stays(spark, source_dir, *stay_length.INTAKE_DETAILS), holdout_every=5)
+    model = stay_length.fit(known, f"{warehouse_dir(spark)}/models/stay_length")
+    return stay_length.predict(known.where("held"), model)
