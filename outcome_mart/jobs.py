@@ -624,6 +624,11 @@ def intake_to_outcome_days(spark: SparkSession, source_dir: str) -> DataFrame:
     return stays.intake_to_outcome_days(shelter_stays(spark, source_dir))
 
 
+def outcome_chance_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chance of each kind of outcome by each day after intake, per animal type."""
+    return stays.outcome_chance_by_day(shelter_stays(spark, source_dir))
+
+
 def daily_shelter_census(spark: SparkSession, source_dir: str) -> DataFrame:
     """Animals in care at the end of each day per animal type, with arrivals and departures."""
     return stays.daily_census(materialize(stays.daily_movements(shelter_stays(spark, source_dir))))

@@ -708,3 +708,22 @@ FROM (SELECT DISTINCT animal_id, event_time FROM last_rows) e
 LEFT JOIN last_rows f ON f.source = 1 AND f.animal_id = e.animal_id AND f.event_time = e.event_time
 LEFT JOIN last_rows s ON s.source = 2 AND s.animal_id = e.animal_id AND s.event_time = e.event_time
 LEFT JOIN last_rows h ON h.source = 3 AND h.animal_id = e.animal_id AND h.event_time = e.event_time"""
+
+OUTCOME_CHANCE_BY_DAY_SQL = f"""WITH {STAYS_CTE},
+known AS (SELECT *, CAST(intake_at AS DATE) AS came, CAST(outcome_at AS DATE) AS went FROM shelter_stays WHERE status IN ('closed', 'open')),
+lasting AS (SELECT animal_type, outcome_type, status, coalesce(stay_days, (SELECT max(greatest(came, went)) FROM known) - came) AS days FROM known),
+days AS (SELECT animal_type, unnest(range(max(days) + 1)) AS day FROM lasting WHERE status = 'closed' GROUP BY animal_type),
+risk AS (
+  SELECT d.animal_type, d.day, count(*) AS at_risk, count(*) FILTER (l.status = 'closed' AND l.days = d.day) AS gone
+  FROM days d JOIN lasting l ON l.animal_type IS NOT DISTINCT FROM d.animal_type AND l.days >= d.day GROUP BY ALL
+),
+staying AS (
+  SELECT *, coalesce(product(1 - gone / at_risk) OVER (PARTITION BY animal_type ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 1) AS before
+  FROM risk
+),
+left_by AS (SELECT animal_type, outcome_type, days, count(*) AS n FROM lasting WHERE status = 'closed' GROUP BY ALL),
+kinds AS (SELECT DISTINCT animal_type, outcome_type FROM left_by)
+SELECT s.animal_type, k.outcome_type, CAST(s.day AS INT) AS day, s.at_risk,
+  sum(s.before * coalesce(l.n, 0) / s.at_risk) OVER (PARTITION BY s.animal_type, k.outcome_type ORDER BY s.day) AS chance
+FROM staying s JOIN kinds k ON k.animal_type IS NOT DISTINCT FROM s.animal_type
+LEFT JOIN left_by l ON l.animal_type IS NOT DISTINCT FROM s.animal_type AND l.outcome_type IS NOT DISTINCT FROM k.outcome_type AND l.days = s.day"""

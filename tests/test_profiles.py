@@ -31,6 +31,7 @@ CASES = [
     ("adoption_returns_by_band", jobs.adoption_returns_by_band, sql.ADOPTION_RETURNS_BY_BAND_SQL),
     ("export_quality_report", jobs.export_quality_report, sql.EXPORT_QUALITY_REPORT_SQL),
     ("shelter_stays", jobs.shelter_stays, sql.SHELTER_STAYS_SQL),
+    ("outcome_chance_by_day", jobs.outcome_chance_by_day, sql.OUTCOME_CHANCE_BY_DAY_SQL),
     ("intake_to_outcome_days", jobs.intake_to_outcome_days, sql.INTAKE_TO_OUTCOME_DAYS_SQL),
     ("daily_shelter_census", jobs.daily_shelter_census, sql.DAILY_SHELTER_CENSUS_SQL),
 ]
