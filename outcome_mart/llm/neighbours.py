@@ -9,17 +9,19 @@ width changes - until no vector nearer than the k-th best found so far is
 likely to have been missed.
 
 The index is a table of shards, each with the sorted arrays of some
-thousands of vectors.  Queries are sent to all shards in blocks of bounded
-size; every shard answers with its k nearest, and the nearest of those win.
+thousands of vectors.  Queries meet all shards in blocks of bounded size;
+every shard answers with its k nearest, and the nearest of those win.  A task
+remembers how near its earlier shards came, so that the windows in later ones
+stay narrow.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,42 +45,51 @@ def usable(vectors: DataFrame) -> DataFrame:
     """``vec_id`` and ``embedding`` of the vectors that can be compared.
 
     Vectors that are null, all zero, or hold a null or non-finite component
-    take no part, nor do those of another length than most.
+    take no part.  Vectors of different lengths are never near each other.
     """
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    rows = rows.where(F.col("vec_id").isNotNull() & F.coalesce(finite, F.lit(False)) & F.exists("embedding", lambda x: x != 0))
-    sizes = rows.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return rows.where(F.size("embedding") == (sizes[0] if sizes else 0))
+    return rows.where(F.col("vec_id").isNotNull() & F.coalesce(finite, F.lit(False)) & F.exists("embedding", lambda x: x != 0))
 
 
-def _matrix(column: pa.Array) -> np.ndarray:
-    return column.flatten().to_numpy().reshape(len(column), -1)
+def _by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ids and vectors of every batch, those of each vector length by themselves."""
+    for batch in batches:
+        lengths = pc.list_value_length(batch["embedding"])
+        for length in pc.unique(lengths):
+            rows = batch.filter(pc.equal(lengths, length))
+            yield rows["vec_id"].to_numpy(), rows["embedding"].flatten().to_numpy().reshape(len(rows), -1)
+
+
+def _packed(*arrays: np.ndarray) -> list[pa.Array]:
+    return [pa.array([np.ascontiguousarray(x).tobytes()]) for x in arrays]
 
 
 def build_index(vectors: DataFrame) -> DataFrame:
     """Stored shards of sorted projections of all ``usable`` vectors."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if len(batch):
-                points = _matrix(batch["embedding"])
-                values = (points @ _lines(points.shape[1])).T
-                orders = np.argsort(values, axis=1, kind="stable")
-                parts = batch["vec_id"].to_numpy(), points, orders.astype(np.int32), np.take_along_axis(values, orders, axis=1)
-                yield pa.RecordBatch.from_arrays([pa.array([np.ascontiguousarray(x).tobytes()]) for x in parts], ["ids", "vectors", "orders", "projected"])
+        for ids, points in _by_length(batches):
+            values = (points @ _lines(points.shape[1])).T
+            orders = np.argsort(values, axis=1, kind="stable")
+            parts = _packed(ids, points, orders.astype(np.int32), np.take_along_axis(values, orders, axis=1))
+            yield pa.RecordBatch.from_arrays(parts, ["ids", "vectors", "orders", "projected"])
 
     return stored(vectors.mapInArrow(run, SHARD), "neighbour-index")
 
 
-def _nearest(ids, points, orders, projected, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and distances of the k nearest in one shard, nearest first; ties go to smaller ids."""
+def _nearest(ids, points, orders, projected, query_id: int, query: np.ndarray, k: int, known: float) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and distances of the k nearest in one shard, nearest first; ties go to smaller ids.
+
+    The query already has k vectors within the distance ``known``, so the
+    windows need not widen beyond it.
+    """
     n = len(ids)
     centre = query @ _lines_of(len(query))
     hits, distances = np.zeros(n, np.int64), np.full(n, np.inf)
     left = right = np.array([np.searchsorted(row, c) for row, c in zip(projected, centre)])
     # The first window takes in about a tenth of a typical line.
-    half = (projected[:, -1] - projected[:, 0]).mean() / 20 or 1.0
+    half = min((projected[:, -1] - projected[:, 0]).mean() / 20, REACH * known) or 1.0
     while True:
         wider_left = np.array([np.searchsorted(row, c - half, "left") for row, c in zip(projected, centre)])
         wider_right = np.array([np.searchsorted(row, c + half, "right") for row, c in zip(projected, centre)])
@@ -89,7 +100,7 @@ def _nearest(ids, points, orders, projected, query_id: int, query: np.ndarray, k
         distances[verify] = np.sqrt(((points[verify] - query) ** 2).sum(axis=1))
         everything = (right - left).min() == n
         kth = np.partition(distances, k - 1)[k - 1] if n >= k else np.inf
-        if everything or half >= REACH * kth:
+        if everything or half >= REACH * min(kth, known):
             best = np.flatnonzero(distances <= kth) if np.isfinite(kth) else np.flatnonzero(np.isfinite(distances))
             best = best[np.lexsort((ids[best], distances[best]))][:k]
             return ids[best], distances[best]
@@ -105,15 +116,15 @@ def _lines_of(dimensions: int) -> np.ndarray:
     return _known_lines[dimensions]
 
 
-def _blocks(queries: DataFrame) -> Iterator[tuple[list[int], np.ndarray]]:
-    ids, points = [], []
-    for row in queries.toLocalIterator():
-        ids.append(row[0])
-        points.append(row[1])
-        if len(ids) == BLOCK:
-            yield ids, np.array(points)
-            ids, points = [], []
-    yield ids, np.array(points)
+def _blocks(queries: DataFrame) -> DataFrame:
+    """Stored blocks of about ``BLOCK`` queries each."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, points in _by_length(batches):
+            yield pa.RecordBatch.from_arrays(_packed(ids, points), ["query_ids", "queries"])
+
+    parts = queries.count() // BLOCK + 1
+    return stored(queries.repartition(parts).mapInArrow(run, "query_ids binary, queries binary"), "neighbour-queries")
 
 
 def search(index: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -121,27 +132,30 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
 
     ``queries`` are ``usable`` rows.  Returns ``query_id``, ``rank`` (from
     1), ``vec_id`` and ``score``, the Euclidean distance; fewer rows where
-    the index holds fewer vectors.
+    the index holds fewer vectors of the query's length.  A repeated id is
+    indexed as often as it occurs; queries should have ids of their own.
     """
-    context = index.sparkSession.sparkContext
-
-    def answers(block) -> DataFrame:
-        shared = context.broadcast(block)
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for shard in batch.to_pylist():
-                    ids = np.frombuffer(shard["ids"], np.int64)
-                    points = np.frombuffer(shard["vectors"], np.float64).reshape(len(ids), -1)
-                    orders = np.frombuffer(shard["orders"], np.int32).reshape(LINES, -1)
-                    projected = np.frombuffer(shard["projected"], np.float64).reshape(LINES, -1)
-                    for query_id, query in zip(*shared.value):
-                        near, distances = _nearest(ids, points, orders, projected, query_id, query, k)
-                        columns = pa.array(np.full(len(near), query_id)), pa.array(near), pa.array(distances)
-                        yield pa.RecordBatch.from_arrays(list(columns), ["query_id", "vec_id", "score"])
-
-        return index.mapInArrow(run, "query_id bigint, vec_id bigint, score double")
-
-    found = reduce(DataFrame.unionAll, [answers(block) for block in _blocks(queries)])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The k best distances that this task has met so far, for every query of a block.
+        met: dict[bytes, np.ndarray] = {}
+        for batch in batches:
+            for row in batch.to_pylist():
+                ids, query_ids = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["query_ids"], np.int64)
+                points = np.frombuffer(row["vectors"], np.float64).reshape(len(ids), -1)
+                block = np.frombuffer(row["queries"], np.float64).reshape(len(query_ids), -1)
+                if points.shape[1] != block.shape[1]:
+                    continue
+                orders = np.frombuffer(row["orders"], np.int32).reshape(LINES, -1)
+                projected = np.frombuffer(row["projected"], np.float64).reshape(LINES, -1)
+                best = met.setdefault(row["query_ids"], np.full((len(query_ids), k), np.inf))
+                for at, (query_id, query) in enumerate(zip(query_ids, block)):
+                    near, distances = _nearest(ids, points, orders, projected, query_id, query, k, best[at].max())
+                    best[at] = np.sort(np.append(best[at], distances))[:k]
+                    columns = pa.array(np.full(len(near), query_id)), pa.array(near), pa.array(distances)
+                    yield pa.RecordBatch.from_arrays(list(columns), ["query_id", "vec_id", "score"])
+
+    # Every block of queries meets every shard; neither side passes through the driver.
+    found = index.crossJoin(_blocks(queries)).mapInArrow(run, "query_id bigint, vec_id bigint, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

@@ -183,6 +183,15 @@ def test_nearest_vectors_recall(spark):
     assert set(got) == set(range(0, 3000, 100)) and got[100] == list(range(101, 111)) and hits >= 0.9 * 300
 
 
+def test_vectors_meet_those_of_their_own_length(spark):
+    rows = [(i, [float(i + 1)] * (2 + i % 3)) for i in range(0, 350, 50)] + [(1, [5.0])]
+    vectors = neighbours.usable(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    found = neighbours.search(neighbours.build_index(vectors), vectors).collect()
+    length = {i: len(v) for i, v in rows}
+    assert {(r.query_id, r.vec_id) for r in found} == {(a, b) for a in length for b in length if a != b and length[a] == length[b]}
+    assert all(r.score == pytest.approx(abs(r.query_id - r.vec_id) * length[r.vec_id] ** 0.5) for r in found)
+
+
 def test_bucket_lengths_are_optimal(spark):
     rng = random.Random(1)
     for _ in range(100):
