@@ -33,6 +33,7 @@ from outcome_mart.llm.storage import stored
 from outcome_mart.llm.words import NOT_BLANK
 
 TREE_SIZE = 1000
+SHARES = 1000
 HASHES_AT_ONCE = 1 << 16
 _hash = partial(xxhash.xxh64_intdigest, seed=42)
 
@@ -163,13 +164,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     null ``doc_id`` never names a group that has another id.
     """
     marked = stored(fingerprints(docs, shingle_words), "fingerprints")
-    least = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
+    least = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("least"), F.count("*").alias("n"))
     groups = components(links(least.select("fingerprint"), max_distance)).withColumnRenamed("node", "fingerprint")
     linked = least.join(groups, "fingerprint")
     named = linked.groupBy("component").agg(F.min("least").alias("component_id"))
     of_linked = groups.join(named, "component").select("fingerprint", "component_id")
     labels = least.join(of_linked, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("component_id", "least").alias("component_id")
+        "fingerprint", "n", F.coalesce("component_id", "least").alias("component_id")
     )
-    # Stored, so that the join can split a fingerprint that very many documents share.
-    return marked.join(stored(labels, "groups"), "fingerprint").select("doc_id", "fingerprint", "component_id")
+    labels = stored(labels, "groups")
+    # At most SHARES fingerprints can hold more than one in SHARES documents each.  Those few are
+    # broadcast, so that their documents stay where they are; the others meet their labels in a shuffle.
+    common = F.col("n") > marked.count() / SHARES
+    few, others = F.broadcast(labels.where(common).drop("n")), labels.where(~common).drop("n")
+    found = marked.join(few, "fingerprint").unionByName(marked.join(few, "fingerprint", "left_anti").join(others, "fingerprint"))
+    return found.select("doc_id", "fingerprint", "component_id")
