@@ -4,7 +4,9 @@ Every round replaces links by links to smaller neighbours (the
 "large-star" and "small-star" steps), which leaves one star per component
 after a number of rounds that grows with the logarithm of the longest
 chain.  Only minima per node are shuffled, never a node's whole
-neighbourhood, so a node with very many links stays cheap.
+neighbourhood, so a node with very many links stays cheap.  All joins are
+merge joins: broadcast ones would gather the nodes in the driver, several
+times a round.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ def _star(links: DataFrame, larger: bool) -> DataFrame:
     both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     near = both if larger else both.where("b < a")
     least = near.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-    moved = (both.where("b > a") if larger else near).join(least, "a").select(F.col("b").alias("b"), F.col("least").alias("a"))
+    moved = (both.where("b > a") if larger else near).join(least.hint("merge"), "a").select(F.col("b").alias("b"), F.col("least").alias("a"))
     if not larger:
         moved = moved.unionAll(least.select(F.col("a").alias("b"), F.col("least").alias("a")))
     return moved.where("a <> b").select("a", "b").distinct()

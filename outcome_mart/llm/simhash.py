@@ -130,7 +130,8 @@ def links(distinct: DataFrame, max_distance: int = 4) -> DataFrame:
     sharded = distinct.select("fingerprint", F.explode(_shards(F.col("fingerprint"), max_distance)).alias("shard"))
     shared = sharded.groupBy("shard").agg(F.count("*").alias("n")).where("n > 1")
     trees = F.ceil(F.col("n") / TREE_SIZE).cast("int")
-    dealt = sharded.join(shared, "shard").select("shard", "fingerprint", trees.alias("trees"))
+    # Every fingerprint has many shards, which Spark's size estimate leaves out; the hint keeps it from sending them all to the driver.
+    dealt = sharded.join(shared.hint("merge"), "shard").select("shard", "fingerprint", trees.alias("trees"))
     own = F.pmod(F.xxhash64(F.lit("tree"), "fingerprint"), F.col("trees")).cast("int")
     pairs = dealt.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("trees") - 1)))
     left, right = F.least("own", "other"), F.greatest("own", "other")
@@ -166,16 +167,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     marked = stored(fingerprints(docs, shingle_words), "fingerprints")
     least = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("least"), F.count("*").alias("n"))
     groups = components(links(least.select("fingerprint"), max_distance)).withColumnRenamed("node", "fingerprint")
-    linked = least.join(groups, "fingerprint")
+    linked = least.join(groups.hint("merge"), "fingerprint")
     named = linked.groupBy("component").agg(F.min("least").alias("component_id"))
-    of_linked = groups.join(named, "component").select("fingerprint", "component_id")
-    labels = least.join(of_linked, "fingerprint", "left").select(
+    of_linked = groups.join(named.hint("merge"), "component").select("fingerprint", "component_id")
+    labels = least.join(of_linked.hint("merge"), "fingerprint", "left").select(
         "fingerprint", "n", F.coalesce("component_id", "least").alias("component_id")
     )
     labels = stored(labels, "groups")
     # At most SHARES fingerprints can hold more than one in SHARES documents each.  Those few are
     # broadcast, so that their documents stay where they are; the others meet their labels in a shuffle.
     common = F.col("n") > marked.count() / SHARES
-    few, others = F.broadcast(labels.where(common).drop("n")), labels.where(~common).drop("n")
+    few, others = F.broadcast(labels.where(common).drop("n")), labels.where(~common).drop("n").hint("merge")
     found = marked.join(few, "fingerprint").unionByName(marked.join(few, "fingerprint", "left_anti").join(others, "fingerprint"))
     return found.select("doc_id", "fingerprint", "component_id")

@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from outcome_mart.llm import backoff, line_runs, neighbours, packing, personal_data, phrase_index, quality, simhash, token_files, urls
-from outcome_mart.llm.components import components
+from outcome_mart.llm.components import _star, components
 
 WORDS = "The and of a1 \u00c9t\u00e9 na\u00efve x, one-two THREE four five six".split()
 
@@ -99,12 +99,25 @@ def test_near_duplicate_groups(docs, monkeypatch):
     assert {r.doc_id: (r.fingerprint % (1 << 64), r.component_id) for r in got} == {i: (prints[i], group[i]) for i in prints}
 
 
+def test_links_are_found_without_sending_tables_to_the_driver(spark):
+    distinct = spark.range(20).withColumnRenamed("id", "fingerprint")
+    plan = simhash.links(distinct)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i + 1, i) for i in range(60)] + [(90, 95), (95, 90), (7, 7)], "a long, b long")
     assert {tuple(r) for r in components(links).collect()} == {(i, 0) for i in range(61)} | {(90, 90), (95, 90)}
     assert components(links.limit(0)).count() == 0
 
 
+def test_components_are_found_without_sending_tables_to_the_driver(spark):
+    links = spark.range(20).selectExpr("id AS a", "id + 1 AS b")
+    for larger in (True, False):
+        plan = _star(links, larger)._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
 @pytest.mark.parametrize("order", [2, 3])
 def test_backoff_scores(docs, order, monkeypatch):
     monkeypatch.setattr(backoff, "PARTITION", 500)
