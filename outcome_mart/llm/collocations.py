@@ -32,7 +32,11 @@ from outcome_mart.llm.words import SPACE, Words, chained, fold_table, hash_words
 #: Characters that no phrase crosses; they fold to the last one.
 STOPS = b".,;:!?\r\v\f\n"
 FOLD = bytes(STOPS[-1] if b in STOPS else folded for b, folded in enumerate(fold_table(b" \t")))
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 4 << 20
+#: Words hashed at a time, and rows sent to Spark at a time.
+BLOCK = 1 << 16
+#: Rows of phrases that a task adds up before it sends them.
+HELD_ROWS = 1 << 19
 #: Logarithm of the filter's bits: 8 MB each in the driver and in every Python worker.
 FILTER_BITS = 26
 
@@ -73,7 +77,11 @@ def read_shard(batch: pa.RecordBatch) -> Shard:
     langs = batch["lang"].cast(pa.string()).dictionary_encode()
     lang = np.repeat(np.asarray(langs.indices), np.diff(words.first))
     seeds = np.array([hash_of(name) for name in langs.dictionary.to_pylist()], np.uint64)
-    return Shard(words, chained(seeds[lang], hash_words(words)), joined, lang, langs.dictionary)
+    key = np.empty(len(start), np.uint64)
+    for at in range(0, len(start), BLOCK):
+        part = slice(at, at + BLOCK)
+        key[part] = chained(seeds[lang[part]], hash_words(words._replace(start=start[part], stop=stop[part])))
+    return Shard(words, key, joined, lang, langs.dictionary)
 
 
 def hash_of(name: str) -> int:
@@ -199,6 +207,28 @@ def _phrase_rows(shard: Shard, filters: list[np.ndarray], max_words: int) -> Ite
         yield rows(place[first], size, count)
 
 
+def _added_up(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The counts in ``found`` with one row per phrase, or a few where a task meets very many phrases."""
+    held, rows = [], 0
+    for part in found:
+        held.append(part)
+        rows += len(part)
+        if rows > HELD_ROWS:
+            held = _one_row_each(held)
+            rows = sum(map(len, held))
+            if rows > HELD_ROWS // 2:
+                yield from held
+                held, rows = [], 0
+    if held:
+        yield from _one_row_each(held)
+
+
+def _one_row_each(counts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    names = ["lang", "size", "phrase"]
+    summed = pa.Table.from_batches(counts).group_by(names, use_threads=False).aggregate([("n", "sum")])
+    return summed.select([*names, "n_sum"]).rename_columns([*names, "n"]).to_batches()
+
+
 def phrase_counts(docs: DataFrame, min_count: int = 100, max_words: int = 5) -> DataFrame:
     """``lang``, ``size``, ``phrase`` and ``n`` for all phrases of up to ``max_words`` words found ``min_count`` times or more.
 
@@ -208,20 +238,23 @@ def phrase_counts(docs: DataFrame, min_count: int = 100, max_words: int = 5) ->
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
     context = docs.sparkSession.sparkContext
 
-    def counted(work: Callable[[Shard], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    def counted(work: Callable[[Iterator[Shard]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for part in slices(batches, "text", SHARD_BYTES):
-                shard = read_shard(part)
-                if len(shard.key):
-                    yield from work(shard)
+            shards = map(read_shard, slices(batches, "text", SHARD_BYTES))
+            for found in work(shard for shard in shards if len(shard.key)):
+                for at in range(0, len(found), BLOCK):
+                    yield found.slice(at, BLOCK)
 
         return texts.mapInArrow(run, schema)
 
     filters: list[Broadcast] = []
     for _ in range(3):
-        hashed = counted(lambda shard, known=tuple(filters): iter([_hashes(_candidates(shard, [f.value for f in known])[1])]), "key long, n long")
+        hashed = counted(lambda shards, known=tuple(filters): (_hashes(_candidates(s, [f.value for f in known])[1]) for s in shards), "key long, n long")
         filters.append(context.broadcast(_filter(hashed, min_count)))
-    found = counted(lambda shard: _phrase_rows(shard, [f.value for f in filters], max_words), "lang string, size int, phrase string, n long")
+    found = counted(
+        lambda shards: _added_up(rows for s in shards for rows in _phrase_rows(s, [f.value for f in filters], max_words)),
+        "lang string, size int, phrase string, n long",
+    )
     return found.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= min_count) | (F.col("size") == 0))
 
 

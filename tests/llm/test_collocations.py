@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from outcome_mart.llm import collocations
@@ -60,6 +62,29 @@ def test_products_beyond_64_bits_are_exact(spark, monkeypatch):
     assert tuple(row) == ("en", 1, "a b", big, 3 * big, 2 * big, 9 * big, 1000 * 9 // 6)
 
 
+def test_reading_a_shard_takes_little_memory():
+    text = "the quick brown fox jumps over a lazy dog " * 50_000
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"], "text": [text]})
+    tracemalloc.start()
+    try:
+        shard = collocations.read_shard(batch)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(shard.key) == 450_000 and peak < 14 * len(text)
+
+
+@pytest.mark.parametrize("held, most", [(1000, 3), (4, 10)])
+def test_a_task_adds_up_its_shards(monkeypatch, held, most):
+    monkeypatch.setattr(collocations, "HELD_ROWS", held)
+    shard = {"lang": ["en", "en", "de"], "size": [1, 2, 1], "phrase": ["a", "a b", "a"], "n": [1, 2, 3]}
+    rows = [r for part in collocations._added_up(iter([pa.RecordBatch.from_pydict(shard)] * 4)) for r in part.to_pylist()]
+    total = Counter()
+    for r in rows:
+        total[r["lang"], r["phrase"]] += r["n"]
+    assert total == {("en", "a"): 4, ("en", "a b"): 8, ("de", "a"): 12} and len(rows) <= most
+
+
 def test_tables_without_frequent_phrases(spark):
     docs = spark.createDataFrame([("en", "a b c")], "lang string, text string")
     assert collocations.collocations(docs).count() == 0 and collocations.collocations(docs.limit(0)).count() == 0
