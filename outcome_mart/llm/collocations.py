@@ -26,6 +26,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from outcome_mart.llm.bit_filters import bit_filter, passes
 from outcome_mart.llm.storage import stored
 from outcome_mart.llm.words import SPACE, Words, chained, fold_table, hash_words, runs, slices
 
@@ -37,8 +38,6 @@ SHARD_BYTES = 4 << 20
 BLOCK = 1 << 16
 #: Rows of phrases that a task adds up before it sends them.
 HELD_ROWS = 1 << 19
-#: Logarithm of the filter's bits: 8 MB each in the driver and in every Python worker.
-FILTER_BITS = 26
 
 
 class Shard(NamedTuple):
@@ -145,27 +144,16 @@ def _cut(data: np.ndarray, start: np.ndarray, stop: np.ndarray) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(start), pa.py_buffer(ends), pa.py_buffer(data[at])).cast(pa.string())
 
 
-def _passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    slot, bit = keys >> np.uint64(70 - FILTER_BITS), keys >> np.uint64(64 - FILTER_BITS) & np.uint64(63)
-    return (bits[slot] >> bit & np.uint64(1)).astype(bool)
-
-
 def _filter(hashed: DataFrame, min_count: int) -> np.ndarray:
-    """Bits of the keys counted ``min_count`` times or more; their number is fixed, whatever the corpus."""
-    frequent = hashed.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-    slot = F.shiftrightunsigned("key", 70 - FILTER_BITS).alias("slot")
-    bit = F.shiftrightunsigned("key", 64 - FILTER_BITS).bitwiseAND(F.lit(63)).cast("int")
-    found = frequent.select(slot, F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("bit")).groupBy("slot").agg(F.bit_or("bit").alias("bits")).toArrow()
-    bits = np.zeros(1 << FILTER_BITS - 6, np.uint64)
-    bits[np.asarray(found["slot"])] = np.asarray(found["bits"]).view(np.uint64)
-    return bits
+    """Bits of the keys counted ``min_count`` times or more."""
+    return bit_filter(hashed.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count))
 
 
 def _candidates(shard: Shard, filters: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
     """Where phrases that pass the filters start, by their number of words, and the hashes of phrases one word longer whose parts all pass."""
     at, keys, passed = np.arange(len(shard.key)), shard.key, []
     for bits in filters:
-        frequent = _passes(bits, keys)
+        frequent = passes(bits, keys)
         at, keys = at[frequent], keys[frequent]
         passed.append(at)
         starts = np.zeros(len(shard.key) + 1, bool)

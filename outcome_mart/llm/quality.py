@@ -7,9 +7,11 @@ are the numbers of different words seen before each n-gram.  Counting and
 the joins of n-grams with their contexts are DataFrame operations, sharded
 by the n-gram's words.
 
-The model is trained on at most ``max_documents`` trusted documents, so its
-tables are bounded and every task can hold them.  Documents are scored where
-they are, without moving their n-grams.
+All trusted documents count.  Every task holds the tables of the lower
+orders and the most frequent n-grams of the highest one, whose number is
+bounded, and scores documents where they are.  The other n-grams stay a
+DataFrame; documents that may contain some are joined with it, and a filter
+of fixed size tells which.
 """
 
 from __future__ import annotations
@@ -19,23 +21,28 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from outcome_mart.llm.bit_filters import bit_filter, passes
 from outcome_mart.llm.storage import stored
 from outcome_mart.llm.words import NOT_BLANK_CASED, chained, hash_words, slices, split_words
 
 SLICE_BYTES = 8 << 20
+#: Logarithm of the bits that tell which n-grams are not held: 32 MB in every Python worker.
+FILTER_BITS = 28
 START = np.uint64(1)  # stands for what is before a document's first word
 
 
 class Model(NamedTuple):
-    """Sorted hash tables by order: discounted probabilities, and the mass each context passes down."""
+    """Sorted hash tables that every task holds."""
 
-    grams: list[tuple[np.ndarray, np.ndarray]]
-    contexts: list[tuple[np.ndarray, np.ndarray]]
+    grams: list[tuple[np.ndarray, np.ndarray]]  # by order: discounted probabilities; for the highest order, discounted counts
+    contexts: list[tuple[np.ndarray, np.ndarray]]  # by order: the mass each context passes down
+    totals: tuple[np.ndarray, np.ndarray]  # how often each context of the highest order occurs
     floor: float  # probability of a word never seen, before contexts scale it
+    others: np.ndarray  # filter of the n-grams that are not held
 
 
 def _columns(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
@@ -63,52 +70,73 @@ def _ngrams(docs: DataFrame, order: int) -> DataFrame:
     return rows.groupBy(*names).agg(F.count("*").alias("n"))
 
 
-def _smoothed(counts: DataFrame, words: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Discounted probabilities of n-grams, and for each context the mass its discounts save."""
+def _discounted(counts: DataFrame) -> Column:
+    """What each count in ``n`` keeps."""
     seen = counts.agg(*[F.count(F.when(F.col("n") == i, 1)).alias(f"n{i}") for i in range(1, 5)]).first()
     n1, n2, n3, n4 = (max(x, 1) for x in seen)
     y = n1 / (n1 + 2 * n2)
     discounts = [min(max(k - (k + 1) * y * b / a, 0.1), k - 0.1) for k, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
-    off = F.when(F.col("n") == 1, discounts[0]).when(F.col("n") == 2, discounts[1]).otherwise(discounts[2])
-    context = words[:-1]
-    totals = counts.groupBy(*context).agg(F.sum("n").alias("total"), F.sum(off).alias("saved")).where("total > 0")
-    shares = counts.join(totals, context) if context else counts.crossJoin(totals)  # totals of no context: one row
-    return (
-        shares.select(*words, ((F.col("n") - off) / F.col("total")).alias("value")),
-        totals.select(*context, (F.col("saved") / F.col("total")).alias("value")),
-    )
+    return F.col("n") - F.when(F.col("n") == 1, discounts[0]).when(F.col("n") == 2, discounts[1]).otherwise(discounts[2])
+
+
+def _hashed(rows: DataFrame) -> DataFrame:
+    """``key``, the hash of all word columns, and the last column as ``value``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = [np.asarray(c).view(np.uint64) for c in batch.columns[:-1]]
+            hashes = words[0] if words else np.zeros(len(batch), np.uint64)
+            for word in words[1:]:
+                hashes = chained(hashes, word)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), batch.columns[-1]], ["key", "value"])
+
+    return rows.withColumn("value", F.col("value").cast("float")).mapInArrow(run, "key long, value float")
 
 
 def _table(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the word columns in ascending order, with their values."""
-    columns = rows.toArrow()
-    words = [np.asarray(columns[c]).view(np.uint64) for c in columns.column_names[:-1]]
-    hashes = words[0] if words else np.zeros(len(columns), np.uint64)
-    for word in words[1:]:
-        hashes = chained(hashes, word)
+    columns = _hashed(rows).toArrow()
+    hashes = np.asarray(columns["key"]).view(np.uint64)
     order = np.argsort(hashes)
-    return hashes[order], np.asarray(columns["value"], np.float32)[order]
+    return hashes[order], np.asarray(columns["value"])[order]
+
+
+def _least_held(counts: DataFrame, max_held: int) -> int:
+    """The least count that at most ``max_held`` n-grams reach."""
+    sizes = counts.groupBy("n").agg(F.count("*").alias("rows")).orderBy(F.desc("n")).collect()
+    held = 0
+    for n, rows in sizes:
+        held += rows
+        if held > max_held:
+            return n + 1
+    return 1
 
 
-def train(trusted: DataFrame, order: int = 2, max_documents: int = 4000) -> Model:
-    """Model of the word n-grams in ``trusted`` (doc_id, text).
+def train(trusted: DataFrame, order: int = 2, max_held: int = 1 << 22) -> tuple[Model, DataFrame | None]:
+    """Model of the word n-grams in all of ``trusted`` (text), and the n-grams too many to hold.
 
-    Of more than ``max_documents`` documents, those with the least hash of
-    their id are used.  Null and empty texts add nothing.
+    At most ``max_held`` n-grams of the highest order are in the model.  The
+    others are rows of ``key`` and ``value``, the hash and discounted count;
+    None if there are none.  Null and empty texts add nothing.
     """
-    chosen = trusted.orderBy(F.xxhash64("doc_id"), "doc_id").select("doc_id").limit(max_documents)
-    texts = trusted.join(F.broadcast(chosen.distinct()), "doc_id", "left_semi")
     words = [f"w{i + 1}" for i in range(order)]
-    counts = stored(_ngrams(texts, order), "trusted-ngrams")
-    grams, contexts = [], []
-    while words:
-        shares, saved = _smoothed(counts, words)
-        grams.insert(0, _table(shares))
-        contexts.insert(0, _table(saved))
-        words = words[1:]
-        if words:
-            counts = counts.groupBy(*words).agg(F.count("*").alias("n"))
-    return Model(grams, contexts, 1.0 / (len(grams[0][0]) + 1))
+    counts = stored(_ngrams(trusted, order), "trusted-ngrams")
+    value, least = _discounted(counts), _least_held(counts, max_held)
+    contexts = counts.groupBy(*words[:-1]).agg(F.sum("n").alias("total"), F.sum(F.col("n") - value).alias("saved")).where("total > 0")
+    contexts = stored(contexts, "trusted-contexts")
+    grams = [_table(counts.where(F.col("n") >= least).select(*words, value.alias("value")))]
+    masses = [_table(contexts.select(*words[:-1], (F.col("saved") / F.col("total")).alias("value")))]
+    totals = _table(contexts.select(*words[:-1], F.col("total").alias("value")))
+    others = _hashed(counts.where(F.col("n") < least).select(*words, value.alias("value"))) if least > 1 else None
+    while words := words[1:]:
+        counts = counts.groupBy(*words).agg(F.count("*").alias("n"))
+        value, context = _discounted(counts), words[:-1]
+        sums = counts.groupBy(*context).agg(F.sum("n").alias("total"), F.sum(F.col("n") - value).alias("saved")).where("total > 0")
+        shares = counts.join(sums, context) if context else counts.crossJoin(sums)  # sums of no context: one row
+        grams.insert(0, _table(shares.select(*words, (value / F.col("total")).alias("value"))))
+        masses.insert(0, _table(sums.select(*context, (F.col("saved") / F.col("total")).alias("value"))))
+    bits = np.zeros(0, np.uint64) if others is None else bit_filter(others, FILTER_BITS)
+    return Model(grams, masses, totals, 1.0 / (len(grams[0][0]) + 1), bits), others
 
 
 def _looked_up(table: tuple[np.ndarray, np.ndarray], hashes: np.ndarray, missing: float) -> np.ndarray:
@@ -119,49 +147,80 @@ def _looked_up(table: tuple[np.ndarray, np.ndarray], hashes: np.ndarray, missing
     return np.where(keys[at] == hashes, values[at], np.float32(missing))
 
 
-def log_probabilities(model: Model, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Natural logarithm of each word's probability, and the first word of each text."""
+class Scored(NamedTuple):
+    """The words of some texts: their chances by the n-grams held, and which may have a higher one."""
+
+    chance: np.ndarray
+    first: np.ndarray  # the first word of each text
+    open: np.ndarray  # words whose n-gram may be among those not held
+    key: np.ndarray  # hash of that n-gram
+    total: np.ndarray  # how often its context occurs
+
+
+def chances(model: Model, texts: pa.Array) -> Scored:
+    """Every word's probability after the words before it."""
     back, first = _columns(texts, len(model.grams))
-    mass = model.contexts[0][1][0] if len(model.contexts[0][1]) else 1.0
-    chance = _looked_up(model.grams[0], back[-1], 0.0) + mass * model.floor
-    for order in range(2, len(back) + 1):
-        context = back[-order]
-        for word in back[1 - order : -1]:
+    chance = np.full(len(back[-1]), model.floor, np.float32)
+    for order in range(1, len(back) + 1):
+        before = back[-order:-1]
+        context = before[0] if before else np.zeros(len(chance), np.uint64)
+        for word in before[1:]:
             context = chained(context, word)
         # A context never seen passes everything down.
-        chance = chance * _looked_up(model.contexts[order - 1], context, 1.0)
-        chance += _looked_up(model.grams[order - 1], chained(context, back[-1]), 0.0)
-    return np.log(chance), first
+        chance *= _looked_up(model.contexts[order - 1], context, 1.0)
+        key = chained(context, back[-1]) if before else back[-1]
+        found = _looked_up(model.grams[order - 1], key, 0.0)
+        if order == len(back):
+            total = _looked_up(model.totals, context, 0.0)
+            found = found / np.maximum(total, 1)
+        chance += found
+    unsure = np.flatnonzero((found == 0) & (total > 0) & passes(model.others, key)) if len(model.others) else np.zeros(0, np.int64)
+    return Scored(chance, first, unsure, key[unsure].view(np.int64), total[unsure])
 
 
-def score(docs: DataFrame, model: Model) -> DataFrame:
-    """``docs`` with ``log_perplexity`` and ``least_perplexity``, both null for texts without words.
+def score(docs: DataFrame, model: Model, others: DataFrame | None = None) -> DataFrame:
+    """``docs`` without ``text``, with ``log_perplexity`` and ``least_perplexity``, both null for texts without words.
 
     The first is the mean negative log-probability of a word.  The second
     is two standard errors lower: what the text's length leaves beyond
     doubt, so that a few rare words do not condemn a short text.
+
+    ``model`` and ``others`` are what ``train`` returns.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    added = ["log_perplexity", "least_perplexity"]
-    kept = docs.select(*[c for c in docs.columns if c not in added])
-    schema = StructType(kept.schema.fields + [StructField(c, DoubleType()) for c in added])
+    kept = docs.drop("log_perplexity", "least_perplexity").withColumn("_row", F.monotonically_increasing_id())
+    names = [c for c in kept.columns if c != "text"]
+    added = "_words long, _sum double, _squares double, _open array<struct<key: bigint, chance: float, total: float>>"
+    schema = StructType([kept.schema[c] for c in names] + StructType.fromDDL(added).fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", SLICE_BYTES):
-            logs, first = log_probabilities(shared.value, part["text"])
-            sizes = np.diff(first)
-            sums, squares = (np.diff(np.append(0.0, np.cumsum(x, dtype=np.float64))[first]) for x in (logs, logs * logs))
-            words = np.maximum(sizes, 1)
-            mean = -sums / words
-            # One word more, as far off as any: a single word has no spread of its own.
-            error = np.sqrt((np.maximum(squares / words - mean**2, 0) + mean**2 / words) / words)
-            scores = [pa.array(x, mask=sizes == 0) for x in (mean, mean - 2 * error)]
-            yield pa.RecordBatch.from_arrays([*part.columns, *scores], schema.names)
-
-    return kept.mapInArrow(run, schema)
-
-
-def classify(docs: DataFrame, labels: DataFrame, quantile: float = 0.995, max_documents: int = 4000) -> DataFrame:
+            found = chances(shared.value, part["text"])
+            logs = np.log(found.chance)
+            sums, squares = (np.diff(np.append(0.0, np.cumsum(x, dtype=np.float64))[found.first]) for x in (logs, logs * logs))
+            asked = pa.StructArray.from_arrays([pa.array(x) for x in (found.key, found.chance[found.open], found.total)], ["key", "chance", "total"])
+            asked = pa.ListArray.from_arrays(pa.array(np.searchsorted(found.open, found.first), pa.int32()), asked)
+            columns = [part[c] for c in names] + [pa.array(np.diff(found.first)), pa.array(sums), pa.array(squares), asked]
+            yield pa.RecordBatch.from_arrays(columns, schema.names)
+
+    scored = stored(kept.mapInArrow(run, schema), "word-chances")
+    total, squares = F.col("_sum"), F.col("_squares")
+    if others is not None:
+        asked = scored.select("_row", F.inline("_open")).join(others, "key")
+        before, more = F.ln("chance"), F.log1p(F.col("value") / (F.col("total") * F.col("chance")))
+        gains = asked.groupBy("_row").agg(F.sum(more).alias("_more"), F.sum(more * (2 * before + more)).alias("_more_squares"))
+        scored = scored.drop("_open").join(gains, "_row", "left")
+        total, squares = total + F.coalesce("_more", F.lit(0.0)), squares + F.coalesce("_more_squares", F.lit(0.0))
+    words = F.when(F.col("_words") > 0, F.col("_words"))
+    scored = scored.withColumn("log_perplexity", -total / words).withColumn("_squares", squares)
+    # One word more, as far off as any: a single word has no spread of its own.
+    mean = F.col("log_perplexity")
+    error = F.sqrt((F.greatest(F.col("_squares") / words - mean * mean, F.lit(0.0)) + mean * mean / words) / words)
+    least = F.when(words.isNotNull(), mean - 2 * error).alias("least_perplexity")
+    return scored.select(*[c for c in names if c != "_row"], "log_perplexity", least)
+
+
+def classify(docs: DataFrame, labels: DataFrame, quantile: float = 0.995, max_held: int = 1 << 22) -> DataFrame:
     """Scores and verdict for every row of ``docs`` (doc_id, text, lang).
 
     ``labels`` (doc_id, quality, toxic) names the trusted documents: quality
@@ -176,10 +235,10 @@ def classify(docs: DataFrame, labels: DataFrame, quantile: float = 0.995, max_do
     """
     trusted = labels.where("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id").distinct()
     trains = F.pmod(F.xxhash64(F.lit("fold"), "doc_id"), F.lit(2)) == 0
-    model = train(docs.select("doc_id", "text").join(trusted.where(trains), "doc_id", "left_semi"), max_documents=max_documents)
+    model, others = train(docs.select("doc_id", "text").join(trusted.where(trains), "doc_id", "left_semi"), max_held=max_held)
     # The text is scored as one binary column and left behind.
     texts = docs.select("doc_id", "lang", F.col("text").cast("binary").alias("text"))
-    scored = stored(score(texts, model).drop("text"), "perplexities")
+    scored = stored(score(texts, model, others), "perplexities")
     measured = scored.join(trusted.where(~trains), "doc_id", "left_semi").where("least_perplexity is not null")
     limit = F.percentile("least_perplexity", F.lit(quantile))
     everywhere = measured.agg(limit).first()[0]

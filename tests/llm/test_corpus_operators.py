@@ -231,6 +231,25 @@ def test_quality_on_held_out_documents(spark):
     assert all(r.keep for r in quality.classify(docs.limit(5), labels.limit(0)).collect())
 
 
+def test_all_trusted_documents_train_the_quality_model(spark):
+    docs = spark.range(10_000).selectExpr("id as doc_id", "concat('a', id, ' b', id, ' b', id) as text", "'en' as lang")
+    labels = docs.selectExpr("doc_id", "1 as quality", "0 as toxic")
+    trained = docs.where("pmod(xxhash64('fold', doc_id), 2) = 0").count()
+    few, all_held = ({r.doc_id: r.log_perplexity for r in quality.classify(docs, labels, max_held=n).collect()} for n in (100, 1 << 20))
+    middle = (min(all_held.values()) + max(all_held.values())) / 2
+    assert sum(x < middle for x in all_held.values()) == trained > 4000
+    assert few.keys() == all_held.keys() and all(abs(few[i] - all_held[i]) < 1e-5 for i in few)
+
+
+def test_some_word_pairs_are_held_and_others_joined(spark):
+    rng = random.Random(8)
+    docs = spark.createDataFrame([(i % 190, " ".join(rng.choices(WORDS, k=i % 60)), "en") for i in range(200)] + [(None, "one", None)], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(100)], "doc_id long, quality int, toxic int")
+    scores = [sorted(((r.doc_id or -1, r.log_perplexity or 0, r.least_perplexity or 0) for r in quality.classify(docs, labels, max_held=n).collect())) for n in (0, 30, 1 << 20)]
+    for some in scores[:2]:
+        assert len(some) == 201 and all(abs(x - y) < 1e-4 for a, b in zip(some, scores[2]) for x, y in zip(a, b))
+
+
 def test_each_language_has_its_own_limit(spark):
     rng = random.Random(4)
     plain = [(i, " ".join(rng.choices(WORDS[:3], k=80)), "en") for i in range(100)]
