@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outcome_mart.llm import line_runs, packing, phrase_index, quality, simhash, storage
+from outcome_mart.llm.bit_filters import without
 from outcome_mart.llm.storage import stored
 
 
@@ -34,7 +35,7 @@ def _rejecting(docs: DataFrame, decide: Callable[[DataFrame], DataFrame], keep:
     rows = _numbered(docs)
     decisions = decide(rows.withColumnsRenamed({"doc_id": "_given_id", ROW: "doc_id"}))
     rejected = stored(decisions.where(~F.expr(keep)).select(F.col("doc_id").alias(ROW)).distinct(), "rejected")
-    return rows.join(rejected, ROW, "left_anti").select(*docs.columns)
+    return without(rows, rejected, ROW).select(*docs.columns)
 
 
 def _without_repeats(docs: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ def _without_repeats(docs: DataFrame) -> DataFrame:
     rows = _numbered(docs.select("*", place.alias(PLACE)))
     first = rows.groupBy(ROW).agg(F.min(PLACE).alias("_first"), F.count("*").alias("_rows")).where("_rows > 1")
     others = rows.select(ROW, PLACE).join(first, ROW).where(F.col(PLACE) != F.col("_first")).select(PLACE)
-    return rows.join(stored(others, "repeated-rows"), PLACE, "left_anti").select(*docs.columns)
+    return without(rows, stored(others, "repeated-rows"), PLACE).select(*docs.columns)
 
 
 def drop_poor_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

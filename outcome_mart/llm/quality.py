@@ -17,6 +17,7 @@ of fixed size tells which.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -25,13 +26,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from outcome_mart.llm.bit_filters import bit_filter, passes
-from outcome_mart.llm.storage import stored
+from outcome_mart.llm.bit_filters import bit_filter, may_be_in, passes
+from outcome_mart.llm.storage import brief_shuffles, stored
 from outcome_mart.llm.words import NOT_BLANK_CASED, chained, hash_words, slices, split_words
 
 SLICE_BYTES = 8 << 20
 #: Logarithm of the bits that tell which n-grams are not held: 32 MB in every Python worker.
 FILTER_BITS = 28
+#: N-grams that are not held are joined in this many parts, one after the other, so that one part's shuffle is on disk.
+JOINED_PARTS = 4
 START = np.uint64(1)  # stands for what is before a document's first word
 
 
@@ -95,7 +98,8 @@ def _hashed(rows: DataFrame) -> DataFrame:
 
 def _table(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the word columns in ascending order, with their values."""
-    columns = _hashed(rows).toArrow()
+    with brief_shuffles(rows.sparkSession):
+        columns = _hashed(rows).toArrow()
     hashes = np.asarray(columns["key"]).view(np.uint64)
     order = np.argsort(hashes)
     return hashes[order], np.asarray(columns["value"])[order]
@@ -204,11 +208,17 @@ def score(docs: DataFrame, model: Model, others: DataFrame | None = None) -> Dat
             yield pa.RecordBatch.from_arrays(columns, schema.names)
 
     scored = stored(kept.mapInArrow(run, schema), "word-chances")
+    shared.destroy()  # the stored rows no longer need the model, which every machine has on disk
     total, squares = F.col("_sum"), F.col("_squares")
     if others is not None:
-        asked = scored.select("_row", F.inline("_open")).join(others, "key")
         before, more = F.ln("chance"), F.log1p(F.col("value") / (F.col("total") * F.col("chance")))
-        gains = asked.groupBy("_row").agg(F.sum(more).alias("_more"), F.sum(more * (2 * before + more)).alias("_more_squares"))
+        parts = []
+        for part in range(JOINED_PARTS):
+            here = F.pmod("key", F.lit(JOINED_PARTS)) == part
+            asked = scored.select("_row", F.inline("_open")).where(here).join(others.where(here), "key")
+            sums = asked.groupBy("_row").agg(F.sum(more).alias("_more"), F.sum(more * (2 * before + more)).alias("_more_squares"))
+            parts.append(stored(sums, "chance-gains"))
+        gains = reduce(DataFrame.unionAll, parts).groupBy("_row").agg(*[F.sum(c).alias(c) for c in ("_more", "_more_squares")])
         scored = scored.drop("_open").join(gains, "_row", "left")
         total, squares = total + F.coalesce("_more", F.lit(0.0)), squares + F.coalesce("_more_squares", F.lit(0.0))
     words = F.when(F.col("_words") > 0, F.col("_words"))
@@ -235,7 +245,10 @@ def classify(docs: DataFrame, labels: DataFrame, quantile: float = 0.995, max_he
     """
     trusted = labels.where("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id").distinct()
     trains = F.pmod(F.xxhash64(F.lit("fold"), "doc_id"), F.lit(2)) == 0
-    model, others = train(docs.select("doc_id", "text").join(trusted.where(trains), "doc_id", "left_semi"), max_held=max_held)
+    # The filter keeps the texts of other documents out of the join's shuffle.
+    learnt, hashed = trusted.where(trains), F.xxhash64("doc_id")
+    texts = docs.select("doc_id", "text").where(may_be_in(learnt.select(hashed.alias("key")))(hashed))
+    model, others = train(texts.join(learnt, "doc_id", "left_semi"), max_held=max_held)
     # The text is scored as one binary column and left behind.
     texts = docs.select("doc_id", "lang", F.col("text").cast("binary").alias("text"))
     scored = stored(score(texts, model, others), "perplexities")

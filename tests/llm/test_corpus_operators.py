@@ -6,6 +6,7 @@ import itertools
 import math
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -13,7 +14,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from outcome_mart.llm import backoff, line_runs, neighbours, packing, personal_data, phrase_index, quality, simhash, token_files, urls
+from outcome_mart.llm import backoff, bit_filters, line_runs, neighbours, packing, personal_data, phrase_index, quality, simhash, storage, token_files, urls
 from outcome_mart.llm.components import _star, components
 
 WORDS = "The and of a1 \u00c9t\u00e9 na\u00efve x, one-two THREE four five six".split()
@@ -282,3 +283,30 @@ def test_token_files_across_blocks(spark, tmp_path, monkeypatch):
         want += [(name, len(ends), starts[-1], len(tokens) - starts[-1], False)] if starts[-1] < len(tokens) else []
     got = token_files.count_tokens(spark, str(tmp_path), separator=0, width=4)
     assert sorted((r.path[-1], *r[1:]) for r in got.collect()) == want
+
+
+def _shuffle_files(spark):
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllBlocks()
+    return {name for name in blocks.mkString(" ").split() if name.startswith("shuffle_")}
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    before, setting = _shuffle_files(spark), spark.conf.get(storage.SHUFFLE_CLEANUP)
+    rows = storage.stored(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "sevenths")
+    for _ in range(50):  # Spark deletes them in the background
+        if _shuffle_files(spark) <= before:
+            break
+        time.sleep(0.1)
+    assert _shuffle_files(spark) <= before
+    assert rows.count() == 7 and spark.conf.get(storage.SHUFFLE_CLEANUP) == setting
+
+
+def test_dropped_rows_are_found_without_shuffling_the_others(spark):
+    rows = spark.range(5000).select(F.xxhash64("id").alias("key"), F.col("id").cast("string").alias("text"))
+    rows = rows.unionAll(rows.limit(10))
+    dropped = rows.where("cast(text as long) % 10 = 3").select("key").distinct()
+    kept = bit_filters.without(rows, dropped, "key")
+    assert sorted(r.text for r in kept.collect()) == sorted(r.text for r in rows.collect() if int(r.text) % 10 != 3)
+    assert bit_filters.without(rows, dropped.limit(0), "key").count() == 5010
+    doubtful = rows.where(bit_filters.may_be_in(dropped)(F.col("key")))
+    assert 500 <= doubtful.count() < 600
