@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from outcome_mart import schemas
+from outcome_mart.session import materialize
 
 OK = 200
 
@@ -101,8 +102,11 @@ def extract_run(pages: DataFrame, records: DataFrame, run_date: _dt.date | str)
         run_date = _dt.date.fromisoformat(run_date)
     r = F.lit(run_date)
     run_pages = pages.where(F.col("run_date") == r)
-    run_records = records.where(F.col("run_date") == r).dropDuplicates(["run_date", "page_offset", "page_pos"])
-    status = page_status(run_pages, run_records, include_orphans=True)
+    run_records = records.where(F.col("run_date") == r)
+    page = ["run_date", "page_offset"]
+    places = run_records.select(*page, "page_pos").distinct()
+    # One row per page, stored since the check and the numbering both read it.
+    status = materialize(page_status(run_pages, places, include_orphans=True))
     summary = status.agg(
         F.min("page_offset").alias("lo"),
         F.max("page_offset").alias("hi"),
@@ -120,8 +124,10 @@ def extract_run(pages: DataFrame, records: DataFrame, run_date: _dt.date | str)
     # counts are a running sum over one row per page.
     before = Window.orderBy("page_offset").rowsBetween(Window.unboundedPreceding, -1)
     bases = status.select("page_offset", F.coalesce(F.sum("records").over(before), F.lit(0)).alias("__base"))
-    in_page = Window.partitionBy("page_offset").orderBy("page_pos")
-    keyed = run_records.withColumn("__rank", F.row_number().over(in_page)).join(bases, "page_offset").withColumn(
+    in_page = Window.partitionBy(*page).orderBy("page_pos")
+    # Dealt by page first: dropping copies, ranking and storing by run date then move and sort the bodies only once.
+    distinct = run_records.repartition("page_offset").dropDuplicates([*page, "page_pos"])
+    keyed = distinct.withColumn("__rank", F.row_number().over(in_page)).join(bases, "page_offset").withColumn(
         "feed_ord", (F.col("__base") + F.col("__rank") - F.lit(1)).cast("long")
     )
     projected = project_records(keyed.select("run_date", "feed_ord", "body"))
