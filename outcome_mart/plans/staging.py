Staging merge (staged_upsert): shuffle each side of the merge once

Symptom: Merging an export into the staging table shuffled far more than it read.
Evidence: On 0.03 GB, staged_upsert wrote 882 MB of shuffle data and read 1020 MB. The last line of each event was found again for counting the new events, and was shuffled once more for each join, since the joins used other columns than the grouping.
Fix: Group and join by the same event key columns, and number new events by their keys alone, stored once, instead of moving whole rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1223 -> 771 s, shuffle 8.91 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 1.35 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 4192 -> 3259 s, shuffle 53.27 -> 22.80 GB, spill 3.07 -> 1.66 GB, read 8.65 -> 7.78 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 1309 -> 1242 MB; with hot keys, at 1 GB of input CPU 966 -> 862 s, shuffle 8.85 -> 3.79 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 1.35 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from outcome_mart import schemas
 from outcome_mart.operators.keys import dense_rank_key, max_existing_key
 from outcome_mart.plans.staged_star import ANIMAL_KEY
+from outcome_mart.session import materialize
 
 VALUE_COLUMNS = [c for c in schemas.STAGING_COLUMNS if c != "temp_key"]
 
@@ -58,13 +59,11 @@ def merged(
     the largest key of the whole table when ``history`` is only part of it.
     """
     key_set = F.col("animal_id").isNotNull() & F.col("animal_type").isNotNull() & F.col("timestmp").isNotNull()
-    latest = (
-        cleaned.where(key_set)
-        .groupBy(*ANIMAL_KEY)
-        .agg(F.max_by(F.struct(*cleaned.columns), F.col("temp_key")).alias("w"))
-        .select(*[F.col(f"w.{c}").alias(c) for c in cleaned.columns])
-    )
-    src = latest.select(*ANIMAL_KEY, *[F.col(c).alias(f"__src_{c}") for c in VALUE_COLUMNS if c not in ANIMAL_KEY], F.lit(True).alias("__hit"))
+    by_event = cleaned.where(key_set).groupBy(*ANIMAL_KEY)
+    values = [c for c in VALUE_COLUMNS if c not in ANIMAL_KEY]
+    # Grouped and joined by the same columns, so the values are shuffled once for both joins below.
+    latest = by_event.agg(F.max_by(F.struct(*values), F.col("temp_key")).alias("w")).select(*ANIMAL_KEY, "w.*")
+    src = latest.select(*ANIMAL_KEY, *[F.col(c).alias(f"__src_{c}") for c in values], F.lit(True).alias("__hit"))
     joined = history.join(src, ANIMAL_KEY, "left")
     hit = F.col("__hit").isNotNull()
     updated = joined.select(
@@ -77,11 +76,11 @@ def merged(
     )
     if after is None:
         after = max_existing_key(history, "temp_key")
-    fresh = latest.join(history.select(*ANIMAL_KEY).where(key_set), ANIMAL_KEY, "left_anti")
-    inserted = dense_rank_key(
-        fresh.withColumnRenamed("temp_key", "__src_key"), ["__src_key"], "temp_key", start=after + 1, bounds=key_bounds
-    )
-    inserted = inserted.select("temp_key", *VALUE_COLUMNS, _wall_clock(load_time).alias("loaded_at"))
+    # New events are found and numbered by their keys alone, and stored since the numbering reads them twice.
+    newest = by_event.agg(F.max("temp_key").alias("__src_key"))
+    fresh = materialize(newest.join(history.select(*ANIMAL_KEY).where(key_set), ANIMAL_KEY, "left_anti"))
+    numbered = dense_rank_key(fresh, ["__src_key"], "temp_key", start=after + 1, bounds=key_bounds)
+    inserted = latest.join(numbered, ANIMAL_KEY).select("temp_key", *VALUE_COLUMNS, _wall_clock(load_time).alias("loaded_at"))
     return updated.unionByName(inserted)
 
 
@@ -115,8 +114,6 @@ def merge_into(
     every other bucket's files stay as they are.  New keys continue after
     the largest key of the whole table.
     """
-    from outcome_mart.session import materialize
-
     table = _stored(spark, path)
     after = max_existing_key(table, "temp_key")
     sources = cleaned.where(F.col("animal_id").isNotNull() & F.col("animal_type").isNotNull() & F.col("timestmp").isNotNull())

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 import glob
+import io
 import os
 import tempfile
 
@@ -52,3 +54,37 @@ def test_merge_leaves_untouched_buckets_alone(spark):
 def test_registered_upsert_has_the_table_columns(spark):
     df = jobs.staged_upsert(spark, data_dir("sf0.001"))
     assert df.columns == schemas.STAGING_LOADED.fieldNames()
+
+
+def _staged(spark, rows, loaded=None):
+    """Made-up staging rows from (temp_key, animal_id, animal_type, day, color)."""
+    empty = dict.fromkeys(schemas.STAGING_LOADED.fieldNames())
+    full = [{**empty, "temp_key": k, "animal_id": a, "animal_type": t, "timestmp": day and dt.datetime(2024, 1, day), "color": c, "loaded_at": loaded} for k, a, t, day, c in rows]
+    return spark.createDataFrame([tuple(r.values()) for r in full], schemas.STAGING_LOADED)
+
+
+def _small_merge(spark):
+    old, now = dt.datetime(2020, 1, 1), dt.datetime(2024, 7, 1)
+    history = _staged(spark, [(4, "A", "Cat", 1, "old"), (9, "A", "Cat", 1, "old"), (5, None, "Cat", 1, "old"), (6, "B", "Dog", None, "old"), (7, "C", "Dog", 3, "old")], old)
+    cleaned = _staged(spark, [(1, "D", "Dog", 1, "x"), (2, "A", "Cat", 1, "x"), (3, None, "Cat", 1, "x"), (4, "E", "Cat", 2, None), (5, "A", "Cat", 1, None), (6, "D", "Dog", 1, "y"), (7, "B", "Dog", None, "x")])
+    return staging.merged(history, cleaned.drop("loaded_at"), now, (1, 7, 7)), old, now
+
+
+def test_merge_of_repeated_and_incomplete_events(spark):
+    merged, old, now = _small_merge(spark)
+    got = sorted((r.temp_key, r.animal_id, r.color, r.loaded_at) for r in merged.collect())
+    # The last line of an event wins, also with its nulls; new events are numbered by their last lines.
+    assert got == [(4, "A", None, now), (5, None, "old", old), (6, "B", "old", old), (7, "C", "old", old), (9, "A", None, now), (10, "E", None, now), (11, "D", "y", now)]
+
+
+def test_merge_shuffles_each_side_once(spark):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    printed = io.StringIO()
+    try:
+        with contextlib.redirect_stdout(printed):
+            _small_merge(spark)[0].explain("simple")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    # The history, the new keys, and the loaded rows for each of the two joins, which share one shuffle when run.
+    assert printed.getvalue().count("Exchange hashpartitioning(animal_id") == 4
