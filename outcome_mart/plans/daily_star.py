@@ -88,6 +88,7 @@ def fact(clean: DataFrame, animal: DataFrame, date: DataFrame, outcome: DataFram
     r = clean.select("feed_ord", *ANIMAL_LOOKUP, *DATE_PAIR, "outcome_type")
     r = lookup(r, date, DATE_PAIR, null_safe=True)
     r = lookup(r, outcome, ["outcome_type"], null_safe=True)
+    r = r.select("feed_ord", *ANIMAL_LOOKUP, "date_key", "outcome_type_key")
     keyed = match_keys(r, animal, ANIMAL_LOOKUP, "feed_ord", "animal_key", "outcome_id", bounds=_ord_bounds(feed_rows), null_safe=True)
     return keyed.select("outcome_id", "animal_key", "date_key", "outcome_type_key")
 

@@ -80,6 +80,7 @@ def fact(
     """
     s = staging.select("temp_key", *ANIMAL_KEY, *OUTCOME_PAIR, *TIME_PAIR)
     s = s.join(outcome, OUTCOME_PAIR, "inner").join(time, TIME_PAIR, "inner")
+    s = s.select("temp_key", *ANIMAL_KEY, "outcome_dim_key", "time_dim_key")
     if staging_bounds is None:
         staging_bounds = column_bounds(staging, "temp_key")
     keyed = match_keys(s, animal, ANIMAL_KEY, "temp_key", "animal_dim_key", "outcomesfact_key", after, staging_bounds)
